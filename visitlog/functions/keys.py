@@ -22,6 +22,8 @@ NO_MONTH = "NULL-NULL"
 
 # Month, day and four-digit year at the very start, then one whitespace character.
 DATE_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})\s"
+# The same prefix captured as one group: the date text without the whitespace.
+DATE_TEXT = r"^(\d{1,2}/\d{1,2}/\d{4})\s"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,36 +58,34 @@ def location_key(location="location") -> Column:
     return F.lower(_col(location))
 
 
+def date_text(appt_start="appt_start") -> Column:
+    """The leading ``M/D/YYYY`` of an appointment start when followed by whitespace, else ''."""
+    return F.regexp_extract(_col(appt_start), DATE_TEXT, 1)
+
+
 def month_label(appt_start="appt_start") -> Column:
     """``month-year`` label as written in the appointment start, else ``NULL-NULL``."""
-    appt = _col(appt_start)
-    month = F.regexp_extract(appt, DATE_PREFIX, 1)
-    year = F.regexp_extract(appt, DATE_PREFIX, 3)
-    return F.when(month == "", F.lit(NO_MONTH)).otherwise(F.concat(month, F.lit("-"), year))
+    d = date_text(appt_start)
+    return F.when(d == "", F.lit(NO_MONTH)).otherwise(
+        F.concat(F.substring_index(d, "/", 1), F.lit("-"), F.substring_index(d, "/", -1))
+    )
 
 
-def calendar_year(appt_start="appt_start") -> Column:
-    """Year of a matched appointment start with a real month (1-12), else NULL."""
-    appt = _col(appt_start)
-    year = F.regexp_extract(appt, DATE_PREFIX, 3)
-    return F.when(calendar_month(appt).isNotNull(), year.cast("int"))
+def month_of_date_text(d: Column) -> Column:
+    """Month number 1-12 of a :func:`date_text` value, else NULL; ``03`` and ``3`` agree."""
+    m = F.when(d != "", F.substring_index(d, "/", 1).cast("int"))
+    return F.when(m.between(1, 12), m)
 
 
-def calendar_month(appt_start="appt_start") -> Column:
-    """Month number (1-12) of a matched appointment start, else NULL; ``03`` and ``3`` agree."""
-    month = F.regexp_extract(_col(appt_start), DATE_PREFIX, 1)
-    m = F.when(month != "", month.cast("int"))
-    return F.when(m.between(1, 12), m)
+def year_of_date_text(d: Column) -> Column:
+    """Year of a :func:`date_text` value whose month is real, else NULL."""
+    return F.when(month_of_date_text(d).isNotNull(), F.substring_index(d, "/", -1).cast("int"))
 
 
-def calendar_date(appt_start="appt_start") -> Column:
-    """The appointment date when the prefix matches and names a real calendar day, else NULL."""
-    appt = _col(appt_start)
-    month = F.regexp_extract(appt, DATE_PREFIX, 1)
-    day = F.regexp_extract(appt, DATE_PREFIX, 2)
-    year = F.regexp_extract(appt, DATE_PREFIX, 3)
-    text = F.concat_ws("-", year, month, day)
-    return F.when(month != "", F.try_to_date(text, "y-M-d"))
+def date_of_date_text(d: Column) -> Column:
+    """The calendar date a :func:`date_text` value names, NULL if it is not a real day."""
+    parts = F.split(d, "/")
+    return F.when(d != "", F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 0), F.get(parts, 1)), "y-M-d"))
 
 
 def utc_date(ts="landed_at") -> Column:

@@ -15,17 +15,33 @@ from visitlog.functions.fields import VISIT_COLUMNS, field, record_width, split_
 VISIT_NAMES = list(VISIT_COLUMNS)
 
 
+def fence(df: DataFrame, derived: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Compute ``derived`` columns exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns it
+    tests, copying their defining expressions into the filter; an expensive
+    expression (a full split, a regular expression) then runs once in the
+    filter and again in the projection.  Passing the derived columns through
+    a one-element ``inline`` generator ends that: filters on them stay above
+    the generator, while filters on the ``keep`` columns still reach the scan.
+    """
+    keep = [c for c in df.columns if c not in derived] if keep is None else keep
+    return df.select(*keep, F.inline(F.array(F.struct(*derived))))
+
+
 def parse_visits(records: DataFrame, line: str = "line", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Record lines to visits: ``keep`` columns, the seven fields, ``n_fields``.
 
-    ``keep`` defaults to every input column except the line itself.
+    ``keep`` defaults to every input column except the line itself.  Each
+    line is split once; width guards and key expressions applied later never
+    repeat the split (see :func:`fence`).
     """
     if keep is None:
         keep = tuple(c for c in records.columns if c != line)
-    fields = split_fields(line)
-    width = record_width(line)
+    split = records.select(*keep, split_fields(line).alias("_fields"), record_width(line).alias("_width"))
+    fields, width = F.col("_fields"), F.col("_width")
     named = [F.when(width > i, field(fields, i)).alias(name) for name, i in VISIT_COLUMNS.items()]
-    return records.select(*keep, *named, width.alias("n_fields"))
+    return split.select(*keep, F.inline(F.array(F.struct(*named, width.alias("n_fields")))))
 
 
 def filter_min_fields(visits: DataFrame, width: int) -> DataFrame:

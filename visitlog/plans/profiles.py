@@ -21,7 +21,7 @@ from visitlog.functions.fields import (
     strip_final_cr,
 )
 from visitlog.operators.counting import count_by_key
-from visitlog.operators.visits import filter_min_fields, parse_visits
+from visitlog.operators.visits import fence, filter_min_fields, parse_visits
 from visitlog.plans.reports import HOST, visits_of
 from visitlog.sources import storage
 from visitlog.sources.lines import all_lines, file_landings, record_lines
@@ -191,8 +191,9 @@ def late_record_profile(spark: SparkSession, tables_dir: str, late_days: int = 1
     """
     log = log_lines(spark, tables_dir)
     visits = filter_min_fields(parse_visits(record_lines(log)), WIDTH_MONTH)
+    matched = fence(visits.select("file_name", K.date_text().alias("_d")), ["_d"])
     per_date = (
-        visits.select("file_name", K.calendar_date().alias("d"))
+        matched.select("file_name", K.date_of_date_text(F.col("_d")).alias("d"))
         .where(F.col("d").isNotNull())
         .groupBy("file_name", "d")
         .agg(F.count(F.lit(1)).alias("c"))

@@ -59,9 +59,13 @@ REPORTS: dict[str, Report] = {
 }
 
 
-def visits_of(log: DataFrame) -> DataFrame:
-    """The visit table of a stored ``log_lines`` table (records only)."""
-    return parse_visits(record_lines(log))
+def visits_of(log: DataFrame, keep_line: bool = False) -> DataFrame:
+    """The visit table of a stored ``log_lines`` table (records only).
+
+    With ``keep_line`` the record text stays as column ``line``.
+    """
+    records = record_lines(log)
+    return parse_visits(records, keep=("file_name", "line_no", "line")) if keep_line else parse_visits(records)
 
 
 def report_keys(visits: DataFrame, report: Report | str) -> DataFrame:
