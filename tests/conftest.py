@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -56,6 +57,8 @@ def normalise(rows):
         for v in r:
             if isinstance(v, float):
                 v = round(v, 6)
+            elif hasattr(v, "tzinfo") and v.tzinfo is not None:
+                v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
             elif hasattr(v, "isoformat"):
                 v = v.isoformat()
             vals.append(v)

@@ -1,53 +1,70 @@
 """Tables replaced atomically by publishing numbered versions.
 
-A versioned table is a folder of ``v=<number>`` sub-folders.  A new version is
-written completely by Spark, whose job commit writes ``_SUCCESS`` last; the
-current version is the highest-numbered one holding ``_SUCCESS``.  Readers
-therefore see either the old or the new table, never a half-written one, and
-a crashed write leaves only an ignored, uncommitted folder.
+A versioned table is a folder of ``v=<number>-<tag>`` sub-folders.  Each
+write goes to a new sub-folder that no reader looks at until it is
+committed: Spark's job commit writes ``_SUCCESS`` last, and multi-part
+versions add a ``_COMMITTED`` marker after all parts.  The current version is
+the highest-numbered committed one, so readers see either the old or the new
+table, never a half-written one.  Nothing is ever deleted or overwritten: an
+attempt that crashed leaves an uncommitted folder that is simply ignored,
+and a retried attempt writes under a fresh tag.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlog.sources import storage
 
 PREFIX = "v="
+MARKER = "_COMMITTED"
+
 
+def _number(name: str) -> int | None:
+    if not name.startswith(PREFIX):
+        return None
+    head = name[len(PREFIX) :].split("-", 1)[0]
+    return int(head) if head.isdigit() else None
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers, oldest first."""
+
+def committed(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[tuple[int, str]]:
+    """``(number, path)`` of committed versions, oldest first."""
     out = []
     for name in storage.list_names(spark, table_dir):
-        if name.startswith(PREFIX) and name[len(PREFIX) :].isdigit():
-            if storage.path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-                out.append(int(name[len(PREFIX) :]))
+        n = _number(name)
+        if n is not None and storage.path_exists(spark, f"{table_dir}/{name}/{marker}"):
+            out.append((n, f"{table_dir}/{name}"))
     return sorted(out)
 
 
-def current_path(spark: SparkSession, table_dir: str) -> str | None:
-    found = versions(spark, table_dir)
-    return f"{table_dir}/{PREFIX}{found[-1]:012d}" if found else None
+def current_path(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> str | None:
+    found = committed(spark, table_dir, marker)
+    return found[-1][1] if found else None
 
 
 def next_number(spark: SparkSession, table_dir: str) -> int:
-    taken = [
-        int(n[len(PREFIX) :])
-        for n in storage.list_names(spark, table_dir)
-        if n.startswith(PREFIX) and n[len(PREFIX) :].isdigit()
-    ]
+    taken = [n for n in (_number(x) for x in storage.list_names(spark, table_dir)) if n is not None]
     return max(taken, default=0) + 1
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as the next version of the table and return its path."""
+def new_version_path(table_dir: str, number: int) -> str:
+    return f"{table_dir}/{PREFIX}{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, table_dir: str, number: int | None = None) -> str:
+    """Write ``df`` as version ``number`` (default: the next one); returns its path."""
     spark = df.sparkSession
-    path = f"{table_dir}/{PREFIX}{next_number(spark, table_dir):012d}"
+    path = new_version_path(table_dir, next_number(spark, table_dir) if number is None else number)
     df.write.parquet(path)
     return path
 
 
+def is_committed(spark: SparkSession, table_dir: str, number: int, marker: str = "_SUCCESS") -> bool:
+    return any(n == number for n, _ in committed(spark, table_dir, marker))
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The current version, or an empty table of ``schema`` before the first one."""
     path = current_path(spark, table_dir)
