@@ -8,7 +8,7 @@ label changes; the final label is the smallest node of the component.
 
 Each round is two joins and a partial-aggregated minimum.  A hub node with a
 huge neighbourhood is a skewed join key; adaptive execution splits its
-partitions.  Labels are checkpointed every round so the plan never grows.
+partitions.  Labels are written out every round so the plan never grows.
 """
 
 from __future__ import annotations
@@ -16,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.sources.storage import checkpointed
+from visitlog.sources.storage import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node touched by ``edges`` (undirected)."""
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = checkpointed(both)
+    both = materialize(both)
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
+    labels = materialize(nodes.select("node", F.col("node").alias("label")))
     while True:
         offered = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(
             F.col("b").alias("node"), "label"
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         jumped = best.join(hop, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
         )
-        jumped = checkpointed(jumped)
+        jumped = materialize(jumped)
         changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
             F.col("label") != F.col("old")
         )

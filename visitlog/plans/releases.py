@@ -1,7 +1,7 @@
 """Release files as files: export, archive ingest, staging, and the report runner.
 
-The counting jobs were built for folders of plain text release files (and
-releases arrive zipped).  These jobs move between that world and tables:
+Releases arrive as folders of plain text files and as ZIP archives.  These
+jobs move between files and tables:
 
 * :func:`export_release_files` writes the stored lines back out, one text
   file per release, byte-for-byte as they were stored;
@@ -28,7 +28,7 @@ from visitlog.sources.archives import archive_lines, archive_members
 from visitlog.sources.lines import read_release_records, record_lines
 from visitlog.sources.tables import archives, log_lines
 
-# Applications and selectors of the command line, as the counting jobs number them.
+# Command-line applications and their numbered report selectors.
 APPLICATIONS = {
     "Top10": {"0": "visitor", "1": "visitee", "2": "pair", "3": "location"},
     "MonthlyDist": {"0": "month", "1": "month_potus"},

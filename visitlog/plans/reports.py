@@ -16,8 +16,9 @@ shuffle, final count and, for rankings, a bounded top-k.  Stored rankings are
 ``key<TAB>n`` lines in ascending count order (the winner last); stored
 monthly counts are the same lines in at most three files, each sorted by key
 bytes.  Jobs that store results first check that their output folders do not
-exist, then count once into the checkpoint directory, so the full count table
-and the ranking are written from one materialised aggregate.
+exist, then count once into a Parquet stage in the checkpoint directory, so
+the full count table and the ranking are written from one materialised
+aggregate without recounting.
 """
 
 from __future__ import annotations
@@ -109,15 +110,15 @@ def store_report(
     if report.ranked and counts_dir is None:
         counts_dir = storage.fresh_dir(spark, f"{report.name}-counts")
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    counts = storage.checkpointed(report_counts(visits, report))
+    counts = storage.materialize(report_counts(visits, report), f"{report.name}-count-stage")
     if counts.where(F.col("key").contains("\t")).limit(1).count() > 0:
         raise ValueError(f"a {report.name} key holds a tab; nothing written")
     if report.ranked:
-        storage.write_key_count_text(counts, counts_dir)
+        storage.write_key_count_text(counts, counts_dir, checked=True)
         ranking = order_ranking(ranking_of(counts, report, k)).coalesce(1)
-        storage.write_key_count_text(ranking, output)
+        storage.write_key_count_text(ranking, output, checked=True)
     else:
-        storage.write_key_count_text(counts, output, files=3, sort_by_key=True)
+        storage.write_key_count_text(counts, output, files=3, sort_by_key=True, checked=True)
     return storage.read_key_count_text(spark, output)
 
 

@@ -33,7 +33,7 @@ def load_saved_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     The side table ``rejected_runs`` (run, report, first damaged line, number
     of damaged lines) is written under ``out_dir``.  Counts stay 64-bit.
     """
-    checked = storage.checkpointed(_checked(spark, tables_dir))
+    checked = storage.materialize(_checked(spark, tables_dir))
     side = f"{out_dir or storage.fresh_dir(spark, 'saved-counts')}/rejected_runs"
     storage.require_absent(spark, side)
     rejected_runs(checked).write.parquet(side)
@@ -51,7 +51,7 @@ def rank_saved_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Rankings are written to ``run_id=<id>`` folders, smallest count first.
     """
-    ranked = storage.checkpointed(ranked_saved_counts(accepted_lines(_checked(spark, tables_dir))))
+    ranked = storage.materialize(ranked_saved_counts(accepted_lines(_checked(spark, tables_dir))))
     target = f"{out_dir or storage.fresh_dir(spark, 'saved-rankings')}/rankings"
     storage.require_absent(spark, target)
     (

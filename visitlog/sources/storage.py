@@ -109,23 +109,31 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/visitlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint directory and cut its lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan
+    only once (an eager checkpoint of an unpersisted plan computes it twice),
+    and the result survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_key_count_text(
-    counts: DataFrame, path: str, files: int | None = None, sort_by_key: bool = False
+    counts: DataFrame, path: str, files: int | None = None, sort_by_key: bool = False, checked: bool = False
 ) -> None:
     """Store a count table as unquoted ``key<TAB>n`` lines.
 
     With ``files`` the table is hash-sharded into at most that many files; with
     ``sort_by_key`` each file is sorted by key bytes.  A key holding a tab
     would make the stored text ambiguous, so the write is refused (nothing is
-    written) when one exists.  An existing ``path`` is an error.
+    written) when one exists; ``checked`` skips that test for rows already
+    checked.  An existing ``path`` is an error.
     """
-    if counts.where(F.col("key").contains("\t")).limit(1).count() > 0:
+    if not checked and counts.where(F.col("key").contains("\t")).limit(1).count() > 0:
         raise ValueError("a key holds a tab; refusing to write " + path)
     out = counts
     if files is not None:

@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, log: DataFrame, batches: DataFrame, batch:
 
 def apply_daily_batches(spark: SparkSession, log: DataFrame, store_dir: str, limit: int | None = None) -> list[str]:
     """Apply every unapplied batch in order (at most ``limit``); returns those applied."""
-    batches = storage.checkpointed(file_batches(log))
+    batches = storage.materialize(file_batches(log))
     done = []
     for batch in batch_order(batches):
         if limit is not None and len(done) >= limit:
