@@ -22,23 +22,22 @@ from visitlog.sources.storage import materialize
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node touched by ``edges`` (undirected)."""
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
+    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "cc-links")
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
     while True:
         offered = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(
-            F.col("b").alias("node"), "label"
+            F.col("b").alias("node"), F.col("label").alias("offer")
+        )
+        lowest = offered.groupBy("node").agg(F.min("offer").alias("offer"))
+        best = labels.join(lowest, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
+            "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         )
-        if changed.limit(1).count() == 0:
+        jumped = materialize(jumped.withColumn("changed", F.col("label") != F.col("old")), "cc-labels")
+        if jumped.where(F.col("changed")).limit(1).count() == 0:
             return jumped.select("node", F.col("label").alias("component"))
-        labels = jumped
+        labels = jumped.select("node", "label")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlog.sources.storage import materialize
+
 
 def month_index(year: str = "year", month: str = "month"):
     return F.col(year) * 12 + F.col(month) - 1
@@ -34,19 +36,21 @@ def monthly_series(months: DataFrame) -> DataFrame:
     """Counts per calendar month from the first to the last present, gaps as 0.
 
     ``months`` has one row per record with integer ``year`` and ``month``.
-    Returns ``idx, year, month, n``.
+    Returns ``idx, year, month, n``.  The records are reduced to one row per
+    month and that small table is staged once, so the records are read once;
+    the calendar span comes from the staged table (one window over at most
+    twelve rows per year) and the empty months are added as zero rows.
     """
     counts = months.select(month_index().alias("idx")).groupBy("idx").agg(F.count(F.lit(1)).alias("n"))
-    span = counts.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("idx"))
-    return (
-        calendar.join(counts, "idx", "left")
-        .select(
-            "idx",
-            index_to_year().alias("year"),
-            index_to_month().alias("month"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        )
+    counts = materialize(counts, "month-counts")
+    whole = Window.partitionBy()
+    bounded = counts.select("idx", "n", F.min("idx").over(whole).alias("lo"), F.max("idx").over(whole).alias("hi"))
+    zeros = bounded.where(F.col("idx") == F.col("lo")).select(
+        F.explode(F.sequence("lo", "hi")).alias("idx"), F.lit(0).cast("bigint").alias("n")
+    )
+    filled = bounded.select("idx", "n").unionByName(zeros).groupBy("idx").agg(F.sum("n").alias("n"))
+    return filled.select(
+        "idx", index_to_year().alias("year"), index_to_month().alias("month"), F.col("n").cast("bigint").alias("n")
     )
 
 

@@ -8,7 +8,7 @@ POTUS filter, and records that land long after their appointment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
@@ -127,29 +127,30 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct record texts shared by each pair of files: ``file_a, file_b, n_shared``.
 
-    Texts are first reduced to the *set of files* holding them, identified by
-    order-independent 64-bit hashes of the set (two independent XOR hashes and
-    the set size), computed with partial aggregates.  Texts with the same set
-    contribute equally to every pair in it, so pairs are expanded once per
-    distinct set, weighted by how many texts share that set, instead of once
-    per text.  Only texts present in at least two files take part.
+    Each text is reduced to the *set of files* holding it, identified by
+    order-independent hashes of the set (two independent 64-bit XOR hashes
+    and the set size), computed by window aggregates over the distinct
+    (text, file) rows of that text, so no file list is ever collected.  All
+    texts with the same set contribute equally to every pair in it, and every
+    such text contributes one row per file of the set, so one aggregate over
+    (set, file) yields both the member files and the weight (the number of
+    texts sharing the set).  Pairs are then expanded once per distinct set
+    rather than once per text; each expanded pair is a result row.
     """
     records = record_lines(log_lines(spark, tables_dir))
     holdings = records.select("line", "file_name").distinct()
-    sets = (
-        holdings.groupBy("line")
-        .agg(
-            F.count(F.lit(1)).alias("k"),
-            F.bit_xor(F.xxhash64("file_name")).alias("h1"),
-            F.bit_xor(F.xxhash64("file_name", F.lit("set"))).alias("h2"),
-        )
-        .where(F.col("k") >= 2)
-    )
-    weights = sets.groupBy("k", "h1", "h2").agg(F.count(F.lit(1)).alias("w"))
-    members = holdings.join(sets, "line").select("k", "h1", "h2", "file_name").distinct()
-    a = members.select("k", "h1", "h2", F.col("file_name").alias("file_a"))
-    b = members.select("k", "h1", "h2", F.col("file_name").alias("file_b"))
-    pairs = a.join(b, ["k", "h1", "h2"]).where(F.col("file_a") < F.col("file_b")).join(weights, ["k", "h1", "h2"])
+    per_text = Window.partitionBy("line")
+    signed = holdings.select(
+        "file_name",
+        F.count(F.lit(1)).over(per_text).alias("k"),
+        F.bit_xor(F.xxhash64("file_name")).over(per_text).alias("h1"),
+        F.bit_xor(F.xxhash64("file_name", F.lit("set"))).over(per_text).alias("h2"),
+    ).where(F.col("k") >= 2)
+    signature = ["k", "h1", "h2"]
+    members = signed.groupBy(*signature, "file_name").agg(F.count(F.lit(1)).alias("w"))
+    a = members.select(*signature, F.col("file_name").alias("file_a"), "w")
+    b = members.select(*signature, F.col("file_name").alias("file_b"))
+    pairs = a.join(b, signature).where(F.col("file_a") < F.col("file_b"))
     return pairs.groupBy("file_a", "file_b").agg(F.sum("w").alias("n_shared"))
 
 
