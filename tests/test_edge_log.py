@@ -12,7 +12,7 @@ from visitlog.operators.visits import parse_visits
 from visitlog.plans.releases import run_report, write_release_files
 from visitlog.plans.reports import REPORTS, report_counts, report_result, store_report, visits_of
 from visitlog.sources import storage
-from visitlog.sources.lines import all_lines, count_records, read_release_lines, read_release_records, record_lines
+from visitlog.sources.lines import all_lines, count_records, scan_lines, scan_logs, record_lines
 
 
 @pytest.fixture(scope="module")
@@ -81,11 +81,11 @@ def test_text_files_give_the_same_reports(spark, log, workdir):
         data = open(os.path.join(folder, name), "rb").read()
         assert len(data) == n_bytes and data.count(b"\n") == n_lines
     assert open(os.path.join(folder, "b.csv"), "rb").read().endswith(b"\r\n")
-    assert read_release_lines(spark, folder).count() == 18
-    assert record_lines(log).select("file_name", "line").exceptAll(read_release_records(spark, folder)).count() == 0
-    assert read_release_records(spark, folder).count() == 15
+    assert scan_lines(spark, folder).count() == 18
+    assert record_lines(log).select("file_name", "line").exceptAll(scan_logs(spark, folder)).count() == 0
+    assert scan_logs(spark, folder).count() == 15
     for report, expected in EXPECTED.items():
-        visits = parse_visits(read_release_records(spark, folder).select("line"))
+        visits = parse_visits(scan_logs(spark, folder).select("line"))
         assert as_dict(report_result(visits, report)) == expected
 
 
@@ -132,3 +132,41 @@ def test_storage_round_trip(spark, workdir):
     with pytest.raises(ValueError):
         storage.write_key_count_text(tabbed, os.path.join(workdir, "tabbed"))
     assert not os.path.exists(os.path.join(workdir, "tabbed"))
+
+
+def test_strict_count_reader(spark, workdir):
+    good = os.path.join(workdir, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "part-00000"), "w", encoding="utf-8") as fh:
+        fh.write("\t17\n a \t2\nbig\t3000000000\n")
+    got = sorted((r.key, r.n) for r in storage.read_counts(spark, good).collect())
+    assert got == [("", 17), (" a ", 2), ("big", 3000000000)]
+    bad = os.path.join(workdir, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-00000"), "w", encoding="utf-8") as fh:
+        fh.write("a\tb\t5\n")
+    with pytest.raises(ValueError):
+        storage.read_counts(spark, bad)
+
+
+def test_zip_files_and_union(spark, workdir):
+    import zipfile
+
+    from edge_log import A_ROWS, B_ROWS, HEADER, expand
+
+    from visitlog.plans.releases import scan_zip_logs
+    from visitlog.sources.lines import union_logs
+
+    folder = os.path.join(workdir, "zips")
+    os.makedirs(folder)
+    with zipfile.ZipFile(os.path.join(folder, "one.zip"), "w") as zf:
+        zf.writestr("a.csv", "\n".join(expand(r) for r in [HEADER, *A_ROWS]) + "\n")
+        zf.writestr("__MACOSX/._a.csv", "junk")
+    with zipfile.ZipFile(os.path.join(folder, "two.zip"), "w") as zf:
+        zf.writestr("b.csv", "\r\n".join(expand(r) for r in [HEADER, *B_ROWS]) + "\r\n")
+    zipped = scan_zip_logs(spark, folder)
+    assert zipped.count() == 15
+    both = union_logs(zipped.select("line"), zipped.select("line"))
+    assert {r.key: r.n for r in report_result(parse_visits(both), "month").collect()} == {
+        k: 2 * v for k, v in EXPECTED["month"].items()
+    }

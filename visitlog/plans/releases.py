@@ -24,8 +24,8 @@ from visitlog.functions.fields import strip_final_cr
 from visitlog.operators.visits import parse_visits
 from visitlog.plans.reports import REPORTS, store_report
 from visitlog.sources import storage
-from visitlog.sources.archives import archive_lines, archive_members
-from visitlog.sources.lines import read_release_records, record_lines
+from visitlog.sources.archives import archive_lines, archive_members, read_archive_files
+from visitlog.sources.lines import scan_logs, record_lines
 from visitlog.sources.tables import archives, log_lines
 
 # Command-line applications and their numbered report selectors.
@@ -122,6 +122,16 @@ def archive_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_zip_logs(spark: SparkSession, paths) -> DataFrame:
+    """Record lines of every log member of the ZIP files under ``paths``.
+
+    ``file_name`` is the member path; each member's first line and blank
+    lines are dropped; ``__MACOSX/`` entries are not logs.
+    """
+    records = archive_records(read_archive_files(spark, paths))
+    return records.where(F.col("line") != "").select(F.col("member").alias("file_name"), "line_no", "line")
+
+
 def staged_records(log: DataFrame, arch: DataFrame) -> DataFrame:
     """Records of plain and zipped releases together, with their ``source``.
 
@@ -175,5 +185,5 @@ def run_report(
     """
     report = resolve_report(application, selector)
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    visits = parse_visits(read_release_records(spark, inputs).select("line"))
+    visits = parse_visits(scan_logs(spark, inputs).select("line"))
     return store_report(spark, visits, REPORTS[report], output, counts_dir)

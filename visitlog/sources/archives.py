@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 JUNK_PREFIX = "__MACOSX/"
 BLOCK = 1 << 20
@@ -114,6 +115,21 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def read_archive_files(spark, paths) -> DataFrame:
+    """ZIP files under ``paths`` as ``archive_name, content, landed_at`` rows.
+
+    Spark's ``binaryFile`` source reads each file whole into one row (an
+    archive cannot be split); ``landed_at`` is the file's modification time.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    return raw.select(
+        F.element_at(F.split("path", "/"), -1).alias("archive_name"),
+        "content",
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive: ``archive_name, member, is_dir, junk, n_bytes``."""
     return archives.select("archive_name", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)

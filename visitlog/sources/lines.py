@@ -68,12 +68,12 @@ def _text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     )
 
 
-def read_release_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Every line of every file under ``paths``, header and blanks included."""
     return _text_lines(spark, paths).select("file_name", "line")
 
 
-def read_release_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def scan_logs(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Record lines of plain text release files: ``file_name, line``.
 
     Drops the first line of every file and blank lines; keeps repeats.
@@ -91,6 +91,14 @@ def read_release_records(spark: SparkSession, paths: Sequence[str] | str) -> Dat
     )
 
 
+def union_logs(*lines: DataFrame) -> DataFrame:
+    """Several line sources as one dataset (``UNION ALL``: repeats are kept)."""
+    out = lines[0]
+    for more in lines[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def count_file_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """One row ``n``: lines after each file's first line across text files."""
     lines = _text_lines(spark, paths)

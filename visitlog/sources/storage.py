@@ -145,6 +145,30 @@ def write_key_count_text(
     ).text(path)
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored ``key<TAB>count`` table strictly: ``key, n``.
+
+    Every line must hold exactly one tab followed by an optional ``-`` and
+    decimal digits fitting 64 bits; the first damaged line raises
+    ``ValueError``.  Keys are kept as stored (possibly empty).
+    """
+    from visitlog.sources.saved_counts import INTEGER_TEXT
+
+    value = F.col("value")
+    tabs = F.octet_length(value) - F.octet_length(F.replace(value, F.lit("\t"), F.lit("")))
+    count_text = F.substring_index(value, "\t", -1)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = lines.select(
+        F.substring_index(value, "\t", 1).alias("key"),
+        F.when((tabs == 1) & count_text.rlike(INTEGER_TEXT), count_text.try_cast("bigint")).alias("n"),
+        value,
+    )
+    bad = parsed.where(F.col("n").isNull()).select("value").limit(1).collect()
+    if bad:
+        raise ValueError(f"damaged count line in {path}: {bad[0].value!r}")
+    return parsed.select("key", "n")
+
+
 def read_key_count_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back a count table written by :func:`write_key_count_text`: ``key, n``."""
     lines = spark.read.option("lineSep", "\n").text(path)
