@@ -170,3 +170,13 @@ def test_zip_files_and_union(spark, workdir):
     assert {r.key: r.n for r in report_result(parse_visits(both), "month").collect()} == {
         k: 2 * v for k, v in EXPECTED["month"].items()
     }
+
+
+def test_tab_in_key_writes_nothing(spark, workdir):
+    # made-up record whose visitor name holds a tab
+    rows = [("t.csv", 0, "H", None), ("t.csv", 1, "Do\te,Jan,A", None)]
+    log = spark.createDataFrame(rows, SCHEMA)
+    out, counts = os.path.join(workdir, "out"), os.path.join(workdir, "counts")
+    with pytest.raises(ValueError):
+        store_report(spark, visits_of(log), "visitor", out, counts)
+    assert not os.path.exists(out) and not os.path.exists(counts)

@@ -110,9 +110,7 @@ def store_report(
     if report.ranked and counts_dir is None:
         counts_dir = storage.fresh_dir(spark, f"{report.name}-counts")
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    counts = storage.materialize(report_counts(visits, report), f"{report.name}-count-stage")
-    if counts.where(F.col("key").contains("\t")).limit(1).count() > 0:
-        raise ValueError(f"a {report.name} key holds a tab; nothing written")
+    counts = storage.stage_counts(report_counts(visits, report), f"{report.name}-count-stage")
     if report.ranked:
         storage.write_key_count_text(counts, counts_dir, checked=True)
         ranking = order_ranking(ranking_of(counts, report, k)).coalesce(1)

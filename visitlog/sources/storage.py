@@ -122,6 +122,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_counts(counts: DataFrame, name: str = "counts") -> DataFrame:
+    """Stage a count table as Parquet, refusing one whose keys hold a tab.
+
+    The stage is partitioned by whether the key holds a tab, so the check is
+    a directory lookup rather than another pass over the table.  Raises
+    ``ValueError`` (before any output is written) when such a key exists.
+    """
+    spark = counts.sparkSession
+    path = fresh_dir(spark, name)
+    counts.select("key", "n", F.col("key").contains("\t").alias("_tab")).write.partitionBy("_tab").parquet(path)
+    if path_exists(spark, f"{path}/_tab=true"):
+        raise ValueError("a key holds a tab; nothing written")
+    return spark.read.schema("key string, n bigint, _tab boolean").parquet(path).select("key", "n")
+
+
 def write_key_count_text(
     counts: DataFrame, path: str, files: int | None = None, sort_by_key: bool = False, checked: bool = False
 ) -> None:
