@@ -52,6 +52,9 @@ CASES = {
     "rank_saved_counts": (saved.rank_saved_counts, sql.RANK_SAVED_COUNTS),
     "merge_visitor_totals": (saved.merge_visitor_totals, sql.MERGE_VISITOR_TOTALS),
     "export_release_files": (releases.export_release_files, sql.EXPORT_RELEASE_FILES),
+    "visits_by_weekday": (activity.visits_by_weekday, sql.VISITS_BY_WEEKDAY),
+    "visits_by_hour": (activity.visits_by_hour, sql.VISITS_BY_HOUR),
+    "host_visitor_concentration": (breakdowns.host_visitor_concentration, sql.HOST_VISITOR_CONCENTRATION),
 }
 
 

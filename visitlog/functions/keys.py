@@ -24,6 +24,8 @@ NO_MONTH = "NULL-NULL"
 DATE_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})\s"
 # The same prefix captured as one group: the date text without the whitespace.
 DATE_TEXT = r"^(\d{1,2}/\d{1,2}/\d{4})\s"
+# Date prefix, whitespace, then the start time's hour and two-digit minutes.
+TIME_OF_DAY = r"^\d{1,2}/\d{1,2}/\d{4}\s+(\d{1,2}):\d{2}"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,6 +90,13 @@ def date_of_date_text(d: Column) -> Column:
     return F.when(d != "", F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 0), F.get(parts, 1)), "y-M-d"))
 
 
+def start_hour(appt_start="appt_start") -> Column:
+    """Hour 0-23 of an ``M/D/YYYY H:mm`` appointment start, else NULL."""
+    h = F.regexp_extract(_col(appt_start), TIME_OF_DAY, 1)
+    hour = F.when(h != "", h.cast("int"))
+    return F.when(hour.between(0, 23), hour)
+
+
 def utc_date(ts="landed_at") -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

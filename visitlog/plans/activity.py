@@ -99,3 +99,18 @@ def monthly_visits_deduplicated(spark: SparkSession, tables_dir: str) -> DataFra
     visits = filter_min_fields(visits_of(log_lines(spark, tables_dir), keep_line=True), WIDTH_MONTH)
     return visits.groupBy(K.month_label().alias("key")).agg(F.count_distinct("line").alias("n"))
 
+
+
+def visits_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per ISO weekday (1 Monday .. 7 Sunday) of real appointment dates."""
+    visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_MONTH)
+    matched = fence(visits.select(K.date_text().alias("_d")), ["_d"], keep=[])
+    dated = matched.select(K.date_of_date_text(F.col("_d")).alias("d")).where(F.col("d").isNotNull())
+    return count_by_key(dated.select((F.weekday("d") + 1).alias("weekday")), "weekday")
+
+
+def visits_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per appointment start hour (0-23) of ``M/D/YYYY H:mm`` starts."""
+    visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_MONTH)
+    hours = fence(visits.select(K.start_hour().alias("hour")), ["hour"], keep=[]).where(F.col("hour").isNotNull())
+    return count_by_key(hours, "hour")

@@ -89,3 +89,29 @@ def monthly_visits_by_location(spark: SparkSession, tables_dir: str) -> DataFram
     return count_by_key(
         visits.select(K.location_key().alias("location"), K.month_label().alias("month")), ["location", "month"]
     )
+
+
+def host_visitor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each host's traffic comes from its most frequent visitor.
+
+    Per host key: ``n`` records, ``n_visitors`` different visitors, the top
+    visitor (ties to the smaller key), its records ``top_n`` and
+    ``top_share = top_n / n``.  Records are first counted per (host, visitor)
+    with a partial aggregate; the per-host step then keeps only running
+    totals and the best (count, visitor) pair, so a host with millions of
+    visitors never gathers them in one place.
+    """
+    visits = filter_min_fields(_visits(spark, tables_dir), WIDTH_VISITEE)
+    pairs = count_by_key(visits.select(K.visitee_key().alias("visitee"), K.visitor_key().alias("visitor")), ["visitee", "visitor"], "c")
+    best = F.min(F.struct((-F.col("c")).alias("neg"), F.col("visitor").alias("visitor"))).alias("best")
+    per_host = pairs.groupBy("visitee").agg(
+        F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_visitors"), best
+    )
+    return per_host.select(
+        "visitee",
+        "n",
+        F.col("n_visitors").cast("bigint").alias("n_visitors"),
+        F.col("best.visitor").alias("top_visitor"),
+        (-F.col("best.neg")).cast("bigint").alias("top_n"),
+        ((-F.col("best.neg")) / F.col("n")).alias("top_share"),
+    )

@@ -278,3 +278,32 @@ STREAMING_RELEASE_INGEST = f"""
 WITH {_RECORDS}, landed AS (SELECT file_name, max(landed_at) AS landed_at FROM log_lines GROUP BY 1)
 SELECT r.file_name, r.line_no, r.line, l.landed_at FROM records r JOIN landed l USING (file_name)
 """
+
+VISITS_BY_WEEKDAY = f"""
+WITH {_RECORDS}, d AS (
+  SELECT try_strptime(regexp_extract(f[12], {_DATE}, 3) || '-' || regexp_extract(f[12], {_DATE}, 1) || '-' ||
+                      regexp_extract(f[12], {_DATE}, 2), '%Y-%m-%d')::DATE AS d
+  FROM records WHERE len(f) >= 12 AND regexp_matches(f[12], {_DATE})
+)
+SELECT isodow(d)::INTEGER AS weekday, count(*)::BIGINT AS n FROM d WHERE d IS NOT NULL GROUP BY 1
+"""
+VISITS_BY_HOUR = rf"""
+WITH {_RECORDS}, h AS (
+  SELECT CAST(regexp_extract(f[12], '^\d{{1,2}}/\d{{1,2}}/\d{{4}}\s+(\d{{1,2}}):\d{{2}}', 1) AS INTEGER) AS hour
+  FROM records WHERE len(f) >= 12 AND regexp_matches(f[12], '^\d{{1,2}}/\d{{1,2}}/\d{{4}}\s+(\d{{1,2}}):\d{{2}}')
+)
+SELECT hour, count(*)::BIGINT AS n FROM h WHERE hour BETWEEN 0 AND 23 GROUP BY 1
+"""
+HOST_VISITOR_CONCENTRATION = f"""
+WITH {_RECORDS}, p AS (
+  SELECT {_VISITEE} AS visitee, {_VISITOR} AS visitor, count(*)::BIGINT AS c
+  FROM records WHERE len(f) >= 21 GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY visitee ORDER BY c DESC, visitor) AS rk,
+         sum(c) OVER (PARTITION BY visitee) AS n, count(*) OVER (PARTITION BY visitee) AS n_visitors
+  FROM p
+)
+SELECT visitee, n::BIGINT AS n, n_visitors::BIGINT AS n_visitors, visitor AS top_visitor, c AS top_n,
+       c / n AS top_share
+FROM r WHERE rk = 1
+"""
