@@ -8,7 +8,7 @@ Records without such a month are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
@@ -114,3 +114,36 @@ def visits_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_MONTH)
     hours = fence(visits.select(K.start_hour().alias("hour")), ["hour"], keep=[]).where(F.col("hour").isNotNull())
     return count_by_key(hours, "hour")
+
+
+def visitor_return_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between consecutive visit dates of each returning visitor.
+
+    Records are first reduced to distinct (visitor, appointment date) pairs,
+    so the per-visitor ordering works on at most one row per calendar day of
+    the log, however many records a frequent visitor has.  One row per
+    visitor with at least two different real appointment dates: ``key``,
+    ``n_dates``, ``min_gap``, ``avg_gap`` and ``max_gap`` in days.
+    """
+    visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_MONTH)
+    matched = fence(visits.select(K.visitor_key().alias("key"), K.date_text().alias("_d")), ["key", "_d"], keep=[])
+    dates = (
+        matched.select("key", K.date_of_date_text(F.col("_d")).alias("d"))
+        .where(F.col("d").isNotNull())
+        .distinct()
+    )
+    ordered = Window.partitionBy("key").orderBy("d")
+    gaps = dates.select("key", F.datediff("d", F.lag("d").over(ordered)).alias("gap"))
+    per_visitor = gaps.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.min("gap").alias("min_gap"),
+        F.avg("gap").alias("avg_gap"),
+        F.max("gap").alias("max_gap"),
+    )
+    return per_visitor.where(F.col("n_dates") >= 2).select(
+        "key",
+        F.col("n_dates").cast("bigint").alias("n_dates"),
+        F.col("min_gap").cast("int").alias("min_gap"),
+        "avg_gap",
+        F.col("max_gap").cast("int").alias("max_gap"),
+    )

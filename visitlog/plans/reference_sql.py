@@ -307,3 +307,17 @@ SELECT visitee, n::BIGINT AS n, n_visitors::BIGINT AS n_visitors, visitor AS top
        c / n AS top_share
 FROM r WHERE rk = 1
 """
+
+VISITOR_RETURN_INTERVALS = f"""
+WITH {_RECORDS}, d AS (
+  SELECT DISTINCT {_VISITOR} AS key,
+         try_strptime(regexp_extract(f[12], {_DATE}, 3) || '-' || regexp_extract(f[12], {_DATE}, 1) || '-' ||
+                      regexp_extract(f[12], {_DATE}, 2), '%Y-%m-%d')::DATE AS d
+  FROM records WHERE len(f) >= 12 AND regexp_matches(f[12], {_DATE})
+), g AS (
+  SELECT key, d - lag(d) OVER (PARTITION BY key ORDER BY d) AS gap FROM d WHERE d IS NOT NULL
+)
+SELECT key, count(*)::BIGINT AS n_dates, min(gap)::INTEGER AS min_gap, avg(gap)::DOUBLE AS avg_gap,
+       max(gap)::INTEGER AS max_gap
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
