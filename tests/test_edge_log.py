@@ -180,3 +180,34 @@ def test_tab_in_key_writes_nothing(spark, workdir):
     with pytest.raises(ValueError):
         store_report(spark, visits_of(log), "visitor", out, counts)
     assert not os.path.exists(out) and not os.path.exists(counts)
+
+
+def test_single_scan_reader_keeps_every_countable_line(spark, workdir):
+    from visitlog.sources.lines import scan_countable_records
+
+    # made-up hostile lines: quotes, NUL, lone CR, tabs, spaces, backslashes, comment marks, control characters
+    body = ['"Fox, Jr",Lou,C', "\x00lead,a,b", "mid\rcr,a,b", "tab\there,a", "  lead,trail  ", "\\back\\,x",
+            "#c,a", '"open,a', 'a"b"c,d', "", "   ", ",,,", "é,ß,İ", "a\x01b,e", "last,line\r"]
+    folder = os.path.join(workdir, "hostile")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.csv"), "w", newline="", encoding="utf-8") as fh:
+        fh.write("\n".join(["HEADER", *body]) + "\n")
+    exact = sorted(r.line for r in scan_logs(spark, folder).collect())
+    fast = sorted(r.line for r in scan_countable_records(spark, folder).collect())
+    assert fast == [x for x in exact if x.strip(" \t\r\x00\x01") != ""]
+    assert "mid\rcr,a,b" in fast and "last,line" in fast and "\x00lead,a,b" in fast
+
+
+def test_key_operators(log):
+    from visitlog.operators import visits as V
+
+    v = V.filter_min_fields(visits_of(log), 21)
+    pairs = {r.key for r in V.with_pair_key(v).collect()}
+    assert pairs == set(EXPECTED["pair"])
+    assert {r.key for r in V.with_visitee_key(v).collect()} == set(EXPECTED["visitee"])
+    raw = v.withColumn("key", F.concat_ws("_", "visitor_last", "visitor_first", "visitor_mid"))
+    assert {r.key for r in V.fold_key_case(raw).collect()} == {r.key for r in V.with_visitor_key(v).collect()}
+    months = {r.key for r in V.with_month_key(V.filter_min_fields(visits_of(log), 12)).collect()}
+    assert months == set(EXPECTED["month"])
+    locs = {r.key for r in V.with_location_key(V.filter_min_fields(visits_of(log), 22)).collect()}
+    assert locs == set(EXPECTED["location"]) | {""}

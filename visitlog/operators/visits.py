@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.functions.fields import VISIT_COLUMNS, field, record_width, split_fields
+from visitlog.functions import keys as K
+from visitlog.functions.fields import VISIT_COLUMNS, field, split_fields, trimmed_record
 
 VISIT_NAMES = list(VISIT_COLUMNS)
 
@@ -38,8 +39,9 @@ def parse_visits(records: DataFrame, line: str = "line", keep: tuple[str, ...] |
     """
     if keep is None:
         keep = tuple(c for c in records.columns if c != line)
-    split = records.select(*keep, split_fields(line).alias("_fields"), record_width(line).alias("_width"))
-    fields, width = F.col("_fields"), F.col("_width")
+    split = records.select(*keep, split_fields(line).alias("_fields"), (trimmed_record(line) == "").alias("_blank"))
+    fields = F.col("_fields")
+    width = F.when(F.col("_blank"), F.lit(0)).otherwise(F.size(fields)).cast("int")
     named = [F.when(width > i, field(fields, i)).alias(name) for name, i in VISIT_COLUMNS.items()]
     return split.select(*keep, F.inline(F.array(F.struct(*named, width.alias("n_fields")))))
 
@@ -55,3 +57,33 @@ def filter_visitee(visits: DataFrame, first_name: str = "POTUS") -> DataFrame:
     Case-sensitive and untrimmed; the host last name is not consulted.
     """
     return visits.where(F.col("visitee_first") == first_name)
+
+
+def with_visitor_key(visits: DataFrame) -> DataFrame:
+    """Add ``key``: the visitor's ``last_first_mid``, case-folded."""
+    return visits.withColumn("key", K.visitor_key())
+
+
+def with_visitee_key(visits: DataFrame) -> DataFrame:
+    """Add ``key``: the host's ``last_first``, case-folded."""
+    return visits.withColumn("key", K.visitee_key())
+
+
+def with_pair_key(visits: DataFrame) -> DataFrame:
+    """Add ``key``: visitor key, ``_&&_``, host key (a directed pair)."""
+    return visits.withColumn("key", K.pair_key())
+
+
+def with_location_key(visits: DataFrame) -> DataFrame:
+    """Add ``key``: the meeting location as written, case-folded."""
+    return visits.withColumn("key", K.location_key())
+
+
+def with_month_key(visits: DataFrame) -> DataFrame:
+    """Add ``key``: the appointment's ``month-year`` label or ``NULL-NULL``."""
+    return visits.withColumn("key", K.month_label())
+
+
+def fold_key_case(df: DataFrame, key: str = "key") -> DataFrame:
+    """Lower-case a key column (full Unicode mapping, no trimming)."""
+    return df.withColumn(key, F.lower(F.col(key)))

@@ -25,7 +25,7 @@ from visitlog.operators.visits import parse_visits
 from visitlog.plans.reports import REPORTS, store_report
 from visitlog.sources import storage
 from visitlog.sources.archives import archive_lines, archive_members, read_archive_files
-from visitlog.sources.lines import scan_logs, record_lines
+from visitlog.sources.lines import record_lines, scan_countable_records
 from visitlog.sources.tables import archives, log_lines
 
 # Command-line applications and their numbered report selectors.
@@ -185,5 +185,5 @@ def run_report(
     """
     report = resolve_report(application, selector)
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    visits = parse_visits(scan_logs(spark, inputs).select("line"))
+    visits = parse_visits(scan_countable_records(spark, inputs).select("line"))
     return store_report(spark, visits, REPORTS[report], output, counts_dir)
