@@ -211,3 +211,16 @@ def test_key_operators(log):
     assert months == set(EXPECTED["month"])
     locs = {r.key for r in V.with_location_key(V.filter_min_fields(visits_of(log), 22)).collect()}
     assert locs == set(EXPECTED["location"]) | {""}
+
+
+def test_command_line(spark, log, workdir, capsys):
+    from visitlog.cli import main
+
+    folder = os.path.join(workdir, "cli-in")
+    write_release_files(log, folder)
+    assert main(["Top10", "9", folder, os.path.join(workdir, "cli-bad")]) == 2
+    assert not os.path.exists(os.path.join(workdir, "cli-bad"))
+    assert main(["Top10", "3", folder, os.path.join(workdir, "cli-out")]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert {k: int(v) for k, v in printed.items()} == EXPECTED["location"]
+    assert main(["Top10", "3", folder, os.path.join(workdir, "cli-out")]) == 1

@@ -6,9 +6,12 @@ its label (labels are node names, and a label always names a node of the
 same component, so the jump only shortens chains).  Rounds repeat until no
 label changes; the final label is the smallest node of the component.
 
-Each round is two joins and a partial-aggregated minimum.  A hub node with a
-huge neighbourhood is a skewed join key; adaptive execution splits its
-partitions.  Labels are written out every round so the plan never grows.
+Each round is two joins and a partial-aggregated minimum.  The link table
+never changes, so it is written once, hash-partitioned by source node and
+kept persisted: every round then shuffles only the (smaller) label table to
+meet it.  A hub node with a huge neighbourhood is a skewed join key;
+adaptive execution splits its partitions.  Labels are written out every
+round so the plan never grows and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """``node, component`` for every node touched by ``edges`` (undirected)."""
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "cc-links")
+    both = both.repartition("a").persist()
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
     while True:
@@ -39,5 +43,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         )
         jumped = materialize(jumped.withColumn("changed", F.col("label") != F.col("old")), "cc-labels")
         if jumped.where(F.col("changed")).limit(1).count() == 0:
+            both.unpersist()
             return jumped.select("node", F.col("label").alias("component"))
         labels = jumped.select("node", "label")
