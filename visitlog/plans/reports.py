@@ -27,7 +27,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
 from visitlog.functions.fields import WIDTH_LOCATION, WIDTH_MONTH, WIDTH_VISITEE, WIDTH_VISITOR
