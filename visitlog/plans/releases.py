@@ -55,16 +55,17 @@ def write_release_files(log: DataFrame, folder: str) -> DataFrame:
         .option("lineSep", "\n")
         .text(staging)
     )
-    for part_dir in storage.list_names(spark, staging):
-        if not part_dir.startswith("file_name="):
+    moves = []
+    for path in storage.list_files(spark, staging):
+        parent, name = path.rsplit("/", 2)[-2:]
+        if not parent.startswith("file_name=") or not name.startswith("part-"):
             continue
-        name = unquote(part_dir[len("file_name=") :])
-        parts = [p for p in storage.list_names(spark, f"{staging}/{part_dir}") if p.startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
-        target = f"{folder}/{name}"
-        storage.require_absent(spark, target)
-        storage.rename(spark, f"{staging}/{part_dir}/{parts[0]}", target)
+        moves.append((path, f"{folder}/{unquote(parent[len('file_name='):])}"))
+    targets = [dst for _, dst in moves]
+    if len(set(targets)) != len(targets):
+        raise RuntimeError("a release file was written as more than one part")
+    storage.require_absent(spark, *targets)
+    storage.rename_all(spark, moves)
     storage.delete_own(spark, staging)
     return log.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("line") + 1).cast("bigint").alias("n_bytes")

@@ -15,7 +15,6 @@ and the empty text after a final terminator is not a line.
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterator
 
@@ -56,7 +55,7 @@ def _archives(batches: Iterator[pa.RecordBatch]):
             content = contents[i]
             if not content.is_valid:
                 continue
-            yield names[i].as_py(), zipfile.ZipFile(io.BytesIO(content.as_py()))
+            yield names[i].as_py(), zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
 
 
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

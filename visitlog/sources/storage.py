@@ -43,6 +43,34 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, in one listing call."""
+    fs, jpath = _hadoop(spark, pattern)
+    found = fs.globStatus(jpath)
+    return [] if found is None else sorted(str(st.getPath().toString()) for st in found)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file below ``path`` (recursively), from one streaming listing."""
+    fs, jpath = _hadoop(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        out.append(str(it.next().getPath().toString()))
+    return out
+
+
+def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 32) -> None:
+    """Rename many files concurrently (metadata operations only)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for _ in pool.map(lambda m: rename(spark, *m), moves):
+            pass
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic rename on file systems that support it (HDFS, local)."""
     fs, jsrc = _hadoop(spark, src)

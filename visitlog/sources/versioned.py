@@ -32,10 +32,11 @@ def _number(name: str) -> int | None:
 def committed(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[tuple[int, str]]:
     """``(number, path)`` of committed versions, oldest first."""
     out = []
-    for name in storage.list_names(spark, table_dir):
-        n = _number(name)
-        if n is not None and storage.path_exists(spark, f"{table_dir}/{name}/{marker}"):
-            out.append((n, f"{table_dir}/{name}"))
+    for found in storage.glob_paths(spark, f"{table_dir}/{PREFIX}*/{marker}"):
+        folder = found.rsplit("/", 1)[0]
+        n = _number(folder.rsplit("/", 1)[-1])
+        if n is not None:
+            out.append((n, folder))
     return sorted(out)
 
 
