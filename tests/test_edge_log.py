@@ -224,3 +224,11 @@ def test_command_line(spark, log, workdir, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert {k: int(v) for k, v in printed.items()} == EXPECTED["location"]
     assert main(["Top10", "3", folder, os.path.join(workdir, "cli-out")]) == 1
+
+
+def test_count_records_in_files(spark, log, workdir):
+    from visitlog.sources.lines import count_file_records
+
+    folder = os.path.join(workdir, "count-in")
+    write_release_files(log, folder)
+    assert count_file_records(spark, folder).first().n == 16

@@ -92,23 +92,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, jpath = _hadoop(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        parts = []
-        line = reader.readLine()
-        while line is not None:
-            parts.append(str(line))
-            line = reader.readLine()
-        return "\n".join(parts)
-    finally:
-        stream.close()
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
     fs, jpath = _hadoop(spark, path)
