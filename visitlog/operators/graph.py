@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.sources.storage import materialize
+from visitlog.sources.storage import delete_own, materialize, source_path
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -29,6 +29,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = both.repartition("a").persist()
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
+    spark = edges.sparkSession
+    links_dir, labels_dir = source_path(both), source_path(labels)
     while True:
         offered = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(
             F.col("b").alias("node"), F.col("label").alias("offer")
@@ -42,7 +44,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         )
         jumped = materialize(jumped.withColumn("changed", F.col("label") != F.col("old")), "cc-labels")
+        if labels_dir:
+            delete_own(spark, labels_dir)
+        labels_dir = source_path(jumped)
         if jumped.where(F.col("changed")).limit(1).count() == 0:
             both.unpersist()
+            if links_dir:
+                delete_own(spark, links_dir)
             return jumped.select("node", F.col("label").alias("component"))
         labels = jumped.select("node", "label")

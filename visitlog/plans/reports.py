@@ -18,7 +18,7 @@ monthly counts are the same lines in at most three files, each sorted by key
 bytes.  Jobs that store results first check that their output folders do not
 exist, then count once into a Parquet stage in the checkpoint directory, so
 the full count table and the ranking are written from one materialised
-aggregate without recounting.
+aggregate without recounting; the stage is removed once both are stored.
 """
 
 from __future__ import annotations
@@ -109,13 +109,15 @@ def store_report(
     if report.ranked and counts_dir is None:
         counts_dir = storage.fresh_dir(spark, f"{report.name}-counts")
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    counts = storage.stage_counts(report_counts(visits, report), f"{report.name}-count-stage")
+    stage = storage.fresh_dir(spark, f"{report.name}-count-stage")
+    counts = storage.stage_counts(report_counts(visits, report), stage)
     if report.ranked:
         storage.write_key_count_text(counts, counts_dir, checked=True)
         ranking = order_ranking(ranking_of(counts, report, k)).coalesce(1)
         storage.write_key_count_text(ranking, output, checked=True)
     else:
         storage.write_key_count_text(counts, output, files=3, sort_by_key=True, checked=True)
+    storage.delete_own(spark, stage)
     return storage.read_key_count_text(spark, output)
 
 

@@ -125,7 +125,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan
     only once (an eager checkpoint of an unpersisted plan computes it twice),
-    and the result survives the loss of any executor.
+    and the result survives the loss of any executor.  :func:`source_path`
+    gives the folder back, for removal once nothing reads it.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
@@ -133,17 +134,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stage_counts(counts: DataFrame, name: str = "counts") -> DataFrame:
-    """Stage a count table as Parquet, refusing one whose keys hold a tab.
+def source_path(df: DataFrame) -> str:
+    """The folder a DataFrame made by :func:`materialize` reads."""
+    files = df.inputFiles()
+    return files[0].rsplit("/", 1)[0] if files else ""
+
+
+def stage_counts(counts: DataFrame, path: str) -> DataFrame:
+    """Stage a count table as Parquet at ``path``, refusing keys that hold a tab.
 
     The stage is partitioned by whether the key holds a tab, so the check is
     a directory lookup rather than another pass over the table.  Raises
     ``ValueError`` (before any output is written) when such a key exists.
     """
     spark = counts.sparkSession
-    path = fresh_dir(spark, name)
     counts.select("key", "n", F.col("key").contains("\t").alias("_tab")).write.partitionBy("_tab").parquet(path)
     if path_exists(spark, f"{path}/_tab=true"):
+        delete_own(spark, path)
         raise ValueError("a key holds a tab; nothing written")
     return spark.read.schema("key string, n bigint, _tab boolean").parquet(path).select("key", "n")
 
