@@ -112,3 +112,17 @@ def test_incremental_totals_equal_full_counts(spark, scale):
     got = {r.key: r.n for r in incremental_visitor_totals(spark, where).collect()}
     want = {r.key: r.n for r in report_counts(visits_of(spark.read.parquet(os.path.join(where, "log_lines.parquet"))), "visitor").collect()}
     assert got == want
+
+
+def test_text_landing_counts(spark, workdir):
+    a, b = split_files()
+    landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
+    os.makedirs(landing)
+    for name, rows, stamp in (("a.csv", a, 1_000_000), ("b.csv", b, 2_000_000)):
+        path = os.path.join(landing, name)
+        with open(path, "w", newline="", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for _, _, line, _ in rows))
+        os.utime(path, (stamp, stamp))
+        jobs.streaming_monthly_counts(spark, landing, ckpt, out, fmt="text")
+    got = {r.key: r.n for r in jobs.current_result(spark, out, "key string, n bigint").collect()}
+    assert got == EXPECTED["month"]

@@ -94,7 +94,7 @@ def scan_logs(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 # Spark's CSV source drops each file's first line itself ("header"), in the same
 # single scan.  A newline can never occur inside a line, so using it as the
 # separator, quote and escape character makes every line one verbatim token.
-_VERBATIM_CSV = {
+VERBATIM_CSV = {
     "header": "true",
     "enforceSchema": "true",
     "multiLine": "false",
@@ -121,7 +121,7 @@ def scan_countable_records(spark: SparkSession, paths: Sequence[str] | str) -> D
     A file whose first line is blank would lose its next line instead.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.schema("line string").options(**_VERBATIM_CSV).csv(paths)
+    raw = spark.read.schema("line string").options(**VERBATIM_CSV).csv(paths)
     return raw.select(F.col("_metadata.file_name").alias("file_name"), strip_final_cr("line").alias("line")).where(
         F.col("line") != ""
     )

@@ -2,11 +2,14 @@
 
 Landing zones
 -------------
-*Release landing*: each release file lands as one Parquet file holding its
-stored lines (the ``log_lines`` columns).  The file source picks up new
-files in modification-time order, and each micro-batch reads whole files
-(``maxFilesPerTrigger`` of them), so a file's header is its ``line_no`` 0
-row and every record of a file is processed in the same batch.
+*Release landing*: each release file lands either as the plain text file it
+was released as (``fmt="text"``), or as one Parquet file holding its stored
+lines, the ``log_lines`` columns (``fmt="parquet"``).  The file source picks
+up new files in modification-time order and each micro-batch reads whole
+files (``maxFilesPerTrigger`` of them).  Text files go through Spark's CSV
+source with newline as separator, quote and escape, which passes each line
+through verbatim and drops each file's first line itself; Parquet files
+carry the line position, so the header is the ``line_no`` 0 row.
 
 *Archive landing*: each ZIP archive lands as one file; it is read whole with
 the ``binaryFile`` source and expanded on the executors.
@@ -32,7 +35,8 @@ from visitlog.operators.counting import top_k
 from visitlog.operators.visits import fence, filter_min_fields, parse_visits
 from visitlog.plans.releases import archive_records
 from visitlog.sources import versioned
-from visitlog.sources.lines import record_lines
+from visitlog.functions.fields import strip_final_cr
+from visitlog.sources.lines import VERBATIM_CSV, record_lines
 
 LOG_LINES_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -47,6 +51,27 @@ def release_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
+def landed_records(spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+    """Record lines of landed release files as a stream: ``file_name, line``.
+
+    Text landings skip lines made only of characters up to U+0020 (they reach
+    no report; see :func:`visitlog.sources.lines.scan_countable_records`).
+    """
+    if fmt == "parquet":
+        return record_lines(release_stream(spark, landing_dir, files_per_batch)).select("file_name", "line")
+    if fmt != "text":
+        raise ValueError(f"unknown landing format: {fmt}")
+    raw = (
+        spark.readStream.schema("line string")
+        .options(**VERBATIM_CSV)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .csv(landing_dir)
+    )
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), strip_final_cr("line").alias("line")).where(
+        F.col("line") != ""
+    )
+
+
 def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landed ZIP archives as a stream of ``archive_name, content, landed_at`` rows."""
     raw = (
@@ -85,8 +110,8 @@ def _run(writer, once: bool):
     return query
 
 
-def _month_keys(stream: DataFrame, host: str | None = None) -> DataFrame:
-    visits = parse_visits(record_lines(stream).select("line"))
+def _month_keys(records: DataFrame, host: str | None = None) -> DataFrame:
+    visits = parse_visits(records.select("line"))
     kept = filter_min_fields(visits, WIDTH_VISITEE if host else WIDTH_MONTH)
     if host:
         kept = kept.where(F.col("visitee_first") == host)
@@ -94,7 +119,7 @@ def _month_keys(stream: DataFrame, host: str | None = None) -> DataFrame:
 
 
 def streaming_monthly_counts(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, once: bool = True
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, once: bool = True, fmt: str = "parquet"
 ):
     """Keep the monthly report current as release files land.
 
@@ -103,7 +128,7 @@ def streaming_monthly_counts(
     processes everything landed so far and stops; otherwise it keeps running
     and the query handle is returned.
     """
-    counts = _month_keys(release_stream(spark, landing_dir)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counts = _month_keys(landed_records(spark, landing_dir, fmt)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -113,7 +138,13 @@ def streaming_monthly_counts(
 
 
 def streaming_visitee_ranking(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, k: int = 10, once: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    result_dir: str,
+    k: int = 10,
+    once: bool = True,
+    fmt: str = "parquet",
 ):
     """Keep the ten most visited hosts current as release files land.
 
@@ -121,7 +152,7 @@ def streaming_visitee_ranking(
     leaders), so a host can climb into the ranking at any later batch.
     After each batch the ``k`` leaders are published to ``result_dir``.
     """
-    visits = filter_min_fields(parse_visits(record_lines(release_stream(spark, landing_dir)).select("line")), WIDTH_VISITEE)
+    visits = filter_min_fields(parse_visits(landed_records(spark, landing_dir, fmt).select("line")), WIDTH_VISITEE)
     counts = visits.select(K.visitee_key().alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
@@ -188,6 +219,7 @@ def windowed_monthly_visits(
     result_dir: str,
     lateness: str = "120 days",
     once: bool = True,
+    fmt: str = "parquet",
 ):
     """Monthly record counts by appointment time, dropping records beyond a watermark.
 
@@ -198,7 +230,7 @@ def windowed_monthly_visits(
     Each batch's updated months are merged into the published result
     (``month`` as ``yyyy-MM``, ``n``).
     """
-    visits = filter_min_fields(parse_visits(record_lines(release_stream(spark, landing_dir)).select("line")), WIDTH_MONTH)
+    visits = filter_min_fields(parse_visits(landed_records(spark, landing_dir, fmt).select("line")), WIDTH_MONTH)
     matched = fence(visits.select(K.date_text().alias("_d")), ["_d"], keep=[])
     dated = matched.select(K.date_of_date_text(F.col("_d")).alias("d")).where(F.col("d").isNotNull())
     months = dated.select(F.date_trunc("month", F.col("d").cast("timestamp")).alias("month_start"))
