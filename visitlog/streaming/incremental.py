@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
-from visitlog.plans.reports import report_counts, visits_of
+from visitlog.functions.fields import WIDTH_VISITOR
+from visitlog.operators.visits import filter_min_fields, parse_visits
 from visitlog.sources import storage, versioned
-from visitlog.sources.lines import file_landings
+from visitlog.sources.lines import file_landings, record_lines
 from visitlog.sources.tables import log_lines
 
 NO_DATE = "none"
@@ -53,15 +54,28 @@ def current_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataF
     return spark.read.parquet(f"{path}/totals"), spark.read.parquet(f"{path}/applied")
 
 
-def apply_batch(spark: SparkSession, log: DataFrame, batches: DataFrame, batch: str, store_dir: str) -> bool:
+def batch_counts(log: DataFrame, batches: DataFrame, pending: list[str]) -> DataFrame:
+    """Visitor counts of every pending batch in one pass: ``batch, key, n``.
+
+    Each line gets its file's batch (a small per-file table, broadcast by
+    adaptive execution when its measured size allows), and records are
+    counted per (batch, key) with a partial aggregate, so the log is read
+    once however many days are pending.
+    """
+    wanted = batches.where(F.col("batch").isin(pending))
+    visits = parse_visits(record_lines(log.join(wanted, "file_name"), "batch"))
+    kept = filter_min_fields(visits, WIDTH_VISITOR)
+    return kept.groupBy("batch", K.visitor_key().alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def apply_batch(spark: SparkSession, counts: DataFrame, batches: DataFrame, batch: str, store_dir: str) -> bool:
     """Apply one batch if it is not applied yet; returns whether it was applied now."""
     totals, applied = current_store(spark, store_dir)
     if applied.where(F.col("batch") == batch).limit(1).count() > 0:
         return False
-    files = batches.where(F.col("batch") == batch)
-    fresh = report_counts(visits_of(log.join(files.select("file_name"), "file_name", "left_semi")), "visitor")
+    fresh = counts.where(F.col("batch") == batch).select("key", "n")
     merged = totals.unionByName(fresh).groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))
-    ledger = applied.unionByName(files.select("batch", "file_name"))
+    ledger = applied.unionByName(batches.where(F.col("batch") == batch).select("batch", "file_name"))
     path = versioned.new_version_path(store_dir, versioned.next_number(spark, store_dir))
     merged.write.parquet(f"{path}/totals")
     ledger.write.parquet(f"{path}/applied")
@@ -70,14 +84,24 @@ def apply_batch(spark: SparkSession, log: DataFrame, batches: DataFrame, batch:
 
 
 def apply_daily_batches(spark: SparkSession, log: DataFrame, store_dir: str, limit: int | None = None) -> list[str]:
-    """Apply every unapplied batch in order (at most ``limit``); returns those applied."""
-    batches = storage.materialize(file_batches(log))
-    done = []
-    for batch in batch_order(batches):
-        if limit is not None and len(done) >= limit:
-            break
-        if apply_batch(spark, log, batches, batch, store_dir):
-            done.append(batch)
+    """Apply every unapplied batch in order (at most ``limit``); returns those applied.
+
+    The pending batches' counts are computed in one pass over the log and
+    staged partitioned by batch, so each upsert reads only its own part.
+    """
+    batches = storage.materialize(file_batches(log), "file-batches")
+    _, applied = current_store(spark, store_dir)
+    done_before = {r.batch for r in applied.select("batch").distinct().collect()}
+    pending = [b for b in batch_order(batches) if b not in done_before]
+    if limit is not None:
+        pending = pending[:limit]
+    if not pending:
+        return []
+    stage = storage.fresh_dir(spark, "batch-counts")
+    batch_counts(log, batches, pending).write.partitionBy("batch").parquet(stage)
+    counts = spark.read.parquet(stage)
+    done = [b for b in pending if apply_batch(spark, counts, batches, b, store_dir)]
+    storage.delete_own(spark, stage)
     return done
 
 
