@@ -16,9 +16,9 @@ shuffle, final count and, for rankings, a bounded top-k.  Stored rankings are
 ``key<TAB>n`` lines in ascending count order (the winner last); stored
 monthly counts are the same lines in at most three files, each sorted by key
 bytes.  Jobs that store results first check that their output folders do not
-exist, then count once into a Parquet stage in the checkpoint directory, so
-the full count table and the ranking are written from one materialised
-aggregate without recounting; the stage is removed once both are stored.
+exist, then write the full count table once as text (through a staging
+folder that also catches keys holding a tab) and rank from the stored table,
+so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -102,22 +102,27 @@ def store_report(
     """Run a report and store it; returns the stored rows read back.
 
     Rankings also store the full count table in ``counts_dir`` (default: a
-    fresh folder in the checkpoint directory).  Existing outputs and keys
-    holding a tab are errors raised before anything is written.
+    fresh folder in the checkpoint directory).  The count table is written
+    once, as text, into a staging folder split by whether a key holds a tab;
+    a key with a tab (which would make the text ambiguous) fails the job and
+    the staging folder is removed, so nothing is written to the outputs.
+    Otherwise the staged text is moved into place by a rename (metadata
+    only), and the ranking is read from it.  Existing outputs are errors
+    raised before any work.
     """
     report = REPORTS[report] if isinstance(report, str) else report
     if report.ranked and counts_dir is None:
         counts_dir = storage.fresh_dir(spark, f"{report.name}-counts")
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    stage = storage.fresh_dir(spark, f"{report.name}-count-stage")
-    counts = storage.stage_counts(report_counts(visits, report), stage)
+    counts = report_counts(visits, report)
+    staged = storage.stage_count_text(
+        counts, storage.fresh_dir(spark, f"{report.name}-count-stage"), files=None if report.ranked else 3
+    )
+    storage.publish_staged(spark, staged, counts_dir if report.ranked else output)
     if report.ranked:
-        storage.write_key_count_text(counts, counts_dir, checked=True)
-        ranking = order_ranking(ranking_of(counts, report, k)).coalesce(1)
+        stored = storage.read_key_count_text(spark, counts_dir)
+        ranking = order_ranking(ranking_of(stored, report, k)).coalesce(1)
         storage.write_key_count_text(ranking, output, checked=True)
-    else:
-        storage.write_key_count_text(counts, output, files=3, sort_by_key=True, checked=True)
-    storage.delete_own(spark, stage)
     return storage.read_key_count_text(spark, output)
 
 

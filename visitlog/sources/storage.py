@@ -140,19 +140,34 @@ def source_path(df: DataFrame) -> str:
     return files[0].rsplit("/", 1)[0] if files else ""
 
 
-def stage_counts(counts: DataFrame, path: str) -> DataFrame:
-    """Stage a count table as Parquet at ``path``, refusing keys that hold a tab.
+def stage_count_text(counts: DataFrame, staging: str, files: int | None = None) -> str:
+    """Write a count table as ``key<TAB>n`` text into ``staging``, split by tab-holding keys.
 
-    The stage is partitioned by whether the key holds a tab, so the check is
-    a directory lookup rather than another pass over the table.  Raises
-    ``ValueError`` (before any output is written) when such a key exists.
+    Rows go to ``staging/_tab=false`` or ``staging/_tab=true``; with ``files``
+    the table is hash-sharded into at most that many files, each sorted by
+    key bytes.  If any key holds a tab the staging folder is removed and
+    ``ValueError`` is raised.  Returns the folder holding the clean text.
     """
     spark = counts.sparkSession
-    counts.select("key", "n", F.col("key").contains("\t").alias("_tab")).write.partitionBy("_tab").parquet(path)
-    if path_exists(spark, f"{path}/_tab=true"):
-        delete_own(spark, path)
+    flagged = counts.select("key", "n", F.col("key").contains("\t").alias("_tab"))
+    if files is not None:
+        flagged = flagged.repartition(files, "key").sortWithinPartitions("_tab", "key")
+    text = flagged.select(F.concat_ws("\t", F.col("key"), F.col("n").cast("string")).alias("value"), "_tab")
+    text.write.partitionBy("_tab").option("lineSep", "\n").text(staging)
+    if path_exists(spark, f"{staging}/_tab=true"):
+        delete_own(spark, staging)
         raise ValueError("a key holds a tab; nothing written")
-    return spark.read.schema("key string, n bigint, _tab boolean").parquet(path).select("key", "n")
+    return f"{staging}/_tab=false"
+
+
+def publish_staged(spark: SparkSession, clean: str, target: str) -> None:
+    """Move staged text into ``target`` (one rename), or create it empty."""
+    staging = clean.rsplit("/", 1)[0]
+    if path_exists(spark, clean):
+        rename(spark, clean, target)
+    else:
+        spark.createDataFrame([], "value string").write.text(target)
+    delete_own(spark, staging)
 
 
 def write_key_count_text(
