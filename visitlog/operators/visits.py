@@ -40,10 +40,11 @@ def parse_visits(records: DataFrame, line: str = "line", keep: tuple[str, ...] |
     if keep is None:
         keep = tuple(c for c in records.columns if c != line)
     split = records.select(*keep, split_fields(line).alias("_fields"), (trimmed_record(line) == "").alias("_blank"))
+    fenced = fence(split, ["_fields", "_blank"], keep=list(keep))
     fields = F.col("_fields")
     width = F.when(F.col("_blank"), F.lit(0)).otherwise(F.size(fields)).cast("int")
     named = [F.when(width > i, field(fields, i)).alias(name) for name, i in VISIT_COLUMNS.items()]
-    return split.select(*keep, F.inline(F.array(F.struct(*named, width.alias("n_fields")))))
+    return fenced.select(*keep, *named, width.alias("n_fields"))
 
 
 def filter_min_fields(visits: DataFrame, width: int) -> DataFrame:
