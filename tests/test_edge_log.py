@@ -232,3 +232,14 @@ def test_count_records_in_files(spark, log, workdir):
     folder = os.path.join(workdir, "count-in")
     write_release_files(log, folder)
     assert count_file_records(spark, folder).first().n == 16
+
+
+def test_publish_across_file_systems_keeps_order(spark, workdir, monkeypatch):
+    from visitlog.sources import storage as S
+
+    counts = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "key string, n bigint")
+    clean = S.stage_count_text(counts, os.path.join(workdir, "stage"), files=1)
+    monkeypatch.setattr(S, "same_file_system", lambda *_: False)
+    S.publish_staged(spark, clean, os.path.join(workdir, "published"))
+    assert [r.key for r in S.read_key_count_text(spark, os.path.join(workdir, "published")).collect()] == ["a", "b", "c"]
+    assert not os.path.exists(os.path.join(workdir, "stage"))

@@ -15,6 +15,7 @@ jobs move between files and tables:
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def write_release_files(log: DataFrame, folder: str) -> DataFrame:
     """
     spark = log.sparkSession
     storage.require_absent(spark, folder)
-    staging = storage.fresh_dir(spark, "export-staging")
+    staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     (
         log.select("file_name", "line_no", "line")
         .repartition("file_name")

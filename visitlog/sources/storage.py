@@ -160,13 +160,26 @@ def stage_count_text(counts: DataFrame, staging: str, files: int | None = None)
     return f"{staging}/_tab=false"
 
 
+def same_file_system(spark: SparkSession, a: str, b: str) -> bool:
+    fs_a, _ = _hadoop(spark, a)
+    fs_b, _ = _hadoop(spark, b)
+    return str(fs_a.getUri().toString()) == str(fs_b.getUri().toString())
+
+
 def publish_staged(spark: SparkSession, clean: str, target: str) -> None:
-    """Move staged text into ``target`` (one rename), or create it empty."""
+    """Move staged text into ``target``, or create it empty.
+
+    On the same file system this is one rename (metadata only).  Across file
+    systems the staged files are copied by Spark: each small staged file is
+    read as one partition, so line order within every file is kept.
+    """
     staging = clean.rsplit("/", 1)[0]
-    if path_exists(spark, clean):
+    if not path_exists(spark, clean):
+        spark.createDataFrame([], "value string").write.text(target)
+    elif same_file_system(spark, clean, target):
         rename(spark, clean, target)
     else:
-        spark.createDataFrame([], "value string").write.text(target)
+        spark.read.option("lineSep", "\n").text(clean).write.option("lineSep", "\n").text(target)
     delete_own(spark, staging)
 
 
