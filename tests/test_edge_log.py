@@ -243,3 +243,14 @@ def test_publish_across_file_systems_keeps_order(spark, workdir, monkeypatch):
     S.publish_staged(spark, clean, os.path.join(workdir, "published"))
     assert [r.key for r in S.read_key_count_text(spark, os.path.join(workdir, "published")).collect()] == ["a", "b", "c"]
     assert not os.path.exists(os.path.join(workdir, "stage"))
+
+
+def test_export_keeps_awkward_file_names(spark, workdir):
+    # made-up release names holding characters that partition folders escape
+    names = ["a b.csv", "p%20q.csv", "x=y#z.csv"]
+    rows = [(n, no, f"{n},line,{no}", None) for n in names for no in range(3)]
+    folder = os.path.join(workdir, "awkward")
+    write_release_files(spark.createDataFrame(rows, SCHEMA), folder)
+    assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == sorted(names)
+    for n in names:
+        assert open(os.path.join(folder, n), encoding="utf-8").read() == "".join(f"{n},line,{no}\n" for no in range(3))
