@@ -56,6 +56,7 @@ CASES = {
     "visits_by_hour": (activity.visits_by_hour, sql.VISITS_BY_HOUR),
     "host_visitor_concentration": (breakdowns.host_visitor_concentration, sql.HOST_VISITOR_CONCENTRATION),
     "visitor_return_intervals": (activity.visitor_return_intervals, sql.VISITOR_RETURN_INTERVALS),
+    "top_hosts_per_visitor": (breakdowns.top_hosts_per_visitor, sql.TOP_HOSTS_PER_VISITOR),
 }
 
 

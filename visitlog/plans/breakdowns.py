@@ -61,6 +61,11 @@ def top_visitors_per_visitee(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_within(_visits(spark, tables_dir), WIDTH_VISITEE, K.visitee_key(), K.visitor_key())
 
 
+def top_hosts_per_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hosts each visitor sees most (a frequent visitor's contacts)."""
+    return ranked_within(_visits(spark, tables_dir), WIDTH_VISITEE, K.visitor_key(), K.visitee_key())
+
+
 def _of_host(visits: DataFrame, width: int) -> DataFrame:
     return filter_visitee(filter_min_fields(visits, width), HOST)
 

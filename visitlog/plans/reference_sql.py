@@ -88,6 +88,7 @@ TOP_VISITEES_PER_MONTH = _top_per_group(_MONTH, _VISITEE, "len(f) >= 21")
 TOP_LOCATIONS_PER_MONTH = _top_per_group(_MONTH, _LOCATION, "len(f) >= 22 AND f[22] <> ''")
 TOP_VISITEES_PER_LOCATION = _top_per_group(_LOCATION, _VISITEE, "len(f) >= 22 AND f[22] <> ''")
 TOP_VISITORS_PER_VISITEE = _top_per_group(_VISITEE, _VISITOR, "len(f) >= 21")
+TOP_HOSTS_PER_VISITOR = _top_per_group(_VISITOR, _VISITEE, "len(f) >= 21")
 
 MONTHLY_VISITS_BY_VISITEE = (
     f"WITH {_RECORDS} SELECT {_VISITEE} AS visitee, {_MONTH} AS month, count(*)::BIGINT AS n "
