@@ -57,6 +57,7 @@ CASES = {
     "host_visitor_concentration": (breakdowns.host_visitor_concentration, sql.HOST_VISITOR_CONCENTRATION),
     "visitor_return_intervals": (activity.visitor_return_intervals, sql.VISITOR_RETURN_INTERVALS),
     "top_hosts_per_visitor": (breakdowns.top_hosts_per_visitor, sql.TOP_HOSTS_PER_VISITOR),
+    "cancelled_appointments_by_month": (activity.cancelled_appointments_by_month, sql.CANCELLED_APPOINTMENTS_BY_MONTH),
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
-from visitlog.functions.fields import WIDTH_MONTH
+from visitlog.functions.fields import APPT_START, WIDTH_MONTH, split_fields
 from visitlog.operators.counting import count_by_key
 from visitlog.operators.series import (
     month_index,
@@ -23,6 +23,7 @@ from visitlog.operators.series import (
 )
 from visitlog.operators.visits import fence, filter_min_fields
 from visitlog.plans.reports import report_counts, visits_of
+from visitlog.sources.lines import record_lines
 from visitlog.sources.tables import log_lines
 
 
@@ -147,3 +148,21 @@ def visitor_return_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "avg_gap",
         F.col("max_gap").cast("int").alias("max_gap"),
     )
+
+
+CANCELLATION = 13
+
+
+def cancelled_appointments_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per appointment month label whose cancellation field (position 13) is set.
+
+    A cancellation is set when field 13 exists and is not empty; the month
+    label follows the monthly report's rule.  Each record is split once.
+    """
+    records = record_lines(log_lines(spark, tables_dir)).select("line")
+    split = fence(records.select(split_fields("line").alias("_f")), ["_f"], keep=[])
+    fields = split.select(
+        F.get(F.col("_f"), APPT_START).alias("appt_start"), F.get(F.col("_f"), CANCELLATION).alias("cancelled")
+    )
+    set_ = fields.where(F.col("cancelled").isNotNull() & (F.col("cancelled") != ""))
+    return count_by_key(set_.select(K.month_label().alias("key")), "key")

@@ -322,3 +322,8 @@ SELECT key, count(*)::BIGINT AS n_dates, min(gap)::INTEGER AS min_gap, avg(gap):
        max(gap)::INTEGER AS max_gap
 FROM g GROUP BY 1 HAVING count(*) >= 2
 """
+
+CANCELLED_APPOINTMENTS_BY_MONTH = (
+    f"WITH {_RECORDS} SELECT {_MONTH} AS key, count(*)::BIGINT AS n FROM records "
+    "WHERE len(f) >= 14 AND f[14] <> '' GROUP BY 1"
+)
