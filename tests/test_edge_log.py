@@ -121,6 +121,7 @@ def test_counts_partition_independent(log):
 
 
 def test_storage_round_trip(spark, workdir):
+    # made-up keys: empty, padded, quoted, with a double dash, and a count beyond 32 bits
     rows = [("", 1), (" a ", 2), ('"q', 3), ("a--b", 4), ("big", 3000000000)]
     df = spark.createDataFrame(rows, "key string, n bigint")
     path = os.path.join(workdir, "counts")
@@ -135,6 +136,7 @@ def test_storage_round_trip(spark, workdir):
 
 
 def test_strict_count_reader(spark, workdir):
+    # made-up stored count lines, one damaged
     good = os.path.join(workdir, "good")
     os.makedirs(good)
     with open(os.path.join(good, "part-00000"), "w", encoding="utf-8") as fh:
