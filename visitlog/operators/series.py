@@ -63,33 +63,47 @@ def moving_total(series: DataFrame, months: int = 3, name: str = "n_3m") -> Data
 def seasonal_trend_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast ``n`` for the ``horizon`` months after the series ends.
 
-    A least-squares line over the month index (``regr_slope`` and
-    ``regr_intercept``) gives the trend; the mean residual of each calendar
-    month gives its seasonal offset (0 for months never seen).  Forecasts are
-    clipped at 0.  Returns ``year, month, n_forecast``.
+    The model is one linear trend shared by all months plus a level for each
+    calendar month, fitted by least squares: the slope comes from deviations
+    around each calendar month's own means (so the seasonal pattern cannot
+    leak into the trend), and each month's level is its mean count minus the
+    trend at its mean position.  Months the history never saw use the
+    overall level.  Forecasts are clipped at 0.  All steps are aggregates
+    over the series, which has one row per calendar month.  Returns
+    ``year, month, n_forecast``.
     """
     whole = Window.partitionBy()
-    fitted = series.select(
+    by_month = Window.partitionBy("month")
+    centred = series.select(
         "idx",
-        "n",
-        F.coalesce(F.regr_slope("n", "idx").over(whole), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("n", "idx").over(whole), F.col("n").cast("double")).alias("icpt"),
+        index_to_month().alias("month"),
+        F.col("n").cast("double").alias("n"),
+        (F.col("idx") - F.avg("idx").over(by_month)).alias("dt"),
+        (F.col("n") - F.avg("n").over(by_month)).alias("dn"),
         F.max("idx").over(whole).alias("last"),
     )
-    seasonal = fitted.groupBy(index_to_month().alias("month")).agg(
-        F.avg(F.col("n") - (F.col("icpt") + F.col("slope") * F.col("idx"))).alias("season")
+    slope_expr = F.coalesce(
+        F.sum(F.col("dt") * F.col("dn")).over(whole) / F.nullif(F.sum(F.col("dt") * F.col("dt")).over(whole), F.lit(0.0)),
+        F.lit(0.0),
     )
-    future = fitted.where(F.col("idx") == F.col("last")).select(
-        "slope", "icpt", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("idx")
+    fitted = centred.select("idx", "month", "n", "last", slope_expr.alias("slope"))
+    levels = fitted.groupBy("month").agg((F.avg("n") - F.first("slope") * F.avg("idx")).alias("level"))
+    overall = fitted.agg(
+        (F.avg("n") - F.first("slope") * F.avg("idx")).alias("overall"),
+        F.first("slope").alias("slope"),
+        F.max("last").alias("last"),
+    )
+    future = overall.where(F.col("last").isNotNull()).select(
+        "overall", "slope", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("idx")
     )
     return (
         future.withColumn("month", index_to_month())
-        .join(seasonal, "month", "left")
+        .join(levels, "month", "left")
         .select(
             index_to_year().alias("year"),
             "month",
             F.greatest(
-                F.lit(0.0), F.col("icpt") + F.col("slope") * F.col("idx") + F.coalesce(F.col("season"), F.lit(0.0))
+                F.lit(0.0), F.coalesce(F.col("level"), F.col("overall")) + F.col("slope") * F.col("idx")
             ).alias("n_forecast"),
         )
     )
