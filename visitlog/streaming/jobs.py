@@ -20,8 +20,10 @@ Every job keeps its progress in a checkpoint folder.  Aggregations keep the
 full per-key counts in the state store; after every batch the current
 result is published as a new version of a result table, tagged with the
 batch id, and a batch replayed after a restart is recognised and skipped.
-Appending jobs write through the file sink, whose metadata log makes each
-landed file's rows appear exactly once.
+The record ingest appends one committed folder per batch in the same way
+(earlier folders are never rewritten); the archive ingest writes through
+the file sink, whose metadata log makes each archive's rows appear exactly
+once.
 """
 
 from __future__ import annotations
