@@ -10,7 +10,8 @@ import pytest
 from conftest import tables
 from edge_log import A_ROWS, B_ROWS, HEADER, expand
 
-from visitlog.plans import releases
+from visitlog.plans import releases, reports
+from visitlog.sources.lines import record_lines
 from visitlog.sources.archives import archive_lines, archive_members
 
 
@@ -90,10 +91,8 @@ def test_stage_all_releases_counts_add_up(spark):
     where = tables("sf0.01")
     staged = releases.stage_all_releases(spark, where)
     plain = spark.read.parquet(os.path.join(where, "log_lines.parquet"))
-    from visitlog.sources.lines import record_lines
-
     zipped = releases.archive_records(spark.read.parquet(os.path.join(where, "archives.parquet")))
     assert staged.count() == record_lines(plain).count() + zipped.where("line != ''").count()
     both = {r.key: r.n for r in releases.monthly_visits_to_all_releases(spark, where).collect()}
-    alone = {r.key: r.n for r in __import__("visitlog.plans.reports", fromlist=["x"]).monthly_visits_to(spark, where).collect()}
+    alone = {r.key: r.n for r in reports.monthly_visits_to(spark, where).collect()}
     assert all(both[k] >= n for k, n in alone.items())
