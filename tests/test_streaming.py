@@ -126,3 +126,18 @@ def test_text_landing_counts(spark, workdir):
         jobs.streaming_monthly_counts(spark, landing, ckpt, out, fmt="text")
     got = {r.key: r.n for r in jobs.current_result(spark, out, "key string, n bigint").collect()}
     assert got == EXPECTED["month"]
+
+
+def test_result_versions_are_pruned_within_a_run(spark, workdir):
+    from visitlog.sources import versioned
+
+    a, b = split_files()
+    landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
+    for i in range(5):
+        land(spark, a if i % 2 == 0 else b, landing, f"f{i}", 1_000_000 + i)
+    jobs.streaming_monthly_counts(spark, landing, ckpt, out)
+    kept = versioned.committed(spark, out)
+    assert len(kept) == jobs.KEEP_VERSIONS
+    assert [n for n, _ in kept] == [3, 4, 5]
+    got = {r.key: r.n for r in jobs.current_result(spark, out, "key string, n bigint").collect()}
+    assert sum(got.values()) == 3 * 7 + 2 * 5

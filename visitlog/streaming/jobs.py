@@ -20,6 +20,8 @@ Every job keeps its progress in a checkpoint folder.  Aggregations keep the
 full per-key counts in the state store; after every batch the current
 result is published as a new version of a result table, tagged with the
 batch id, and a batch replayed after a restart is recognised and skipped.
+A running job keeps the three newest versions it published and removes its
+older ones.
 The record ingest appends one committed folder per batch in the same way
 (earlier folders are never rewritten); the archive ingest writes through
 the file sink, whose metadata log makes each archive's rows appear exactly
@@ -36,7 +38,7 @@ from visitlog.functions.fields import WIDTH_MONTH, WIDTH_VISITEE
 from visitlog.operators.counting import top_k
 from visitlog.operators.visits import fence, filter_min_fields, parse_visits
 from visitlog.plans.releases import archive_records
-from visitlog.sources import versioned
+from visitlog.sources import storage, versioned
 from visitlog.functions.fields import strip_final_cr
 from visitlog.sources.lines import VERBATIM_CSV, record_lines
 
@@ -90,15 +92,38 @@ def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
+KEEP_VERSIONS = 3
+
+
+class _Retention:
+    """Versions this run published; all but the newest few are removed.
+
+    Only folders created by the same run are ever removed, and the newest
+    ones stay, so a reader that just picked the current version keeps it.
+    """
+
+    def __init__(self, keep: int = KEEP_VERSIONS):
+        self.keep = keep
+        self.mine: list[str] = []
+
+    def published(self, spark: SparkSession, path: str) -> None:
+        self.mine.append(path)
+        while len(self.mine) > self.keep:
+            storage.delete_own(spark, self.mine.pop(0))
+
+
 def _publisher(result_dir: str, shape):
     """A ``foreachBatch`` body publishing ``shape(batch)`` as version ``batch_id + 1``."""
+    retention = _Retention()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         number = batch_id + 1
         if versioned.is_committed(spark, result_dir, number):
             return
-        shape(batch).write.parquet(versioned.new_version_path(result_dir, number))
+        path = versioned.new_version_path(result_dir, number)
+        shape(batch).write.parquet(path)
+        retention.published(spark, path)
 
     return publish
 
@@ -240,6 +265,8 @@ def windowed_monthly_visits(
         months.withWatermark("month_start", lateness).groupBy("month_start").agg(F.count(F.lit(1)).alias("n"))
     )
 
+    retention = _Retention()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         number = batch_id + 1
@@ -248,7 +275,9 @@ def windowed_monthly_visits(
         updated = batch.select(F.date_format("month_start", "yyyy-MM").alias("month"), "n")
         previous = versioned.read_current(spark, result_dir, "month string, n bigint")
         merged = previous.join(updated.select("month"), "month", "left_anti").unionByName(updated)
-        merged.write.parquet(versioned.new_version_path(result_dir, number))
+        path = versioned.new_version_path(result_dir, number)
+        merged.write.parquet(path)
+        retention.published(spark, path)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _run(writer, once)
