@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitlog.llm.near_duplicates import near_duplicates
 from visitlog.llm.sequence_packing import pack_sequences
 from visitlog.llm.source_mix import mix_sources
 from visitlog.llm.token_counts import count_tokens
@@ -42,3 +43,8 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_sequences(read_table(spark, tables, "documents"), tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0)
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group and number of links of every document."""
+    return near_duplicates(read_table(spark, tables, "documents"))

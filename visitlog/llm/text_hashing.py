@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts hashed together; bounds the working memory of a task (about 40 bytes per byte of text).
 SLICE_BYTES = 4 << 20
@@ -48,7 +49,7 @@ def _powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with at most ``most_bytes`` of text each (a longer text comes alone)."""
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
@@ -59,7 +60,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = SLICE_BY
 
 def hash_words(texts: pa.Array) -> Words:
     """Word hashes of every text; null texts have no words."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64))
@@ -89,3 +90,33 @@ def hash_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.bounds)
     left = np.repeat(words.bounds[1:], lengths) - np.arange(size)
     return mix(grams), left >= n
+
+
+def hash_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each text's whole word sequence; both 0 for a text without words."""
+    found = []
+    filled = np.flatnonzero(np.diff(words.bounds))
+    for salt in (np.uint64(0), np.uint64(0x94D049BB133111EB)):
+        out = np.zeros(len(words.bounds) - 1, dtype=np.uint64)
+        if len(filled):
+            starts = words.bounds[filled]
+            sums = np.add.reduceat(mix(words.hashes ^ salt) * _powers(_BASE, len(words.hashes)), starts)
+            out[filled] = mix(sums * _powers(_INVERSE, len(words.hashes))[starts])
+        found.append(out)
+    return found[0], found[1]
+
+
+def hash_shingles(texts: pa.Array, n: int) -> Words:
+    """Hashes of the ``n``-word shingles of every text, repeats included.
+
+    A text of fewer words has one shingle, all its words; one without words has none.
+    """
+    words = hash_words(texts)
+    grams, whole = hash_ngrams(words, n)
+    lengths = np.diff(words.bounds)
+    for short in np.flatnonzero((lengths > 0) & (lengths < n)):
+        start = words.bounds[short]
+        whole[start] = True
+        grams[start] = hash_texts(Words(words.hashes[start : words.bounds[short + 1]], np.array([0, lengths[short]])))[0][0]
+    counts = np.where(lengths < n, np.minimum(lengths, 1), lengths - n + 1)
+    return Words(grams[whole], np.concatenate([[0], np.cumsum(counts)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame:
             for part in slices(batch):
                 n_tokens = pa.array(count(part.column("text").to_pylist()), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.compute.fill_null(pa.compute.binary_length(part.column("text")), 0).cast(pa.int64()), n_tokens],
+                    [part.column("doc_id"), pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()), n_tokens],
                     names=["doc_id", "n_bytes", "n_tokens"],
                 )
 
