@@ -6,11 +6,10 @@ its label (labels are node names, and a label always names a node of the
 same component, so the jump only shortens chains).  Rounds repeat until no
 label changes; the final label is the smallest node of the component.
 
-Each round is two joins and a partial-aggregated minimum.  The link table
-never changes, so it is written once, hash-partitioned by source node and
-kept persisted: every round then shuffles only the (smaller) label table to
-meet it.  A hub node with a huge neighbourhood is a skewed join key;
-adaptive execution splits its partitions.  Labels are written out every
+Each round is two joins and a partial-aggregated minimum.  The links are
+written once, with each node linked to itself, and every round reads them
+again: a hub node with a huge neighbourhood is then an ordinary skewed join
+key, whose partition adaptive execution splits.  Labels are written out every
 round so the plan never grows and a lost executor costs one round.
 """
 
@@ -24,11 +23,11 @@ from visitlog.sources.storage import delete_own, materialize, source_path
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node touched by ``edges`` (undirected)."""
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "cc-links")
-    both = both.repartition("a").persist()
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
+    a, b = F.col(src).alias("a"), F.col(dst).alias("b")
+    directions = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
+    both = materialize(edges.select(F.inline(directions)).distinct(), "cc-links")
+    nodes = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    labels = materialize(nodes.select("node", F.least("node", "least").alias("label")), "cc-labels")
     spark = edges.sparkSession
     links_dir, labels_dir = source_path(both), source_path(labels)
     while True:
@@ -48,7 +47,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             delete_own(spark, labels_dir)
         labels_dir = source_path(jumped)
         if jumped.where(F.col("changed")).limit(1).count() == 0:
-            both.unpersist()
             if links_dir:
                 delete_own(spark, links_dir)
             return jumped.select("node", F.col("label").alias("component"))
