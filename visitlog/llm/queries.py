@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlog.llm.near_duplicates import near_duplicates
+from visitlog.llm.repeated_passages import repeated_passages
 from visitlog.llm.sequence_packing import pack_sequences
 from visitlog.llm.source_mix import mix_sources
 from visitlog.llm.token_counts import count_tokens
@@ -48,3 +49,8 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group and number of links of every document."""
     return near_duplicates(read_table(spark, tables, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once in all documents."""
+    return repeated_passages(read_table(spark, tables, "documents"), min_words=50)
