@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlog.llm.near_duplicates import near_duplicates
+from visitlog.llm.repeated_lines import without_repeated_lines
 from visitlog.llm.repeated_passages import repeated_passages
 from visitlog.llm.sequence_packing import pack_sequences
 from visitlog.llm.source_mix import mix_sources
@@ -54,3 +55,8 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that occur more than once in all documents."""
     return repeated_passages(read_table(spark, tables, "documents"), min_words=50)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents, without runs of lines that an earlier place in the corpus has."""
+    return without_repeated_lines(read_table(spark, tables, "documents"))
