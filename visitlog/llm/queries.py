@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlog.llm.near_duplicates import near_duplicates
+from visitlog.llm.page_text import extract_pages
+from visitlog.llm.quality_rules import judge_quality
 from visitlog.llm.repeated_lines import without_repeated_lines
 from visitlog.llm.repeated_passages import repeated_passages
 from visitlog.llm.sequence_packing import pack_sequences
@@ -60,3 +62,13 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, without runs of lines that an earlier place in the corpus has."""
     return without_repeated_lines(read_table(spark, tables, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document, and whether the quality rules keep it."""
+    return judge_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, tables, "pages"))

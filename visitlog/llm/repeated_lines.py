@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.llm.columns import unused
+from visitlog.llm.columns import let, unused
 from visitlog.sources.storage import materialize
 
 #: Consecutive lines hashed together, and the shortest run that is removed.
@@ -39,9 +39,13 @@ def fingerprints(hashes: Column) -> Column:
             lambda at: F.struct(F.xxhash64(*[F.get(hashes, at + k) for k in range(RUN_LINES)]).alias("print"), at.alias("at")),
         )
     )
+
     # A text with fewer hashes than a window has one shorter window.
-    windows = F.greatest(F.size(grams) - WINDOW, F.lit(0))
-    return F.when(F.size(grams) > 0, F.array_distinct(F.transform(F.sequence(F.lit(0), windows), lambda at: F.array_min(F.slice(grams, at + 1, WINDOW)))))
+    def minima(grams: Column) -> Column:
+        windows = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
+        return F.array_distinct(F.transform(windows, lambda at: F.array_min(F.slice(grams, at + 1, WINDOW))))
+
+    return let(grams, lambda grams: F.when(F.size(grams) > 0, minima(grams)))
 
 
 def matched_lines(own: Column, first: Column, shift: Column) -> Column:
@@ -104,11 +108,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     drop = unused(docs, "drop")
     found = repeated_lines(docs).select("doc_id", F.col("lines").alias(drop))
-    lines = F.split("text", "\n")
-    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.regexp_replace(F.get(lines, at), r"\s+", "") != "")
-    # Numbers of the dropped lines with blank ones counted, then all others in order.
-    dropped = F.transform(F.col(drop), lambda line: F.get(filled, line))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    shorter = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
+    def remaining(lines: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(lines) - 1)
+        filled = F.filter(every, lambda at: F.regexp_replace(F.get(lines, at), r"\s+", "") != "")
+        # Numbers of the dropped lines with blank ones counted, then all others in order.
+        dropped = let(filled, lambda filled: F.transform(F.col(drop), lambda line: F.get(filled, line)))
+        return F.transform(F.array_except(every, dropped), lambda at: F.get(lines, at))
+
+    shorter = F.array_join(let(F.split("text", "\n"), remaining), "\n")
     text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(shorter).alias("text")
     return docs.join(found, "doc_id", "left").select(*[text if name == "text" else F.col(f"`{name}`") for name in docs.columns])
