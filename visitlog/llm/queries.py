@@ -15,6 +15,7 @@ from visitlog.llm.sequence_packing import pack_sequences
 from visitlog.llm.source_mix import mix_sources
 from visitlog.llm.token_counts import count_tokens
 from visitlog.llm.token_files import read_token_files, write_token_files
+from visitlog.llm.vector_search import nearest_vectors
 from visitlog.sources.storage import fresh_dir
 from visitlog.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(read_table(spark, tables, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, tables, "embeddings"), every=20, k=20)
