@@ -22,14 +22,15 @@ def in_blocks(rows: DataFrame, key: str, row_id: str, group_size: Column, block_
     """Each row once for every unit it belongs to, sorted so that a unit's rows are consecutive.
 
     Adds ``unit`` and ``side``.  Rows of a unit with only side 0 are to be compared with each
-    other, otherwise those of side 0 with those of side 1.
+    other, otherwise those of side 0 with those of side 1.  Rows of a side are in the order of
+    ``row_id``, so that units that share rows tend to name the same one as the least linked.
     """
     blocks = F.ceil(group_size / F.lit(block_rows)).cast("int")
     spread = rows.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(F.lit(7), F.col(row_id)), F.col("_blocks")).cast("int"))
     each = spread.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     unit = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
     placed = each.withColumn("unit", unit).withColumn("side", (F.col("_own") > F.col("_other")).cast("int"))
-    return placed.drop("_blocks", "_own", "_other").repartition("unit").sortWithinPartitions("unit", "side")
+    return placed.drop("_blocks", "_own", "_other").repartition("unit").sortWithinPartitions("unit", "side", row_id)
 
 
 def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
