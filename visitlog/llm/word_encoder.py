@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -72,13 +73,15 @@ def id_type(tokenizer_file: str) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
+@cache
 def count_encoder(tokenizer_file: str) -> Callable[[Sequence[str | None]], list[int]]:
-    """A function giving the number of tokens of each text."""
+    """A function giving the number of tokens of each text; a Python worker keeps it for its later tasks."""
     encoder = WordEncoder(tokenizer_file, len)
     return lambda texts: [sum(counts) for counts in encoder.encode(texts)]
 
 
+@cache
 def id_encoder(tokenizer_file: str, kind: np.dtype) -> Callable[[Sequence[str | None]], list[bytes]]:
-    """A function giving the ids of each text, packed as ``kind``."""
+    """A function giving the ids of each text, packed as ``kind``; a Python worker keeps it for its later tasks."""
     encoder = WordEncoder(tokenizer_file, lambda ids: np.array(ids, dtype=kind).tobytes())
     return lambda texts: [b"".join(parts) for parts in encoder.encode(texts)]
