@@ -184,20 +184,29 @@ def test_tab_in_key_writes_nothing(spark, workdir):
     assert not os.path.exists(out) and not os.path.exists(counts)
 
 
-def test_single_scan_reader_keeps_every_countable_line(spark, workdir):
-    from visitlog.sources.lines import scan_countable_records
-
+def test_reader_drops_exactly_one_line_of_each_file(spark, workdir):
     # made-up hostile lines: quotes, NUL, lone CR, tabs, spaces, backslashes, comment marks, control characters
     body = ['"Fox, Jr",Lou,C', "\x00lead,a,b", "mid\rcr,a,b", "tab\there,a", "  lead,trail  ", "\\back\\,x",
             "#c,a", '"open,a', 'a"b"c,d', "", "   ", ",,,", "é,ß,İ", "a\x01b,e", "last,line\r"]
     folder = os.path.join(workdir, "hostile")
     os.makedirs(folder)
-    with open(os.path.join(folder, "f.csv"), "w", newline="", encoding="utf-8") as fh:
-        fh.write("\n".join(["HEADER", *body]) + "\n")
-    exact = sorted(r.line for r in scan_logs(spark, folder).collect())
-    fast = sorted(r.line for r in scan_countable_records(spark, folder).collect())
-    assert fast == [x for x in exact if x.strip(" \t\r\x00\x01") != ""]
-    assert "mid\rcr,a,b" in fast and "last,line" in fast and "\x00lead,a,b" in fast
+    for name, first in (("f.csv", "HEADER"), ("blank.csv", "")):
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            fh.write("\n".join([first, *body]) + "\n")
+    want = sorted(2 * [x.removesuffix("\r") for x in body if x])
+    assert sorted(r.line for r in scan_logs(spark, folder).collect()) == want
+
+
+def test_report_keeps_all_records_after_a_blank_first_line(spark, workdir):
+    from visitlog.plans.releases import run_report
+
+    folder = os.path.join(workdir, "blank-first")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8") as fh:  # made-up records
+        fh.write("\nfox,lou,c\nelk,amy,b\n")
+    rows = run_report(spark, "Top10", "0", folder, os.path.join(workdir, "blank-out")).collect()
+    assert {r.key for r in rows} == {"fox_lou_c", "elk_amy_b"}
+    assert sorted(x for x in os.listdir(workdir) if x.startswith("blank-out")) == ["blank-out"]
 
 
 def test_key_operators(log):
@@ -226,6 +235,9 @@ def test_command_line(spark, log, workdir, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert {k: int(v) for k, v in printed.items()} == EXPECTED["location"]
     assert main(["Top10", "3", folder, os.path.join(workdir, "cli-out")]) == 1
+    counts = os.path.join(workdir, "cli-counts")
+    assert main(["Top10", "0", "--counts", counts, folder, os.path.join(workdir, "cli-ranked")]) == 0
+    assert {r.value.split("\t")[0] for r in spark.read.text(counts).collect()} == set(EXPECTED["visitor"])
 
 
 def test_count_records_in_files(spark, log, workdir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from collections import Counter
 
 import pytest
@@ -73,5 +75,6 @@ def test_sketch_top_needs_no_count_table(spark):
     from visitlog.operators.sketches import approx_top_k
 
     plan = approx_top_k(keys)._jdf.queryExecution().executedPlan().toString()
-    assert "approx_top_k" in plan and "Exchange hashpartitioning" not in plan
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)", plan)
+    assert "approx_top_k" in plan and set(shuffled_by) == {"task_group"}  # sketches move, keys do not
     assert reports.REPORTS["visitor"].width == 3

@@ -82,7 +82,7 @@ def test_watermark_drops_only_late_months(spark, workdir):
     jobs.windowed_monthly_visits(spark, landing, ckpt, out)
     land(spark, rows_old, landing, "old", 2_000_000)
     jobs.windowed_monthly_visits(spark, landing, ckpt, out)
-    got = {r.month: r.n for r in jobs.current_result(spark, out, "month string, n bigint").collect()}
+    got = {r.month: r.n for r in jobs.windowed_result(spark, out).collect()}
     assert got == {"2015-06": 3}
 
 
@@ -114,18 +114,56 @@ def test_incremental_totals_equal_full_counts(spark, scale):
     assert got == want
 
 
-def test_text_landing_counts(spark, workdir):
+def test_older_files_landing_later_are_read(spark, workdir):
     a, b = split_files()
+    landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
+    land(spark, a, landing, "a", 1_700_000_000)
+    jobs.streaming_monthly_counts(spark, landing, ckpt, out)
+    land(spark, b, landing, "b", 1_000_000_000)  # over twenty years older
+    jobs.streaming_monthly_counts(spark, landing, ckpt, out)
+    got = {r.key: r.n for r in jobs.current_result(spark, out, "key string, n bigint").collect()}
+    assert got == EXPECTED["month"]
+
+
+def test_older_archives_landing_later_are_read(spark, workdir):
+    import zipfile
+
     landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
     os.makedirs(landing)
-    for name, rows, stamp in (("a.csv", a, 1_000_000), ("b.csv", b, 2_000_000)):
+    for name, stamp in (("new.zip", 1_700_000_000), ("old.zip", 1_000_000_000)):
         path = os.path.join(landing, name)
-        with open(path, "w", newline="", encoding="utf-8") as fh:
-            fh.write("".join(line + "\n" for _, _, line, _ in rows))
+        with zipfile.ZipFile(path, "w") as archive:  # made-up members
+            archive.writestr(name.replace("zip", "csv"), f"header\n{name},1\n{name},2\n")
         os.utime(path, (stamp, stamp))
-        jobs.streaming_monthly_counts(spark, landing, ckpt, out, fmt="text")
-    got = {r.key: r.n for r in jobs.current_result(spark, out, "key string, n bigint").collect()}
-    assert got == EXPECTED["month"]
+        jobs.streaming_archive_lines(spark, landing, ckpt, out)
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["new.zip,1", "new.zip,2", "old.zip,1", "old.zip,2"]
+
+
+def test_appointment_far_ahead_makes_no_other_record_late(spark, workdir):
+    import datetime
+
+    def file(name, appointment, landed):  # made-up records
+        record = ",".join(["v", "w", "x"] + [""] * 8 + [f"{appointment} 9:00"])
+        return [(name, 0, "H", landed), (name, 1, record, landed)]
+
+    landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
+    landed = datetime.datetime(2014, 4, 2)
+    for i, (name, appointment) in enumerate([("a", "1/5/2099"), ("b", "3/5/2014"), ("c", "3/6/2012")]):
+        land(spark, file(name, appointment, landed), landing, name, 1_000_000 + i)
+        jobs.windowed_monthly_visits(spark, landing, ckpt, out)
+    assert {r.month: r.n for r in jobs.windowed_result(spark, out).collect()} == {"2099-01": 1, "2014-03": 1}
+
+
+def test_files_of_an_applied_day_are_counted_once(spark, workdir):
+    import datetime
+
+    day = datetime.datetime(2014, 3, 1, 12)
+    files = {name: [(name, 0, "H", at), (name, 1, "fox,lou,c", at)] for name, at in (("a", day), ("b", day), ("c", None), ("d", None))}
+    store = os.path.join(workdir, "late-store")
+    for known, days in ((["a"], ["2014-03-01"]), (["a", "b", "c"], ["2014-03-01", "none"]), (["a", "b", "c", "d"], ["none"]), (list(files), [])):
+        log = spark.createDataFrame([row for name in known for row in files[name]], SCHEMA)
+        assert apply_daily_batches(spark, log, store) == days
+        assert [tuple(r) for r in current_store(spark, store)[0].collect()] == [("fox_lou_c", len(known))]
 
 
 def test_result_versions_are_pruned_within_a_run(spark, workdir):
@@ -135,7 +173,7 @@ def test_result_versions_are_pruned_within_a_run(spark, workdir):
     landing, ckpt, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
     for i in range(5):
         land(spark, a if i % 2 == 0 else b, landing, f"f{i}", 1_000_000 + i)
-    jobs.streaming_monthly_counts(spark, landing, ckpt, out)
+    jobs.streaming_monthly_counts(spark, landing, ckpt, out, files_per_batch=1)
     kept = versioned.committed(spark, out)
     assert len(kept) == jobs.KEEP_VERSIONS
     assert [n for n, _ in kept] == [3, 4, 5]

@@ -1,10 +1,11 @@
 """Command line: run one report from release folders to its stored output.
 
-    python -m visitlog.cli Top10 <0|1|2|3> <input folder>... <output folder>
+    python -m visitlog.cli Top10 <0|1|2|3> [--counts <folder>] <input folder>... <output folder>
     python -m visitlog.cli MonthlyDist <0|1> <input folder>... <output folder>
 
 Top10 selectors: 0 visitors, 1 hosts, 2 visitor-host pairs, 3 locations.
 MonthlyDist selectors: 0 all records, 1 records for the host POTUS.
+With --counts, a ranking also leaves its full count table in that folder.
 Every file of the input folders is read and its first line skipped.  The
 exit status is 0 on success, 2 for a bad command line and 1 when a stage
 fails; nothing is written for a bad command line.
@@ -21,6 +22,11 @@ from visitlog.plans.releases import resolve_report, run_report
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
+    counts = None
+    if "--counts" in args[:-1]:
+        at = args.index("--counts")
+        counts = args[at + 1]
+        del args[at : at + 2]
     if len(args) < 4:
         print(__doc__, file=sys.stderr)
         return 2
@@ -32,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName(f"visitlog {application} {selector}").getOrCreate()
     try:
-        rows = run_report(spark, application, selector, inputs, output).collect()
+        rows = run_report(spark, application, selector, inputs, output, counts).collect()
     except Exception as exc:
         print(f"failed: {exc}", file=sys.stderr)
         return 1

@@ -26,7 +26,7 @@ from visitlog.operators.visits import parse_visits
 from visitlog.plans.reports import REPORTS, store_report
 from visitlog.sources import storage
 from visitlog.sources.archives import archive_lines, archive_members, read_archive_files
-from visitlog.sources.lines import record_lines, scan_countable_records
+from visitlog.sources.lines import record_lines, scan_logs
 from visitlog.sources.tables import archives, log_lines
 
 # Command-line applications and their numbered report selectors.
@@ -183,9 +183,14 @@ def run_report(
     """Run one named report over every file of ``inputs`` and store it at ``output``.
 
     The application and selector are checked before any input is read.
-    Rankings also store their full count table in ``counts_dir``.
+    Rankings also store their full count table in ``counts_dir``, if one is
+    given.  Intermediate files stay next to the output until the end.
     """
     report = resolve_report(application, selector)
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
-    visits = parse_visits(scan_countable_records(spark, inputs).select("line"))
-    return store_report(spark, visits, REPORTS[report], output, counts_dir)
+    visits = parse_visits(scan_logs(spark, inputs).select("line"))
+    work = f"{output.rstrip('/')}-work-{uuid.uuid4().hex[:12]}"
+    try:
+        return store_report(spark, visits, REPORTS[report], output, counts_dir or f"{work}/counts", work_dir=work)
+    finally:
+        storage.delete_own(spark, work)

@@ -97,13 +97,13 @@ def report_result(visits: DataFrame, report: Report | str, k: int = 10) -> DataF
 
 
 def store_report(
-    spark: SparkSession, visits: DataFrame, report: Report | str, output: str, counts_dir: str | None = None, k: int = 10
+    spark: SparkSession, visits: DataFrame, report: Report | str, output: str, counts_dir: str | None = None, k: int = 10, work_dir: str | None = None
 ) -> DataFrame:
     """Run a report and store it; returns the stored rows read back.
 
     Rankings also store the full count table in ``counts_dir`` (default: a
     fresh folder in the checkpoint directory).  The count table is written
-    once, as text, into a staging folder split by whether a key holds a tab;
+    once, as text, into a staging folder (in ``work_dir`` if given) split by whether a key holds a tab;
     a key with a tab (which would make the text ambiguous) fails the job and
     the staging folder is removed, so nothing is written to the outputs.
     Otherwise the staged text is moved into place by a rename (metadata
@@ -116,7 +116,7 @@ def store_report(
     storage.require_absent(spark, *[p for p in (output, counts_dir) if p])
     counts = report_counts(visits, report)
     staged = storage.stage_count_text(
-        counts, storage.fresh_dir(spark, f"{report.name}-count-stage"), files=None if report.ranked else 3
+        counts, f"{work_dir}/stage" if work_dir else storage.fresh_dir(spark, f"{report.name}-count-stage"), files=None if report.ranked else 3
     )
     storage.publish_staged(spark, staged, counts_dir if report.ranked else output)
     if report.ranked:

@@ -76,57 +76,24 @@ def scan_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 def scan_logs(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Record lines of plain text release files: ``file_name, line``.
 
-    Drops the first line of every file and blank lines; keeps repeats.
+    Drops exactly the first line of every file, blank or not, and blank lines;
+    keeps repeats.  A row number is unique within one scan, so the few header
+    rows are found by it alone.
     """
     lines = _text_lines(spark, paths).withColumn("_row", F.monotonically_increasing_id())
     headers = (
         lines.where(F.col("_block") == 0)
         .groupBy("_path")
         .agg(F.min("_row").alias("_row"))
+        .select("_row")
     )
     return (
-        lines.join(headers, ["_path", "_row"], "left_anti")
+        lines.join(headers, "_row", "left_anti")
         .where(F.col("line") != "")
         .select("file_name", "line")
     )
 
 
-# Spark's CSV source drops each file's first line itself ("header"), in the same
-# single scan.  A newline can never occur inside a line, so using it as the
-# separator, quote and escape character makes every line one verbatim token.
-VERBATIM_CSV = {
-    "header": "true",
-    "enforceSchema": "true",
-    "multiLine": "false",
-    "lineSep": "\n",
-    "sep": "\n",
-    "quote": "\n",
-    "escape": "\n",
-    "charToEscapeQuoteEscaping": "\n",
-    "nullValue": "\n",
-    "comment": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
-
-def scan_countable_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Record lines for the reports, in one scan of the text: ``file_name, line``.
-
-    Spark's CSV source skips each file's first line and passes every other
-    line through unchanged.  Unlike :func:`scan_logs` it also skips lines made
-    only of characters up to U+0020 (spaces, tabs, control characters); such
-    a line has no comma, so its width is at most 1 and no report counts it.
-    A file whose first line is blank would lose its next line instead.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.schema("line string").options(**VERBATIM_CSV).csv(paths)
-    return raw.select(F.col("_metadata.file_name").alias("file_name"), strip_final_cr("line").alias("line")).where(
-        F.col("line") != ""
-    )
-
-
 def union_logs(*lines: DataFrame) -> DataFrame:
     """Several line sources as one dataset (``UNION ALL``: repeats are kept)."""
     out = lines[0]

@@ -5,7 +5,7 @@ write goes to a new sub-folder that no reader looks at until it is
 committed: Spark's job commit writes ``_SUCCESS`` last, and multi-part
 versions add a ``_COMMITTED`` marker after all parts.  The current version is
 the highest-numbered committed one, so readers see either the old or the new
-table, never a half-written one.  Nothing is ever deleted or overwritten: an
+table, never a half-written one.  Writing never deletes or overwrites: an
 attempt that crashed leaves an uncommitted folder that is simply ignored,
 and a retried attempt writes under a fresh tag.
 """

@@ -11,9 +11,10 @@ new version of the store holding two tables written together:
     ``batch, file_name``: every file applied so far, by batch.
 
 A version counts only once its ``_COMMITTED`` marker exists, written after
-both tables.  Before applying a batch the job reads the ledger of the current
-version and skips batches already in it, so re-applying changes nothing and
-a stopped run continues with the first unapplied batch.
+both tables.  Pending work is every file that the ledger of the current version
+lacks, so re-applying changes nothing, a stopped run continues with the first
+unapplied batch, and a file that arrives after its day was applied is counted
+by the next run, as another batch of that day.
 """
 
 from __future__ import annotations
@@ -68,11 +69,9 @@ def batch_counts(log: DataFrame, batches: DataFrame, pending: list[str]) -> Data
     return kept.groupBy("batch", K.visitor_key().alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def apply_batch(spark: SparkSession, counts: DataFrame, batches: DataFrame, batch: str, store_dir: str) -> bool:
-    """Apply one batch if it is not applied yet; returns whether it was applied now."""
+def apply_batch(spark: SparkSession, counts: DataFrame, batches: DataFrame, batch: str, store_dir: str) -> None:
+    """Add the counts and files of one pending batch to the store."""
     totals, applied = current_store(spark, store_dir)
-    if applied.where(F.col("batch") == batch).limit(1).count() > 0:
-        return False
     fresh = counts.where(F.col("batch") == batch).select("key", "n")
     merged = totals.unionByName(fresh).groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))
     ledger = applied.unionByName(batches.where(F.col("batch") == batch).select("batch", "file_name"))
@@ -80,29 +79,26 @@ def apply_batch(spark: SparkSession, counts: DataFrame, batches: DataFrame, batc
     merged.write.parquet(f"{path}/totals")
     ledger.write.parquet(f"{path}/applied")
     storage.write_marker(spark, f"{path}/{versioned.MARKER}", batch)
-    return True
 
 
 def apply_daily_batches(spark: SparkSession, log: DataFrame, store_dir: str, limit: int | None = None) -> list[str]:
-    """Apply every unapplied batch in order (at most ``limit``); returns those applied.
+    """Apply every file not yet applied, by landing day (at most ``limit`` days); returns the days.
 
     The pending batches' counts are computed in one pass over the log and
     staged partitioned by batch, so each upsert reads only its own part.
     """
-    batches = storage.materialize(file_batches(log), "file-batches")
     _, applied = current_store(spark, store_dir)
-    done_before = {r.batch for r in applied.select("batch").distinct().collect()}
-    pending = [b for b in batch_order(batches) if b not in done_before]
-    if limit is not None:
-        pending = pending[:limit]
+    batches = storage.materialize(file_batches(log).join(applied.select("file_name"), "file_name", "left_anti"), "file-batches")
+    pending = batch_order(batches)[:limit]
     if not pending:
         return []
     stage = storage.fresh_dir(spark, "batch-counts")
     batch_counts(log, batches, pending).write.partitionBy("batch").parquet(stage)
-    counts = spark.read.parquet(stage)
-    done = [b for b in pending if apply_batch(spark, counts, batches, b, store_dir)]
+    counts = spark.read.schema("key string, n bigint, batch string").parquet(stage)
+    for batch in pending:
+        apply_batch(spark, counts, batches, batch, store_dir)
     storage.delete_own(spark, stage)
-    return done
+    return pending
 
 
 def incremental_visitor_totals(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,14 +2,11 @@
 
 Landing zones
 -------------
-*Release landing*: each release file lands either as the plain text file it
-was released as (``fmt="text"``), or as one Parquet file holding its stored
-lines, the ``log_lines`` columns (``fmt="parquet"``).  The file source picks
-up new files in modification-time order and each micro-batch reads whole
-files (``maxFilesPerTrigger`` of them).  Text files go through Spark's CSV
-source with newline as separator, quote and escape, which passes each line
-through verbatim and drops each file's first line itself; Parquet files
-carry the line position, so the header is the ``line_no`` 0 row.
+*Release landing*: each release file lands as one Parquet file holding its
+stored lines, the ``log_lines`` columns; the header is the ``line_no`` 0 row.
+The file source picks up new files in modification-time order, however old
+they are, and each micro-batch reads whole files (at most ``files_per_batch``
+of them).
 
 *Archive landing*: each ZIP archive lands as one file; it is read whole with
 the ``binaryFile`` source and expanded on the executors.
@@ -39,48 +36,34 @@ from visitlog.operators.counting import top_k
 from visitlog.operators.visits import fence, filter_min_fields, parse_visits
 from visitlog.plans.releases import archive_records
 from visitlog.sources import storage, versioned
-from visitlog.functions.fields import strip_final_cr
-from visitlog.sources.lines import VERBATIM_CSV, record_lines
+from visitlog.sources.lines import record_lines
 
 LOG_LINES_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def release_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+#: Spark ignores files whose modification time is this far behind the newest one seen.
+#: Releases can land with old times long after newer ones, so none may be too old.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+FILES_PER_BATCH = 100
+
+
+def release_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed release files as a stream of ``log_lines`` rows."""
     return (
         spark.readStream.schema(LOG_LINES_SCHEMA)
+        .options(**NO_AGE_LIMIT)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
 
 
-def landed_records(spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
-    """Record lines of landed release files as a stream: ``file_name, line``.
-
-    Text landings skip lines made only of characters up to U+0020 (they reach
-    no report; see :func:`visitlog.sources.lines.scan_countable_records`).
-    """
-    if fmt == "parquet":
-        return record_lines(release_stream(spark, landing_dir, files_per_batch)).select("file_name", "line")
-    if fmt != "text":
-        raise ValueError(f"unknown landing format: {fmt}")
-    raw = (
-        spark.readStream.schema("line string")
-        .options(**VERBATIM_CSV)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing_dir)
-    )
-    return raw.select(F.col("_metadata.file_name").alias("file_name"), strip_final_cr("line").alias("line")).where(
-        F.col("line") != ""
-    )
-
-
-def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed ZIP archives as a stream of ``archive_name, content, landed_at`` rows."""
     raw = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
+        .options(**NO_AGE_LIMIT)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.zip")
         .load(landing_dir)
@@ -146,7 +129,7 @@ def _month_keys(records: DataFrame, host: str | None = None) -> DataFrame:
 
 
 def streaming_monthly_counts(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, once: bool = True, fmt: str = "parquet"
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH
 ):
     """Keep the monthly report current as release files land.
 
@@ -155,7 +138,7 @@ def streaming_monthly_counts(
     processes everything landed so far and stops; otherwise it keeps running
     and the query handle is returned.
     """
-    counts = _month_keys(landed_records(spark, landing_dir, fmt)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counts = _month_keys(record_lines(release_stream(spark, landing_dir, files_per_batch))).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -171,7 +154,7 @@ def streaming_visitee_ranking(
     result_dir: str,
     k: int = 10,
     once: bool = True,
-    fmt: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ):
     """Keep the ten most visited hosts current as release files land.
 
@@ -179,7 +162,7 @@ def streaming_visitee_ranking(
     leaders), so a host can climb into the ranking at any later batch.
     After each batch the ``k`` leaders are published to ``result_dir``.
     """
-    visits = filter_min_fields(parse_visits(landed_records(spark, landing_dir, fmt).select("line")), WIDTH_VISITEE)
+    visits = filter_min_fields(parse_visits(record_lines(release_stream(spark, landing_dir, files_per_batch)).select("line")), WIDTH_VISITEE)
     counts = visits.select(K.visitee_key().alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
@@ -190,7 +173,7 @@ def streaming_visitee_ranking(
 
 
 def streaming_record_ingest(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, once: bool = True
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH
 ):
     """Append every landed release file's records to a Parquet table exactly once.
 
@@ -209,7 +192,7 @@ def streaming_record_ingest(
             versioned.new_version_path(table_dir, batch_id + 1)
         )
 
-    writer = release_stream(spark, landing_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    writer = release_stream(spark, landing_dir, files_per_batch).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
     return _run(writer, once)
 
 
@@ -222,14 +205,14 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def streaming_archive_lines(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, once: bool = True
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH
 ):
     """Expand every landed archive into record lines, each archive exactly once.
 
     Rows: ``archive_name, member, line_no, line`` (member line 0 dropped,
     blank lines kept), appended through the file sink.
     """
-    lines = archive_records(archive_stream(spark, landing_dir))
+    lines = archive_records(archive_stream(spark, landing_dir, files_per_batch))
     writer = (
         lines.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -239,6 +222,14 @@ def streaming_archive_lines(
     return _run(writer, once)
 
 
+WINDOWED_SCHEMA = "month string, seen timestamp, n bigint"
+
+
+def windowed_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """What :func:`windowed_monthly_visits` last published: ``month`` (``yyyy-MM``), ``n``."""
+    return current_result(spark, result_dir, WINDOWED_SCHEMA).groupBy("month").agg(F.sum("n").alias("n"))
+
+
 def windowed_monthly_visits(
     spark: SparkSession,
     landing_dir: str,
@@ -246,24 +237,25 @@ def windowed_monthly_visits(
     result_dir: str,
     lateness: str = "120 days",
     once: bool = True,
-    fmt: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ):
     """Monthly record counts by appointment time, dropping records beyond a watermark.
 
-    Event time is the appointment's calendar month (records without a real
-    appointment date are not counted).  The watermark trails the latest
-    appointment month seen by ``lateness``; records for months older than the
-    watermark when they land are dropped, and months behind it are final.
-    Each batch's updated months are merged into the published result
-    (``month`` as ``yyyy-MM``, ``n``).
+    Records without a real appointment date are not counted.  A record counts
+    as seen in the month of its appointment, or in the month it landed if the
+    appointment is later still, so a date far ahead cannot make others late.
+    The watermark trails the latest such month by ``lateness``; records from
+    before it are dropped when they land.  It moves between batches, so files
+    of one batch do not make each other late.  Each batch's updated months are
+    merged into the published result; read it with :func:`windowed_result`.
     """
-    visits = filter_min_fields(parse_visits(landed_records(spark, landing_dir, fmt).select("line")), WIDTH_MONTH)
-    matched = fence(visits.select(K.date_text().alias("_d")), ["_d"], keep=[])
-    dated = matched.select(K.date_of_date_text(F.col("_d")).alias("d")).where(F.col("d").isNotNull())
-    months = dated.select(F.date_trunc("month", F.col("d").cast("timestamp")).alias("month_start"))
-    counts = (
-        months.withWatermark("month_start", lateness).groupBy("month_start").agg(F.count(F.lit(1)).alias("n"))
-    )
+    landed = record_lines(release_stream(spark, landing_dir, files_per_batch), "landed_at")
+    visits = filter_min_fields(parse_visits(landed, keep=("landed_at",)), WIDTH_MONTH)
+    matched = fence(visits.select("landed_at", K.date_text().alias("_d")), ["_d"], keep=["landed_at"])
+    dated = matched.select("landed_at", K.date_of_date_text(F.col("_d")).cast("timestamp").alias("d")).where(F.col("d").isNotNull())
+    seen = F.least("d", F.coalesce("landed_at", F.current_timestamp()))
+    months = dated.select(F.date_trunc("month", seen).alias("seen"), F.date_trunc("month", "d").alias("month_start"))
+    counts = months.withWatermark("seen", lateness).groupBy("seen", "month_start").agg(F.count(F.lit(1)).alias("n"))
 
     retention = _Retention()
 
@@ -272,9 +264,9 @@ def windowed_monthly_visits(
         number = batch_id + 1
         if versioned.is_committed(spark, result_dir, number):
             return
-        updated = batch.select(F.date_format("month_start", "yyyy-MM").alias("month"), "n")
-        previous = versioned.read_current(spark, result_dir, "month string, n bigint")
-        merged = previous.join(updated.select("month"), "month", "left_anti").unionByName(updated)
+        updated = batch.select(F.date_format("month_start", "yyyy-MM").alias("month"), "seen", "n")
+        previous = versioned.read_current(spark, result_dir, WINDOWED_SCHEMA)
+        merged = previous.join(updated.select("month", "seen"), ["month", "seen"], "left_anti").unionByName(updated)
         path = versioned.new_version_path(result_dir, number)
         merged.write.parquet(path)
         retention.published(spark, path)
