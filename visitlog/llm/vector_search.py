@@ -5,7 +5,7 @@ its nearest centroid, and also in those of others that are almost as near, so
 that vectors near a boundary are found from both sides.  Lists are found by a
 beam search on a graph that links each centroid to its neighbours.  A query
 visits the lists whose centroids are not much farther from it than the nearest
-one, and every vector found there is compared exactly.
+few, and every vector found there is compared exactly.
 
 Vectors get one more component that makes all of them equally long; the nearest
 ones by distance are then those with the largest inner product.  Equal vectors
@@ -28,9 +28,11 @@ from visitlog.sources.storage import materialize
 SAMPLE_ROWS, MOST_LISTS = 50_000, 4096
 #: Vectors for each list that is aimed at, and those of a list compared in one task.
 LIST_ROWS, BLOCK_ROWS = 200, 4096
-#: Lists that a vector is filed in and that a query visits, at most, and how much farther than the nearest they may be.
+#: Lists that a vector is filed in, at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 4, 1.1
-VISITS, VISIT_RATIO = 48, 1.6
+#: Lists that a query visits, at least and at most, and how much farther than the last of the former the others may be.
+#: The nearest alone is no measure: a query can coincide with its centroid.
+LEAST_VISITS, VISITS, VISIT_RATIO = 8, 64, 1.2
 
 
 class CentroidGraph:
@@ -91,7 +93,8 @@ def fit_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
             centroids[empty] = sample[random.choice(np.flatnonzero(own == largest))]
             sizes[largest] //= 2
             sizes[empty] = sizes[largest]
-    return centroids
+    # Lists far below the average are given up, and their vectors go to the neighbours.
+    return centroids[sizes * 8 * n >= len(sample)]
 
 
 def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
@@ -129,9 +132,11 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
 
     sample = lengthened(np.stack(sample.to_numpy()))
     n_lists = min(MOST_LISTS, max(1, total // LIST_ROWS), len(sample))
-    graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(sample, n_lists)))
+    centroids = fit_centroids(sample, n_lists)
+    n_lists = len(centroids)
+    graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
 
-    def lists_for(queries: bool, most: int, ratio: float):
+    def lists_for(queries: bool, least: int, most: int, ratio: float):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, 1024):
@@ -139,7 +144,7 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
                     rows = part.column("embedding").flatten().to_numpy().reshape(-1, size)
                     whole = np.column_stack([rows, np.zeros(len(rows))]) if queries else lengthened(rows)
                     lists, distances = graph.value.nearest(whole.astype(np.float32), min(most, n_lists))
-                    row, place = np.nonzero(distances <= ratio * distances[:, :1] + 1e-6)
+                    row, place = np.nonzero(distances <= ratio * distances[:, [min(least, n_lists) - 1]] + 1e-6)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(lists[row, place].astype(np.int32)), part.column("key").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
                         names=["list", "key", "embedding"],
@@ -151,8 +156,8 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     asking = valid.filter(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     # Equal queries share one search.
     searches = materialize(asking.groupBy("embedding").agg(F.min("query_id").alias("key")), "queries")
-    filed = materialize(distinct.select("key", "embedding").mapInArrow(lists_for(False, COPIES, COPY_RATIO), schema), "posting-lists")
-    visits = searches.select("key", "embedding").mapInArrow(lists_for(True, VISITS, VISIT_RATIO), schema)
+    filed = materialize(distinct.select("key", "embedding").mapInArrow(lists_for(False, 1, COPIES, COPY_RATIO), schema), "posting-lists")
+    visits = searches.select("key", "embedding").mapInArrow(lists_for(True, LEAST_VISITS, VISITS, VISIT_RATIO), schema)
 
     # A long list is dealt into blocks, and its queries go to each of them.
     blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
