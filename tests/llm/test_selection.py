@@ -50,7 +50,7 @@ def test_sources_reach_their_targets(spark):
         taken[of] = taken.get(of, 0) + r.taken
         assert r.taken <= 3 * r.size
     assert target["b"] == 3 * size["b"] and sum(target.values()) == pytest.approx(sum(size.values()))
-    assert all(taken[of] == pytest.approx(target[of], rel=0.1) for of in target)
+    assert all(taken[of] == pytest.approx(target[of], rel=0.01) for of in target)
     assert rows == mix_sources(docs, seed=1).collect()
     mixed = repeat_documents(docs, mix_sources(docs, seed=1))
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
@@ -59,6 +59,19 @@ def test_sources_reach_their_targets(spark):
     assert mix_sources(docs.limit(0), seed=1).count() == 0
 
 
+def test_a_mix_misses_its_target_by_less_than_one_long_document(spark):
+    lengths = [5000, 2000, 900] + [10 + i % 50 for i in range(300)]
+    docs = documents(spark, ["w " * n for n in lengths * 3], sources=["a"] * 303 + ["b"] * 303 + ["c"] * 303)
+    repeated = docs.union(docs.filter("doc_id < 20"))
+    for seed in range(3):
+        rows = mix_sources(docs, seed).collect()
+        for source in range(3):
+            part = [r for r in rows if r.doc_id // 303 == source]
+            assert abs(sum(r.taken for r in part) - part[0].target) <= max(lengths)
+        copies = mix_sources(repeated, seed).groupBy("doc_id").agg(F.count_distinct("copies").alias("n"))
+        assert copies.filter("n > 1").count() == 0
+
+
 def test_page_text(spark):
     long = "This is a long sentence about the things that are in the news of the day, and it goes on for a while."
     pages = {  # made-up pages
