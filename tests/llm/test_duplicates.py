@@ -70,3 +70,12 @@ def test_later_runs_of_lines_go(spark):
     left = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
     assert left == {**dict(enumerate(texts)), 1: "other\n\n \nrest", 3: "a\nb\nc\nx", 7: ""}
     assert without_repeated_lines(docs.limit(0)).columns == docs.columns
+
+
+def test_later_copies_of_a_long_line_go(spark):
+    passage = " ".join(prose(40, 50))
+    short = " ".join(prose(41, 49))
+    texts = ["\n".join(["start", passage, short, "end"]), "\n".join(["other", short, "", passage, "rest"]), f" {passage} ", short, passage + " more"]
+    docs = documents(spark, texts)
+    assert {r.doc_id: r.lines for r in repeated_lines(docs).collect()} == {1: [2], 2: [0]}
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {**dict(enumerate(texts)), 1: f"other\n{short}\n\nrest", 2: ""}

@@ -4,7 +4,8 @@ Winnowing picks fingerprints among the hashes of consecutive lines: of every
 ``WINDOW`` neighbouring hashes the smallest.  Copies of a run pick the same
 ones, so every repeated run of ``RUN_LINES + WINDOW - 1`` lines shares at least
 one.  Each fingerprint is joined with its first place in the corpus, and the
-match is extended line by line in both directions.
+match is extended line by line in both directions.  A long line is a passage by
+itself: it always is a fingerprint, and a run even if its neighbours differ.
 
 Everything is a DataFrame expression.  A fingerprint that very many documents
 hold is joined with one row, its first place, not with all its other places.
@@ -22,18 +23,32 @@ from visitlog.sources.storage import materialize
 RUN_LINES = 2
 #: Neighbouring hashes of which the smallest becomes a fingerprint.
 WINDOW = 2
+#: Words from which on a line is long.
+LONG_LINE_WORDS = 50
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line that is not blank, without white space around it."""
+    """A hash for each line that is not blank, without white space around it; those of long lines are odd, others even."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
-    return F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.xxhash64(line))
+
+    def hashed(line: Column) -> Column:
+        # Counting words is left out for lines too short to hold that many.
+        is_long = (F.length(line) >= 2 * LONG_LINE_WORDS - 1) & (F.size(F.split(line, r"\s+")) >= LONG_LINE_WORDS)
+        return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR(is_long.cast("bigint"))
+
+    return F.transform(F.filter(lines, lambda line: line != ""), hashed)
+
+
+def long_line(line_hash: Column) -> Column:
+    """Whether a hash from :func:`line_hashes` is that of a long line; false beyond the ends of a text."""
+    return F.coalesce(line_hash.bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
 
 def fingerprints(hashes: Column) -> Column:
-    """The window minima among the hashes of ``RUN_LINES`` consecutive lines, as structs (``print``, ``at``)."""
+    """Structs (``print``, ``at``): the window minima among the hashes of ``RUN_LINES`` consecutive lines, and all long lines."""
+    none = F.array().cast("array<struct<print:bigint,at:int>>")
     runs = F.size(hashes) - RUN_LINES + 1
-    grams = F.when(runs < 1, F.array().cast("array<struct<print:bigint,at:int>>")).otherwise(
+    grams = F.when(runs < 1, none).otherwise(
         F.transform(
             F.sequence(F.lit(0), runs - 1),
             lambda at: F.struct(F.xxhash64(*[F.get(hashes, at + k) for k in range(RUN_LINES)]).alias("print"), at.alias("at")),
@@ -45,11 +60,13 @@ def fingerprints(hashes: Column) -> Column:
         windows = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
         return F.array_distinct(F.transform(windows, lambda at: F.array_min(F.slice(grams, at + 1, WINDOW))))
 
-    return let(grams, lambda grams: F.when(F.size(grams) > 0, minima(grams)))
+    placed = F.transform(hashes, lambda line, at: F.struct(line.alias("print"), at.alias("at")))
+    long_lines = F.filter(placed, lambda line: long_line(line["print"]))
+    return F.concat(let(grams, lambda grams: F.when(F.size(grams) > 0, minima(grams)).otherwise(none)), long_lines)
 
 
 def matched_lines(own: Column, first: Column, shift: Column) -> Column:
-    """Lines of ``own`` in runs of at least ``RUN_LINES`` that equal the lines of ``first`` ``shift`` places earlier."""
+    """Lines of ``own`` that equal the lines of ``first`` ``shift`` places earlier and are long or in runs of ``RUN_LINES``."""
 
     def equal(at: Column) -> Column:
         return (at >= shift) & (at >= 0) & F.coalesce(F.get(own, at) == F.get(first, at - shift), F.lit(False))
@@ -61,7 +78,7 @@ def matched_lines(own: Column, first: Column, shift: Column) -> Column:
         return found
 
     def in_run(at: Column) -> Column:
-        found = starts_run(at)
+        found = starts_run(at) | (long_line(F.get(own, at)) & equal(at))
         for k in range(1, RUN_LINES):
             found = found | starts_run(at - k)
         return found
@@ -76,15 +93,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines not counted) of a document's repeated lines; documents without any
     have no row.  Copies are later if their ``doc_id`` is larger, or if they
     stand further down in the same text.  Lines compare without white space
-    around them.  Null, empty and one-line texts have no runs.  Rows that
-    repeat a ``doc_id`` count as one document.  Other columns are ignored.
+    around them.  Null and empty texts have no runs, and one-line texts only a
+    long line.  Rows that repeat a ``doc_id`` count as one document.  Other
+    columns are ignored.
 
-    Runs of ``RUN_LINES + WINDOW - 1`` lines or more are always found.  Of
+    Runs of ``RUN_LINES + WINDOW - 1`` lines or more and lines of
+    ``LONG_LINE_WORDS`` words or more are always found.  Of
     these, ``WINDOW - 1`` lines at either end can stay if the first place of
     the nearest fingerprint goes on differently.
     """
     hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), line_hashes(F.col("text")).alias("hashes"))
-    lined = materialize(hashed.filter(F.size("hashes") >= RUN_LINES).dropDuplicates(["doc_id"]), "line-hashes")
+    has_run = (F.size("hashes") >= RUN_LINES) | F.exists("hashes", long_line)
+    lined = materialize(hashed.filter(has_run).dropDuplicates(["doc_id"]), "line-hashes")
     prints = lined.select("doc_id", F.inline(fingerprints(F.col("hashes"))))
     firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     # A document and an earlier one that share many fingerprints in the same order need one comparison.
