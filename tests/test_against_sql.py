@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import duck_rows, normalise, tables
 
-from visitlog.plans import activity, breakdowns, profiles, releases, reports, saved
+from visitlog.plans import activity, breakdowns, people, profiles, releases, reports, saved, stays
 from visitlog.plans import reference_sql as sql
 
 CASES = {
@@ -58,6 +58,10 @@ CASES = {
     "visitor_return_intervals": (activity.visitor_return_intervals, sql.VISITOR_RETURN_INTERVALS),
     "top_hosts_per_visitor": (breakdowns.top_hosts_per_visitor, sql.TOP_HOSTS_PER_VISITOR),
     "cancelled_appointments_by_month": (activity.cancelled_appointments_by_month, sql.CANCELLED_APPOINTMENTS_BY_MONTH),
+    "related_hosts": (people.related_hosts, sql.RELATED_HOSTS),
+    "visitors_who_host": (people.visitors_who_host, sql.VISITORS_WHO_HOST),
+    "daily_peak_occupancy": (stays.daily_peak_occupancy, sql.DAILY_PEAK_OCCUPANCY),
+    "typed_visits": (stays.typed_visits, sql.TYPED_VISITS),
 }
 
 

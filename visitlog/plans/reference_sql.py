@@ -327,3 +327,69 @@ CANCELLED_APPOINTMENTS_BY_MONTH = (
     f"WITH {_RECORDS} SELECT {_MONTH} AS key, count(*)::BIGINT AS n FROM records "
     "WHERE len(f) >= 14 AND f[14] <> '' GROUP BY 1"
 )
+
+_PERSON = _lower("f[1] || '_' || f[2]")
+_FIRST_MONTH = f"""CASE WHEN regexp_matches(f[12], {_DATE}) AND regexp_extract(f[12], {_DATE}, 1)::INT BETWEEN 1 AND 12
+  THEN regexp_extract(f[12], {_DATE}, 3) || '-' || lpad(regexp_extract(f[12], {_DATE}, 1), 2, '0') END"""
+VISITORS_WHO_HOST = f"""
+WITH {_RECORDS},
+named AS (SELECT {_PERSON} AS visitor, {_VISITEE} AS host, {_FIRST_MONTH} AS month FROM records WHERE len(f) >= 21),
+visiting AS (SELECT visitor AS person, count(*)::BIGINT AS n_visits, min(month) AS first_visit FROM named GROUP BY 1),
+hosting AS (SELECT host AS person, count(*)::BIGINT AS n_hosted, min(month) AS first_hosted FROM named GROUP BY 1)
+SELECT person, n_visits, n_hosted, first_visit, first_hosted FROM visiting JOIN hosting USING (person) WHERE person <> '_'
+"""
+RELATED_HOSTS = f"""
+WITH {_RECORDS},
+links AS (SELECT DISTINCT {_VISITEE} AS host, {_VISITOR} AS visitor FROM records WHERE len(f) >= 21),
+sizes AS (SELECT host, count(*) AS size FROM links GROUP BY 1),
+shared AS (SELECT a.host, b.host AS other, count(*)::BIGINT AS n_shared
+           FROM links a JOIN links b ON a.visitor = b.visitor AND a.host <> b.host GROUP BY 1, 2)
+SELECT s.host, s.other, n_shared, n_shared / (x.size + y.size - n_shared)::DOUBLE AS similarity
+FROM shared s JOIN sizes x ON s.host = x.host JOIN sizes y ON s.other = y.host
+QUALIFY row_number() OVER (PARTITION BY s.host ORDER BY similarity DESC, s.other) <= 10
+"""
+
+
+def _minute(field: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({field}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}$') "
+        f"THEN try_strptime({field}, '%m/%d/%Y %H:%M') END"
+    )
+
+
+DAILY_PEAK_OCCUPANCY = f"""
+WITH {_RECORDS},
+stays AS (SELECT DISTINCT line, {_minute('f[7]')} AS since, {_minute('f[9]')} AS until FROM records),
+real AS (SELECT since, until FROM stays WHERE until > since),
+days AS (SELECT since::DATE AS day, count(*)::BIGINT AS n_arrivals FROM real GROUP BY 1),
+moments AS (SELECT since AS moment FROM real UNION SELECT day::TIMESTAMP FROM days),
+inside AS (SELECT moment, count(since)::BIGINT AS n FROM moments LEFT JOIN real ON since <= moment AND until > moment GROUP BY 1)
+SELECT day, n_arrivals, max(n) AS peak, arg_min(moment, (-n, moment)) AS peak_at
+FROM days JOIN inside ON moment::DATE = day GROUP BY 1, 2
+"""
+
+
+def _time(field: str) -> str:
+    text = f"trim({field})"
+    day, clock = r"^\d{1,2}/\d{1,2}/", r"( \d{1,2}:\d{2})"
+    return (
+        f"CASE WHEN regexp_matches({text}, '{day}\\d{{4}}{clock}$') THEN try_strptime({text}, '%m/%d/%Y %H:%M') "
+        f"WHEN regexp_matches({text}, '{day}\\d{{4}}$') THEN try_strptime({text}, '%m/%d/%Y') "
+        f"WHEN regexp_matches({text}, '{day}\\d{{2}}{clock}?$') "
+        f"THEN try_strptime(regexp_replace({text}, '^(.*/)(\\d\\d)( .*)?$', '\\1' || '20' || '\\2\\3'), ['%m/%d/%Y %H:%M', '%m/%d/%Y']) "
+        f"WHEN regexp_matches({text}, '^\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d$') THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%S') END"
+    )
+
+
+TYPED_VISITS = f"""
+WITH {_RECORDS},
+headers AS (SELECT DISTINCT file_name, regexp_replace(line, '\\r$', '') AS line FROM log_lines WHERE line_no = 0),
+quoted AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*(?:"|$))*)', 1), lambda x: replace(x, '"', '')) AS q
+  FROM records ANTI JOIN headers USING (file_name, line)
+)
+SELECT file_name, line_no, q[1] AS visitor_last, q[2] AS visitor_first, q[3] AS visitor_mid, q[20] AS visitee_last,
+       q[21] AS visitee_first, q[22] AS location, {_time('q[7]')} AS arrived_at, {_time('q[9]')} AS departed_at, {_time('q[12]')} AS appt_start
+FROM quoted WHERE len(q) = 28 AND array_to_string(q, '') <> ''
+"""
