@@ -100,28 +100,8 @@ def ingest_release_archives(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def archive_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive member: kind, size, and for logs lines, blanks and line endings."""
-    arch = archives(spark, tables_dir)
-    members = archive_members(arch).where(~F.col("is_dir"))
-    stats = (
-        archive_lines(arch)
-        .groupBy("archive_name", "member")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(strip_final_cr("line") == "").alias("n_blank"),
-            F.bool_or(F.col("line").endswith("\r")).alias("crlf"),
-        )
-    )
-    joined = members.join(stats, ["archive_name", "member"], "left")
-    log_member = ~F.col("junk")
-    return joined.select(
-        "archive_name",
-        "member",
-        "junk",
-        "n_bytes",
-        F.when(log_member, F.coalesce("n_lines", F.lit(0))).cast("bigint").alias("n_lines"),
-        F.when(log_member, F.coalesce("n_blank", F.lit(0))).cast("bigint").alias("n_blank"),
-        F.when(log_member, F.coalesce("crlf", F.lit(False))).alias("crlf"),
-    )
+    members = archive_members(archives(spark, tables_dir)).where(~F.col("is_dir"))
+    return members.drop("is_dir")
 
 
 def scan_zip_logs(spark: SparkSession, paths) -> DataFrame:

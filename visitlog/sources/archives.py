@@ -26,7 +26,9 @@ JUNK_PREFIX = "__MACOSX/"
 BLOCK = 1 << 20
 BATCH_ROWS = 65536
 
-MEMBER_SCHEMA = "archive_name string, member string, is_dir boolean, junk boolean, n_bytes bigint"
+MEMBER_SCHEMA = (
+    "archive_name string, member string, is_dir boolean, junk boolean, n_bytes bigint, n_lines bigint, n_blank bigint, crlf boolean"
+)
 LINE_SCHEMA = "archive_name string, member string, line_no int, line string"
 
 _MEMBER_ARROW = pa.schema(
@@ -36,6 +38,9 @@ _MEMBER_ARROW = pa.schema(
         ("is_dir", pa.bool_()),
         ("junk", pa.bool_()),
         ("n_bytes", pa.int64()),
+        ("n_lines", pa.int64()),
+        ("n_blank", pa.int64()),
+        ("crlf", pa.bool_()),
     ]
 )
 _LINE_ARROW = pa.schema(
@@ -58,10 +63,26 @@ def _archives(batches: Iterator[pa.RecordBatch]):
             yield names[i].as_py(), zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
 
 
+def _line_profile(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[int | None, int | None, bool | None]:
+    """Lines, blank lines, and whether any line ends with ``\\r``; nothing for folders and junk."""
+    if info.is_dir() or is_junk(info.filename):
+        return None, None, None
+    n_lines = n_blank = 0
+    crlf = False
+    with zf.open(info) as lines:
+        for line in lines:
+            text = line.removesuffix(b"\n")
+            n_lines += 1
+            n_blank += text in (b"", b"\r")
+            crlf = crlf or text.endswith(b"\r")
+    return n_lines, n_blank, crlf
+
+
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, zf in _archives(batches):
         with zf:
             infos = zf.infolist()
+            profiles = [_line_profile(zf, info) for info in infos]
             yield pa.RecordBatch.from_pydict(
                 {
                     "archive_name": [name] * len(infos),
@@ -69,6 +90,9 @@ def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "is_dir": [info.is_dir() for info in infos],
                     "junk": [is_junk(info.filename) for info in infos],
                     "n_bytes": [info.file_size for info in infos],
+                    "n_lines": [n_lines for n_lines, _, _ in profiles],
+                    "n_blank": [n_blank for _, n_blank, _ in profiles],
+                    "crlf": [crlf for _, _, crlf in profiles],
                 },
                 schema=_MEMBER_ARROW,
             )
@@ -130,7 +154,7 @@ def read_archive_files(spark, paths) -> DataFrame:
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """Every entry of every archive: ``archive_name, member, is_dir, junk, n_bytes``."""
+    """Every entry of every archive: its kind and size, and for logs lines, blank lines and line endings."""
     return archives.select("archive_name", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)
 
 
