@@ -10,7 +10,7 @@ from made_up_text import documents, prose
 from pyspark.sql import functions as F
 
 from visitlog.llm import quality_rules as quality
-from visitlog.llm.page_text import extract_pages
+from visitlog.llm.page_text import extract_pages, main_text
 from visitlog.llm.source_mix import mix_sources, repeat_documents
 from visitlog.llm.vector_search import nearest_vectors
 
@@ -85,6 +85,13 @@ def test_page_text(spark):
     assert got == {**{i: (text, len(text)) for i, text in enumerate(pages.values())}, 99: ("", 0)}
 
 
+def test_text_beside_article_elements():
+    long = "This is a long sentence about the things that are in the news of the day, and it goes on for a while."
+    cards = "<article><h3>Card</h3></article><article><a href=/x>Another card</a></article>"
+    assert main_text(f"{cards}<div><h2>Title</h2><p>{long}</p><p>Short.</p><p>{long}</p></div>") == f"Card\nTitle\n{long}\nShort.\n{long}"
+    assert main_text(f"<div>Print</div><article><h1>Title</h1><p>{long}</p></article><div>Top</div>") == f"Title\n{long}"
+
+
 def test_nearest_vectors_against_all(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 8)) * 3

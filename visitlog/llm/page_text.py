@@ -5,11 +5,13 @@ passes sort the blocks:
 
 1. Blocks inside menus, page headers and footers, sidebars, notices, adverts,
    forms and comments are boilerplate, and so are blocks made up of links.
-   Elsewhere, text inside an article element is content, and of the other
-   blocks those that are long or have many stop words.  Short ones stay open.
+   Elsewhere, running text is content: blocks that are very long, or long with
+   many stop words.  So are other blocks inside an article element.  The rest
+   stays open.
 2. An open block takes the label of the nearest block that was decided by its
    text or links.  If one on either side is as near, content wins, so headings
-   stay with what they introduce.
+   stay with what they introduce.  Where a page has article elements, only
+   blocks outside them count, and without any the open ones are boilerplate.
 """
 
 from __future__ import annotations
@@ -72,6 +74,7 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     boilerplate: bool  # by the elements around it
     article: bool
+    running: bool  # long, and very long or with many stop words
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -86,6 +89,13 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     )
 
 
+def _is_running(text: str) -> bool:
+    if not LONG <= len(text) < 3 * LONG:
+        return len(text) >= LONG
+    words = _WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) >= STOP_WORDS_SHARE * max(1, len(words))
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page, in order, with single spaces and decoded character references."""
     blocks: list[Block] = []
@@ -99,7 +109,7 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            blocks.append(Block(text, linked, boilerplate, article))
+            blocks.append(Block(text, linked, boilerplate, article, _is_running(text)))
         parts.clear()
         linked = 0
 
@@ -142,25 +152,19 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _first_pass(block: Block, has_article: bool) -> bool | None:
+def _first_pass(block: Block) -> bool | None:
     """Whether a block is content; None if that is open."""
     if block.boilerplate or block.linked > MOST_LINKED * len(block.text):
         return False
-    if has_article:
-        return block.article
-    words = _WORD.findall(block.text.lower())
-    stop_words = sum(word in STOP_WORDS for word in words) / max(1, len(words))
-    if len(block.text) >= LONG:
-        return True if stop_words >= STOP_WORDS_SHARE or len(block.text) >= 3 * LONG else None
-    return None
+    return True if block.running or block.article else None
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line; empty for null, empty and text-free pages."""
     blocks = page_blocks(html or "")
     has_article = any(block.article and not block.boilerplate for block in blocks)
-    labels = [_first_pass(block, has_article) for block in blocks]
-    decided = [at for at, label in enumerate(labels) if label is not None and not blocks[at].boilerplate]
+    labels = [_first_pass(block) for block in blocks]
+    decided = [at for at, label in enumerate(labels) if label is not None and not blocks[at].boilerplate and not blocks[at].article]
     kept, after = [], 0
     for at, (block, label) in enumerate(zip(blocks, labels)):
         while after < len(decided) and decided[after] < at:
@@ -169,7 +173,7 @@ def main_text(html: str | None) -> str:
             before = decided[after - 1] if after else None
             following = decided[after] if after < len(decided) else None
             near = sorted((abs(x - at), not labels[x]) for x in (before, following) if x is not None)
-            label = not near[0][1] if near else True
+            label = not near[0][1] if near else not has_article
         if label:
             kept.append(block.text)
     return "\n".join(kept)
