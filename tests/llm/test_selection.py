@@ -92,6 +92,17 @@ def test_text_beside_article_elements():
     assert main_text(f"<div>Print</div><article><h1>Title</h1><p>{long}</p></article><div>Top</div>") == f"Title\n{long}"
 
 
+def test_forms_and_class_names_around_a_whole_page():
+    long = "This is a long sentence about the things that are in the news of the day, and it goes on for a while."
+    article = f"<nav>Menu</nav><article><h1>Title</h1><p>{long}</p></article>"
+    for wrapper in ("form id=aspnetForm", "div class='page has-sidebar'", "div class=no-comments"):
+        end = wrapper.split()[0]
+        assert main_text(f"<{wrapper}>{article}<div class=sidebar>{long}</div></{end}>") == f"Title\n{long}"
+    assert main_text(f"<form><div class=content-sidebar-wrap><p>{long}</p><p>{long}</p></div><div class=sidebar>{long}</div></form>") == f"{long}\n{long}"
+    comments = f"<div id=comments><article class=comment>{long * 9}</article></div>"
+    assert main_text(f"{article}{comments}<div class=related><article>Card</article></div><form>Name</form>") == f"Title\n{long}"
+
+
 def test_nearest_vectors_against_all(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 8)) * 3

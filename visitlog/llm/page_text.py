@@ -12,6 +12,10 @@ passes sort the blocks:
    text or links.  If one on either side is as near, content wins, so headings
    stay with what they introduce.  Where a page has article elements, only
    blocks outside them count, and without any the open ones are boilerplate.
+
+Forms and class names can also wrap a whole page.  They make nothing
+boilerplate if the longest article or main element is inside, or most of the
+page's text with some running text.
 """
 
 from __future__ import annotations
@@ -47,7 +51,7 @@ STOP_WORDS = frozenset(
 _SKIPPED = frozenset("script style template noscript iframe object svg math canvas select button textarea title head".split())
 #: Elements whose content is markup-free: it ends at their end tag, whatever stands in between.
 _RAW = frozenset("script style textarea title iframe".split())
-_BOILERPLATE = frozenset("nav aside footer form dialog menu".split())
+_BOILERPLATE = frozenset("nav aside footer dialog menu".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block.
 _INLINE = frozenset(
@@ -62,6 +66,8 @@ _BOILERPLATE_NAMES = re.compile(
     r"pagination|pager|toolbar|login|search)(?:$|[\s_-])",
     re.I,
 )
+#: Names of what stands beside a text and can be longer.
+_BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S
 )
@@ -77,16 +83,45 @@ class Block(NamedTuple):
     running: bool  # long, and very long or with many stop words
 
 
+class Element(NamedTuple):
+    """An element that may be boilerplate by its name, or an article or main element."""
+
+    tag: str
+    named: bool  # a form, or one whose class or id is that of boilerplate
+    beside: bool
+    around: tuple[int, ...]  # numbers of such elements around it, and its own
+
+
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is boilerplate whatever it holds."""
     if tag in _BOILERPLATE or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return tag == "article" and any(_BOILERPLATE_NAMES.search(next(filter(None, m.groups()), "")) for m in _NAMED.finditer(attributes))
-    return bool(
-        _ROLES.search(attributes)
-        or _HIDDEN.search(attributes)
-        or any(_BOILERPLATE_NAMES.search(next(filter(None, m.groups()), "")) for m in _NAMED.finditer(attributes))
-    )
+    return bool(attributes and tag not in ("html", "body", "article", "main") and (_ROLES.search(attributes) or _HIDDEN.search(attributes)))
+
+
+def _element(tag: str, attributes: str, around: tuple[int, ...], number: int) -> Element | None:
+    names = [next(filter(None, m.groups()), "") for m in _NAMED.finditer(attributes)] if tag not in ("html", "body", "main") else []
+    named = tag == "form" or any(map(_BOILERPLATE_NAMES.search, names))
+    if not named and tag not in ("article", "main"):
+        return None
+    return Element(tag, named, any(map(_BESIDE_NAMES.search, names)), (*around, number))
+
+
+def _boilerplate_elements(elements: list[Element], blocks: list[Block], around: list[tuple[int, ...]]) -> set[int]:
+    """Numbers of the named elements that hold neither the main article nor most of the page's text."""
+    size, running = [0] * len(elements), [False] * len(elements)
+    total = 0
+    for block, numbers in zip(blocks, around):
+        own = 0 if block.boilerplate else len(block.text) - block.linked
+        total += own
+        for number in numbers:
+            size[number] += own
+            running[number] |= own > 0 and block.running
+    wrappers: set[int] = set()
+    for tag in ("article", "main"):
+        longest = max((i for i, x in enumerate(elements) if x.tag == tag and not x.named and size[i]), key=size.__getitem__, default=None)
+        wrappers.update(() if longest is None else elements[longest].around)
+    return {i for i, x in enumerate(elements) if x.named and i not in wrappers and (x.beside or not running[i] or 2 * size[i] <= total)}
 
 
 def _is_running(text: str) -> bool:
@@ -101,8 +136,12 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, and whether text inside is skipped, boilerplate, in an article
+    elements: list[Element] = []
+    block_around: list[tuple[int, ...]] = []
+    # Tag, whether text inside is skipped, boilerplate, in an article, and the elements around it.
+    open_tags: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []
     skipped = boilerplate = article = False
+    around: tuple[int, ...] = ()
     links = 0
 
     def end_block() -> None:
@@ -110,6 +149,7 @@ def page_blocks(html: str) -> list[Block]:
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
             blocks.append(Block(text, linked, boilerplate, article, _is_running(text)))
+            block_around.append(around)
         parts.clear()
         linked = 0
 
@@ -137,7 +177,7 @@ def page_blocks(html: str) -> list[Block]:
             for depth in range(len(open_tags) - 1, -1, -1):
                 if open_tags[depth][0] == tag:
                     del open_tags[depth:]
-                    _, skipped, boilerplate, article = open_tags[-1] if open_tags else ("", False, False, False)
+                    _, skipped, boilerplate, article, around = open_tags[-1] if open_tags else ("", False, False, False, ())
                     break
         elif tag not in _VOID and not attributes.endswith("/"):
             if tag in _RAW:
@@ -146,10 +186,14 @@ def page_blocks(html: str) -> list[Block]:
             elif tag not in _INLINE and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or attributes:
                 boilerplate = boilerplate or _is_boilerplate(tag, attributes, article)
                 skipped, article = skipped or tag in _SKIPPED, article or tag in ("article", "main")
-                open_tags.append((tag, skipped, boilerplate, article))
+                if element := _element(tag, attributes, around, len(elements)):
+                    elements.append(element)
+                    around = element.around
+                open_tags.append((tag, skipped, boilerplate, article, around))
     add(html[at:])
     end_block()
-    return blocks
+    named = _boilerplate_elements(elements, blocks, block_around)
+    return [block._replace(boilerplate=block.boilerplate or not named.isdisjoint(numbers)) for block, numbers in zip(blocks, block_around)]
 
 
 def _first_pass(block: Block) -> bool | None:
