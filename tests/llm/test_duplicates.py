@@ -79,3 +79,9 @@ def test_later_copies_of_a_long_line_go(spark):
     docs = documents(spark, texts)
     assert {r.doc_id: r.lines for r in repeated_lines(docs).collect()} == {1: [2], 2: [0]}
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {**dict(enumerate(texts)), 1: f"other\n{short}\n\nrest", 2: ""}
+
+
+def test_every_later_run_of_two_lines_goes(spark):
+    runs = ["\n".join([" ".join(prose(200 + i, 30)), " ".join(prose(300 + i, 30))]) for i in range(40)]
+    texts = ["\n".join([f"before {i}", runs[i % 40], f"after {i}"]) for i in range(80)]
+    assert {r.doc_id: r.lines for r in repeated_lines(documents(spark, texts)).collect()} == {i: [1, 2] for i in range(40, 80)}

@@ -1,14 +1,12 @@
 """Removal of runs of lines that an earlier document, or the same one earlier on, already has.
 
-Winnowing picks fingerprints among the hashes of consecutive lines: of every
-``WINDOW`` neighbouring hashes the smallest.  Copies of a run pick the same
-ones, so every repeated run of ``RUN_LINES + WINDOW - 1`` lines shares at least
-one.  Each fingerprint is joined with its first place in the corpus, and the
-match is extended line by line in both directions.  A long line is a passage by
-itself: it always is a fingerprint, and a run even if its neighbours differ.
-
-Everything is a DataFrame expression.  A fingerprint that very many documents
-hold is joined with one row, its first place, not with all its other places.
+Every two consecutive lines are a run, and the first place of each run in the
+corpus keeps it.  Longer runs need no search of their own: all their pairs of
+lines repeat as well.  A long line is a passage by itself, and a run even if its
+neighbours differ.
+
+Everything is a DataFrame expression.  A run that very many documents hold is
+joined with one row, its first place, not with all its other places.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from visitlog.sources.storage import materialize
 
 #: Consecutive lines hashed together, and the shortest run that is removed.
 RUN_LINES = 2
-#: Neighbouring hashes of which the smallest becomes a fingerprint.
-WINDOW = 2
 #: Words from which on a line is long.
 LONG_LINE_WORDS = 50
 
@@ -44,46 +40,16 @@ def long_line(line_hash: Column) -> Column:
     return F.coalesce(line_hash.bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
 
-def fingerprints(hashes: Column) -> Column:
-    """Structs (``print``, ``at``): the window minima among the hashes of ``RUN_LINES`` consecutive lines, and all long lines."""
-    none = F.array().cast("array<struct<print:bigint,at:int>>")
-    runs = F.size(hashes) - RUN_LINES + 1
-    grams = F.when(runs < 1, none).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), runs - 1),
-            lambda at: F.struct(F.xxhash64(*[F.get(hashes, at + k) for k in range(RUN_LINES)]).alias("print"), at.alias("at")),
-        )
-    )
-
-    # A text with fewer hashes than a window has one shorter window.
-    def minima(grams: Column) -> Column:
-        windows = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
-        return F.array_distinct(F.transform(windows, lambda at: F.array_min(F.slice(grams, at + 1, WINDOW))))
-
-    placed = F.transform(hashes, lambda line, at: F.struct(line.alias("print"), at.alias("at")))
-    long_lines = F.filter(placed, lambda line: long_line(line["print"]))
-    return F.concat(let(grams, lambda grams: F.when(F.size(grams) > 0, minima(grams)).otherwise(none)), long_lines)
-
-
-def matched_lines(own: Column, first: Column, shift: Column) -> Column:
-    """Lines of ``own`` that equal the lines of ``first`` ``shift`` places earlier and are long or in runs of ``RUN_LINES``."""
-
-    def equal(at: Column) -> Column:
-        return (at >= shift) & (at >= 0) & F.coalesce(F.get(own, at) == F.get(first, at - shift), F.lit(False))
-
-    def starts_run(at: Column) -> Column:
-        found = equal(at)
-        for k in range(1, RUN_LINES):
-            found = found & equal(at + k)
-        return found
+def line_runs(hashes: Column) -> Column:
+    """Structs (``run``, ``at``, ``n_lines``): a hash for all ``RUN_LINES`` consecutive lines, and for every long line."""
 
-    def in_run(at: Column) -> Column:
-        found = starts_run(at) | (long_line(F.get(own, at)) & equal(at))
-        for k in range(1, RUN_LINES):
-            found = found | starts_run(at - k)
-        return found
+    def run(of: Column, at: Column, n_lines: int) -> Column:
+        return F.struct(of.alias("run"), at.cast("int").alias("at"), F.lit(n_lines).alias("n_lines"))
 
-    return F.filter(F.sequence(F.lit(0), F.size(own) - 1), in_run)
+    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - RUN_LINES + 1, F.lit(0)))
+    runs = F.transform(starts, lambda _, at: run(F.xxhash64(*[F.get(hashes, at + k) for k in range(RUN_LINES)]), at, RUN_LINES))
+    long_lines = F.filter(F.transform(hashes, lambda line, at: run(line, at, 1)), lambda line: long_line(line["run"]))
+    return F.concat(runs, long_lines)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -97,26 +63,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     long line.  Rows that repeat a ``doc_id`` count as one document.  Other
     columns are ignored.
 
-    Runs of ``RUN_LINES + WINDOW - 1`` lines or more and lines of
-    ``LONG_LINE_WORDS`` words or more are always found.  Of
-    these, ``WINDOW - 1`` lines at either end can stay if the first place of
-    the nearest fingerprint goes on differently.
+    All runs of ``RUN_LINES`` lines or more and all lines of ``LONG_LINE_WORDS``
+    words or more are found.
     """
     hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), line_hashes(F.col("text")).alias("hashes"))
     has_run = (F.size("hashes") >= RUN_LINES) | F.exists("hashes", long_line)
     lined = materialize(hashed.filter(has_run).dropDuplicates(["doc_id"]), "line-hashes")
-    prints = lined.select("doc_id", F.inline(fingerprints(F.col("hashes"))))
-    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    # A document and an earlier one that share many fingerprints in the same order need one comparison.
-    pairs = (
-        prints.join(firsts.drop("n"), "print")
-        .filter(F.struct("doc_id", "at") != F.col("first"))
-        .select("doc_id", F.col("first.doc_id").alias("first_id"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .distinct()
-    )
-    earlier = lined.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
-    matched = pairs.join(earlier, "first_id").join(lined, "doc_id")
-    lines = matched.select("doc_id", F.explode(matched_lines(F.col("hashes"), F.col("first_hashes"), F.col("shift"))).alias("line"))
+    runs = lined.select("doc_id", F.inline(line_runs(F.col("hashes"))))
+    firsts = runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = runs.join(firsts.drop("n"), "run").filter(F.struct("doc_id", "at") != F.col("first"))
+    lines = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n_lines") - 1)).alias("line"))
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
