@@ -10,6 +10,7 @@ from made_up_text import documents, prose
 from pyspark.sql import functions as F
 
 from visitlog.llm import quality_rules as quality
+from visitlog.llm import vector_search
 from visitlog.llm.page_text import extract_pages, main_text
 from visitlog.llm.source_mix import mix_sources, repeat_documents
 from visitlog.llm.vector_search import nearest_vectors
@@ -123,3 +124,15 @@ def test_nearest_vectors_against_all(spark):
         hits += len(set(answers[q]) & set(best.tolist()))
     assert set(answers) == set(range(0, 3000, 20)) and hits >= 0.9 * 1500
     assert nearest_vectors(spark.createDataFrame(odd, "vec_id long, embedding array<double>"), every=20, k=10).count() == 0
+
+
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 5)  # as many lists as a large table has
+    points = np.random.default_rng(2).normal(size=(6000, 32))  # without clusters
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, every=60, k=10).collect()}
+    scores = points[::60] @ points.T
+    scores[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    true = {(60 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & true) >= 0.95 * len(true)

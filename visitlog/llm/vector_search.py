@@ -5,7 +5,9 @@ its nearest centroid, and also in those of others that are almost as near, so
 that vectors near a boundary are found from both sides.  Lists are found by a
 beam search on a graph that links each centroid to its neighbours.  A query
 visits the lists whose centroids are not much farther from it than the nearest
-few, and every vector found there is compared exactly.
+few, and every vector found there is compared exactly.  How much farther is
+measured on the table itself: some queries are compared with all vectors, and
+the bound is set so that the lists visited hold nearly all their neighbours.
 
 Vectors get one more component that makes all of them equally long; the nearest
 ones by distance are then those with the largest inner product.  Equal vectors
@@ -14,7 +16,7 @@ are filed once, with as many of their smallest ids as one answer can use.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,9 +32,11 @@ SAMPLE_ROWS, MOST_LISTS = 50_000, 4096
 LIST_ROWS, BLOCK_ROWS = 200, 4096
 #: Lists that a vector is filed in, at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 4, 1.1
-#: Lists that a query visits, at least and at most, and how much farther than the last of the former the others may be.
+#: Lists that a query visits at least. Others may be farther than the last of these by a measured ratio.
 #: The nearest alone is no measure: a query can coincide with its centroid.
-LEAST_VISITS, VISITS, VISIT_RATIO = 8, 64, 1.2
+LEAST_VISITS = 8
+#: Queries that the ratio is measured with, and the share of their true neighbours that it has to reach.
+TRIALS, RECALL = 256, 0.99
 
 
 class CentroidGraph:
@@ -43,11 +47,11 @@ class CentroidGraph:
         self.norms = (self.centroids**2).sum(axis=1)
         n = len(centroids)
         ring = (np.arange(n)[:, None] + [1, n - 1]) % n  # keeps the graph in one piece
-        near = [np.argsort(self._distances(x[None], np.arange(n))[0])[1 : degree + 1] for x in self.centroids]
+        near = [np.argsort(self.distances(x[None], np.arange(n))[0])[1 : degree + 1] for x in self.centroids]
         self.links = np.concatenate([np.array(near, dtype=np.int64).reshape(n, -1), ring], axis=1)
         self.entries = np.arange(0, n, max(1, int(np.sqrt(n))))
 
-    def _distances(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def distances(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances of each vector to the nodes, given once for all or for each vector."""
         inner = vectors @ self.centroids[nodes].T if nodes.ndim == 1 else np.einsum("nd,nkd->nk", vectors, self.centroids[nodes])
         return np.maximum((vectors**2).sum(axis=1)[:, None] + self.norms[nodes] - 2 * inner, 0)
@@ -55,11 +59,15 @@ class CentroidGraph:
     def nearest(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest centroids found for each vector and their distances, nearest first."""
         n, beam = len(self.centroids), min(2 * k + 8, len(self.centroids))
+        if beam * self.links.shape[1] >= n:  # a search would look at most centroids, one by one
+            distances = self.distances(vectors, np.arange(n))
+            order = np.argsort(distances, axis=1, kind="stable")[:, :k]
+            return order, np.sqrt(np.take_along_axis(distances, order, axis=1))
         rows = np.arange(len(vectors))
         seen = np.zeros((len(vectors), n + 1), dtype=bool)  # the last column stands for no node
         seen[:, self.entries] = True
         nodes = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        distances = self._distances(vectors, self.entries)
+        distances = self.distances(vectors, self.entries)
         done = np.zeros(nodes.shape, dtype=bool)
         while True:
             order = np.argsort(distances, axis=1, kind="stable")[:, :beam]
@@ -72,7 +80,7 @@ class CentroidGraph:
             links = self.links[nodes[rows, at]]
             fresh = ~seen[rows[:, None], links] & active[:, None]
             seen[rows[:, None], links] |= active[:, None]
-            far = np.where(fresh, self._distances(vectors, links), np.inf)
+            far = np.where(fresh, self.distances(vectors, links), np.inf)
             nodes, distances = np.concatenate([nodes, links], axis=1), np.concatenate([distances, far], axis=1)
             done = np.concatenate([done, ~fresh], axis=1)
 
@@ -136,17 +144,30 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     n_lists = len(centroids)
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
 
-    def lists_for(queries: bool, least: int, most: int, ratio: float):
+    def filed_in(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists nearest to each vector, and in which of them it is filed."""
+        lists, distances = graph.value.nearest(lengthened(rows).astype(np.float32), min(COPIES, n_lists))
+        return lists, distances <= COPY_RATIO * distances[:, :1] + 1e-6
+
+    def visited_by(rows: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """All lists from the nearest on for each query, and which of them it visits."""
+        lists, distances = graph.value.nearest(np.column_stack([rows, np.zeros(len(rows))]).astype(np.float32), n_lists)
+        return lists, distances <= ratio * distances[:, [min(LEAST_VISITS, n_lists) - 1]] + 1e-6
+
+    def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                yield part, part.column("embedding").flatten().to_numpy().reshape(-1, size)
+
+    def in_lists(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, 1024):
-                    part = batch.slice(start, 1024)
-                    rows = part.column("embedding").flatten().to_numpy().reshape(-1, size)
-                    whole = np.column_stack([rows, np.zeros(len(rows))]) if queries else lengthened(rows)
-                    lists, distances = graph.value.nearest(whole.astype(np.float32), min(most, n_lists))
-                    row, place = np.nonzero(distances <= ratio * distances[:, [min(least, n_lists) - 1]] + 1e-6)
+            for part, rows in vectors_of(batches):
+                lists, chosen = choose(rows)
+                row, place = np.nonzero(chosen)
+                for some in np.array_split(np.arange(len(row)), len(row) // 65536 + 1):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lists[row, place].astype(np.int32)), part.column("key").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
+                        [pa.array(lists[row[some], place[some]].astype(np.int32)), *(part.column(x).take(pa.array(row[some])) for x in ("key", "embedding"))],
                         names=["list", "key", "embedding"],
                     )
 
@@ -156,8 +177,36 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     asking = valid.filter(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     # Equal queries share one search.
     searches = materialize(asking.groupBy("embedding").agg(F.min("query_id").alias("key")), "queries")
-    filed = materialize(distinct.select("key", "embedding").mapInArrow(lists_for(False, 1, COPIES, COPY_RATIO), schema), "posting-lists")
-    visits = searches.select("key", "embedding").mapInArrow(lists_for(True, LEAST_VISITS, VISITS, VISIT_RATIO), schema)
+    filed = materialize(distinct.select("key", "embedding").mapInArrow(in_lists(filed_in), schema), "posting-lists")
+
+    trial = searches.orderBy(F.xxhash64("key")).limit(TRIALS).select("embedding").toPandas()["embedding"]
+    if not len(trial):
+        return spark.createDataFrame([], answer)
+    trial = np.stack(trial.to_numpy())
+
+    def needed_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest of a task's vectors for each trial query, and the least ratio with which it visits a list of theirs."""
+        each = np.arange(len(trial))[:, None]
+        best, vectors = np.full((len(trial), k + 1), -np.inf), np.zeros((len(trial), k + 1, size))
+        for _, rows in vectors_of(batches):
+            scores = np.concatenate([best, trial @ rows.T], axis=1)
+            top = np.argpartition(-scores, k, axis=1)[:, : k + 1]
+            held = vectors[each, np.minimum(top, k)]
+            vectors = np.where((top <= k)[:, :, None], held, rows[np.maximum(top - k - 1, 0)])
+            best = scores[each, top]
+        query, place = np.nonzero(np.isfinite(best))
+        if len(query):
+            lists, filed = filed_in(vectors[query, place])
+            far = np.sqrt(graph.value.distances(np.column_stack([trial, np.zeros(len(trial))]).astype(np.float32), np.arange(n_lists)))
+            last = np.sort(far, axis=1)[:, min(LEAST_VISITS, n_lists) - 1]
+            ratio = np.where(filed, far[query[:, None], lists], np.inf).min(axis=1) / np.maximum(last[query], 1e-6)
+            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(best[query, place]), pa.array(ratio.astype(np.float64))], names=["trial", "score", "ratio"])
+
+    of_trial = Window.partitionBy("trial").orderBy(F.desc("score"))
+    ratios = distinct.select("embedding").mapInArrow(needed_ratios, "trial long, score double, ratio double")
+    true = ratios.withColumn("place", F.row_number().over(of_trial)).filter(F.col("place") <= k + 1).select("ratio").toPandas()["ratio"]
+    ratio = max(1.0, float(np.quantile(true, RECALL, method="higher")))
+    visits = searches.select("key", "embedding").mapInArrow(in_lists(lambda rows: visited_by(rows, ratio)), schema)
 
     # A long list is dealt into blocks, and its queries go to each of them.
     blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
