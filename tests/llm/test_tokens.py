@@ -55,6 +55,13 @@ def test_files_hold_all_ids_in_order(spark, workdir):
         start += len(own)
 
 
+def test_documents_without_an_id_come_first(spark, workdir):
+    docs = documents(spark, TEXTS[3:6]).withColumn("doc_id", F.when(F.col("doc_id") != 1, F.col("doc_id")))
+    write_token_files(docs, os.path.join(FOLDER, "word_bpe_49k.json"), f"{workdir}/tokens", end_id=2)
+    got = read_token_files(spark, f"{workdir}/tokens").orderBy("start").collect()
+    assert [(r.doc_id, r.ids_crc32) for r in got] == [(i, crc([*ids("word_bpe_49k.json", TEXTS[3 + at]), 2])) for i, at in ((None, 1), (0, 0), (2, 2))]
+
+
 def test_files_of_an_empty_table(spark, workdir):
     write_token_files(documents(spark, TEXTS).limit(0), os.path.join(FOLDER, "word_bpe_49k.json"), f"{workdir}/none", end_id=2)
     assert read_token_files(spark, f"{workdir}/none").count() == 0

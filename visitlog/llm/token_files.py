@@ -8,7 +8,7 @@ A corpus is a folder of file pairs and a Parquet table ``files``:
 ``<name>.docs``
     for each document its id and the position of its first token within the
     ``.ids`` file, and at last (-1, number of tokens), all signed 64-bit
-    integers;
+    integers; a document without an id has the smallest such integer instead;
 ``files``
     one row per pair: ``part`` (order), ``name``, ``n_docs``, ``n_tokens``,
     ``base`` (tokens in all pairs before it) and ``id_bytes``.
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,10 @@ from visitlog.llm.text_hashing import slices
 from visitlog.llm.word_encoder import id_encoder, id_type
 
 
+#: Stands in files for a missing document id.
+NO_ID = -(2**63)
+
+
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's address; a plain path is a local or mounted one."""
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -43,6 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """Write the ids of every text of ``docs`` (``doc_id``, ``text``) in ascending ``doc_id`` order.
 
     ``end_id`` follows each document.  Null and empty texts hold just that id;
+    documents whose ``doc_id`` is null come first, and are read as such again;
     repeated rows are written each; an empty table gives an empty ``files``
     table; other columns are ignored.  ``folder`` must not exist and must be
     reachable from all executors.
@@ -72,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     sizes = np.array([len(x) // kind.itemsize + 1 for x in packed], dtype=np.int64)
                     starts = n_tokens + np.cumsum(sizes) - sizes
                     ids.write(b"".join(part for x in packed for part in (x, end)))
-                    places.write(np.column_stack([rows.column("doc_id").to_numpy(), starts]).astype("<i8").tobytes())
+                    places.write(np.column_stack([pc.fill_null(rows.column("doc_id"), NO_ID).to_numpy(), starts]).astype("<i8").tobytes())
                     n_docs += len(packed)
                     n_tokens += int(sizes.sum())
                 batch = next(batches, None)
@@ -119,8 +125,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     some = places[at : at + 10_001]
                     starts, stops = some[:-1, 1], some[1:, 1]
                     sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts, stops)]
-                    columns = [some[:-1, 0], row["base"] + starts, stops - starts, np.array(sums, dtype=np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    doc_ids = pa.array(np.ascontiguousarray(some[:-1, 0]), mask=some[:-1, 0] == NO_ID)
+                    columns = [row["base"] + starts, stops - starts, np.array(sums, dtype=np.int64)]
+                    yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(np.ascontiguousarray(x)) for x in columns)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     files = spark.read.parquet(f"{folder}/files")
     n_files = max(1, files.count())
