@@ -15,6 +15,7 @@ from visitlog.llm.sequence_packing import pack_sequences
 from visitlog.llm.source_mix import mix_sources
 from visitlog.llm.token_counts import count_tokens
 from visitlog.llm.token_files import read_token_files, write_token_files
+from visitlog.llm.vector_duplicates import near_duplicate_vectors
 from visitlog.llm.vector_search import nearest_vectors
 from visitlog.sources.storage import fresh_dir
 from visitlog.sources.tables import read_table
@@ -78,3 +79,8 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_vectors(read_table(spark, tables, "embeddings"), every=20, k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group and number of links of every embedding."""
+    return near_duplicate_vectors(read_table(spark, tables, "embeddings"))
