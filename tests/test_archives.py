@@ -96,3 +96,23 @@ def test_stage_all_releases_counts_add_up(spark):
     both = {r.key: r.n for r in releases.monthly_visits_to_all_releases(spark, where).collect()}
     alone = {r.key: r.n for r in reports.monthly_visits_to(spark, where).collect()}
     assert all(both[k] >= n for k, n in alone.items())
+
+
+def test_compression_methods_long_lines_and_damage(spark, monkeypatch):
+    monkeypatch.setattr("visitlog.sources.archives.BLOCK", 64)
+    # made-up members: a line longer than many blocks, letters cut by a block's end, no text, only line ends
+    members = {"long.csv": "h\n" + "é" * 5000 + "\r\nx\n", "empty.csv": "", "ends.csv": "\n\n\n", "open.csv": "h\nlast"}
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", method) as zf:
+            for name, text in members.items():
+                zf.writestr(name, text)
+        rows = [("a.zip", bytearray(buf.getvalue())), ("none.zip", None)]
+        lines = archive_lines(spark.createDataFrame(rows, "archive_name string, content binary")).collect()
+        for name, text in members.items():
+            assert [r.line for r in sorted(lines, key=lambda r: r.line_no) if r.member == name] == text.removesuffix("\n").split("\n") * bool(text)
+    at = buf.getvalue().index(b"BZh") + 20
+    broken = bytearray(buf.getvalue())
+    broken[at] ^= 255
+    with pytest.raises(Exception):
+        archive_lines(spark.createDataFrame([("a.zip", broken)], "archive_name string, content binary")).collect()

@@ -167,7 +167,7 @@ def test_zip_files_and_union(spark, workdir):
     with zipfile.ZipFile(os.path.join(folder, "two.zip"), "w") as zf:
         zf.writestr("b.csv", "\r\n".join(expand(r) for r in [HEADER, *B_ROWS]) + "\r\n")
     zipped = scan_zip_logs(spark, folder)
-    assert zipped.count() == 15
+    assert zipped.count() == 16 and zipped.where("line = ''").count() == 1
     both = union_logs(zipped.select("line"), zipped.select("line"))
     assert {r.key: r.n for r in report_result(parse_visits(both), "month").collect()} == {
         k: 2 * v for k, v in EXPECTED["month"].items()

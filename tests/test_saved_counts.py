@@ -64,3 +64,9 @@ def test_ranking_and_merge(spark):
     fresh = spark.createDataFrame([("doe_jan_a", 1), ("new_key_", 4)], "key string, n bigint")
     totals = {r.key: r.n for r in visitor_totals(accepted, fresh).collect()}
     assert totals == {"doe_jan_a": 8, "": 17, "big": 3000000000, "east--wing": -2, "roe_sam_": 2, "new_key_": 4}
+
+
+def test_rows_written_at_different_times_all_count(spark):
+    later = frame(spark).where("run_id = 3 AND line_no = 1").selectExpr("* EXCEPT (written_at)", "written_at + INTERVAL 1 DAY AS written_at")
+    accepted = accepted_lines(checked_lines(frame(spark).union(later).union(later)))
+    assert sorted((r.key, r.n) for r in accepted.where("run_id = 3").collect()) == [("doe_jan_a", 2), ("roe_sam_", 2), ("roe_sam_", 2)]

@@ -16,6 +16,8 @@ from visitlog.sources import storage
 from visitlog.sources.lines import scan_logs, union_logs
 from visitlog.sources.tables import archives, log_lines
 
+#: File names that don't end in .zip, as a Hadoop glob pattern.
+NOT_ZIPPED = "{*[!p],*[!i]p,*[!z]ip,*[!.]zip,p,ip,zip}"
 RANKINGS = [name for name, report in REPORTS.items() if report.ranked]
 
 
@@ -69,7 +71,7 @@ def store_all_reports(records: DataFrame, counts_dir: str, output: str) -> DataF
 
 def run_all_reports_on_files(spark: SparkSession, inputs: Sequence[str] | str, counts_dir: str, output: str) -> DataFrame:
     """All reports over the text files and ``.zip`` archives in the ``inputs`` folders."""
-    plain = scan_logs(spark, inputs).where(~F.col("file_name").endswith(".zip"))
+    plain = scan_logs(spark, inputs, NOT_ZIPPED)
     return store_all_reports(union_logs(plain.select("line"), scan_zip_logs(spark, inputs).select("line")), counts_dir, output)
 
 

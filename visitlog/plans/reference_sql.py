@@ -238,7 +238,7 @@ GROUP BY 1
 """
 
 _SAVED = r"""
-saved AS (SELECT DISTINCT run_id, report, shard, line_no, line FROM count_lines),
+saved AS (SELECT DISTINCT run_id, report, shard, line_no, line, written_at FROM count_lines),
 checked AS (
   SELECT *,
     CASE WHEN line = '' THEN 'blank'

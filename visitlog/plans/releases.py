@@ -107,11 +107,11 @@ def archive_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_zip_logs(spark: SparkSession, paths) -> DataFrame:
     """Record lines of every log member of the ZIP files under ``paths``.
 
-    ``file_name`` is the member path; each member's first line and blank
-    lines are dropped; ``__MACOSX/`` entries are not logs.
+    ``file_name`` is the member path; each member's first line is dropped,
+    blank lines stay; ``__MACOSX/`` entries are not logs.
     """
     records = archive_records(read_archive_files(spark, paths))
-    return records.where(F.col("line") != "").select(F.col("member").alias("file_name"), "line_no", "line")
+    return records.select(F.col("member").alias("file_name"), "line_no", "line")
 
 
 def staged_records(log: DataFrame, arch: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Zipped releases: list members and expand them into lines on the executors.
 
-An archive cannot be split, so each one is opened whole by the task that
-holds its row; tasks work on different archives in parallel.  Members are
-decompressed in 1 MiB blocks and lines leave the task in Arrow batches of at
-most :data:`BATCH_ROWS` rows, so memory stays bounded by one archive plus one
-block, however large its members are.  This is the only place Python touches
+An archive is one row, so a single task opens it.  That task only cuts it into
+its members, still compressed; they are then dealt out, and each one is
+unpacked by a task of its own, in blocks of 1 MiB that leave as Arrow batches.
+A member's text is therefore never held as a whole, and the members of a large
+archive are unpacked side by side.  This is the only place where Python touches
 row data: ZIP decoding has no Spark built-in.
 
 Members whose path starts with ``__MACOSX/`` are resource-fork junk, not
@@ -15,127 +15,132 @@ and the empty text after a final terminator is not a line.
 
 from __future__ import annotations
 
+import bz2
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 JUNK_PREFIX = "__MACOSX/"
 BLOCK = 1 << 20
-BATCH_ROWS = 65536
+#: Bytes before a member's name and extra field, whose lengths are the last two numbers there.
+LOCAL_HEADER = struct.Struct("<26xHH")
 
-MEMBER_SCHEMA = (
-    "archive_name string, member string, is_dir boolean, junk boolean, n_bytes bigint, n_lines bigint, n_blank bigint, crlf boolean"
-)
 LINE_SCHEMA = "archive_name string, member string, line_no int, line string"
-
-_MEMBER_ARROW = pa.schema(
+_ENTRIES = pa.schema(
     [
         ("archive_name", pa.string()),
         ("member", pa.string()),
         ("is_dir", pa.bool_()),
         ("junk", pa.bool_()),
         ("n_bytes", pa.int64()),
-        ("n_lines", pa.int64()),
-        ("n_blank", pa.int64()),
-        ("crlf", pa.bool_()),
+        ("method", pa.int32()),
+        ("checksum", pa.int64()),
+        ("packed", pa.binary()),
     ]
 )
-_LINE_ARROW = pa.schema(
-    [("archive_name", pa.string()), ("member", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
-)
+_ENTRY_SCHEMA = "archive_name string, member string, is_dir boolean, junk boolean, n_bytes bigint, method int, checksum bigint, packed binary"
 
 
-def is_junk(member: str) -> bool:
-    return member.startswith(JUNK_PREFIX)
-
-
-def _archives(batches: Iterator[pa.RecordBatch]):
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of archives. Only logs keep their ``packed`` bytes."""
     for batch in batches:
-        names = batch.column("archive_name")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            content = contents[i]
+        for name, content in zip(batch.column("archive_name").to_pylist(), batch.column("content")):
             if not content.is_valid:
                 continue
-            yield names[i].as_py(), zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
+            buffer = content.as_buffer()
+            with zipfile.ZipFile(pa.BufferReader(buffer)) as archive:
+                for info in archive.infolist():
+                    junk, packed = info.filename.startswith(JUNK_PREFIX), None
+                    if not junk and not info.is_dir():
+                        if info.flag_bits & 1:
+                            raise zipfile.BadZipFile(f"{name}: {info.filename} is encrypted")
+                        start = info.header_offset + LOCAL_HEADER.size + sum(LOCAL_HEADER.unpack_from(buffer, info.header_offset))
+                        packed = buffer.slice(start, info.compress_size).to_pybytes()
+                    row = (name, info.filename, info.is_dir(), junk, info.file_size, info.compress_type, info.CRC, packed)
+                    yield pa.RecordBatch.from_arrays([pa.array([x], field.type) for x, field in zip(row, _ENTRIES)], schema=_ENTRIES)
+
+
+def _entries(archives: DataFrame) -> DataFrame:
+    """One row per member, dealt out so that tasks share the members of an archive."""
+    cut = archives.select("archive_name", "content").mapInArrow(_cut, _ENTRY_SCHEMA)
+    return cut.repartition("archive_name", "member")
+
+
+def _blocks(entry: dict) -> Iterator[bytes]:
+    """The unpacked bytes of a member, some at a time."""
+    packed, name, checksum = entry["packed"], f"{entry['archive_name']}: {entry['member']}", 0
+    if entry["method"] == zipfile.ZIP_STORED:
+        blocks = (packed[start : start + BLOCK] for start in range(0, len(packed), BLOCK))
+    elif entry["method"] == zipfile.ZIP_DEFLATED:
+        blocks = _inflated(packed)
+    elif entry["method"] == zipfile.ZIP_BZIP2:
+        blocks = iter([bz2.decompress(packed)])
+    else:
+        raise NotImplementedError(f"{name} has compression method {entry['method']}")
+    for block in blocks:
+        checksum = zlib.crc32(block, checksum)
+        yield block
+    if checksum != entry["checksum"]:
+        raise zipfile.BadZipFile(f"{name} is damaged")
+
+
+def _inflated(packed: bytes) -> Iterator[bytes]:
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    while packed and not stream.eof:
+        yield stream.decompress(packed, BLOCK)
+        packed = stream.unconsumed_tail
+    yield stream.flush()
+
+
+def _lines(entry: dict) -> Iterator[pa.Array]:
+    """The lines of a member, as many at a time as a block holds."""
+    held: list[bytes] = []
+    for block in _blocks(entry):
+        whole, newline, rest = block.rpartition(b"\n")
+        if newline:
+            text = b"".join([*held, whole]).decode("utf-8", errors="replace")
+            yield pc.split_pattern(pa.array([text], pa.large_string()), "\n").flatten().cast(pa.string())
+            held = []
+        held.append(rest)
+    if last := b"".join(held):
+        yield pa.array([last.decode("utf-8", errors="replace")])
 
 
-def _line_profile(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[int | None, int | None, bool | None]:
-    """Lines, blank lines, and whether any line ends with ``\\r``; nothing for folders and junk."""
-    if info.is_dir() or is_junk(info.filename):
-        return None, None, None
-    n_lines = n_blank = 0
-    crlf = False
-    with zf.open(info) as lines:
-        for line in lines:
-            text = line.removesuffix(b"\n")
-            n_lines += 1
-            n_blank += text in (b"", b"\r")
-            crlf = crlf or text.endswith(b"\r")
-    return n_lines, n_blank, crlf
-
-
-def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, zf in _archives(batches):
-        with zf:
-            infos = zf.infolist()
-            profiles = [_line_profile(zf, info) for info in infos]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "archive_name": [name] * len(infos),
-                    "member": [info.filename for info in infos],
-                    "is_dir": [info.is_dir() for info in infos],
-                    "junk": [is_junk(info.filename) for info in infos],
-                    "n_bytes": [info.file_size for info in infos],
-                    "n_lines": [n_lines for n_lines, _, _ in profiles],
-                    "n_blank": [n_blank for _, n_blank, _ in profiles],
-                    "crlf": [crlf for _, _, crlf in profiles],
-                },
-                schema=_MEMBER_ARROW,
-            )
-
-
-def _member_lines(fh) -> Iterator[str]:
-    carry = b""
-    while True:
-        block = fh.read(BLOCK)
-        if not block:
-            break
-        parts = (carry + block).split(b"\n")
-        carry = parts.pop()
-        for part in parts:
-            yield part.decode("utf-8", errors="replace")
-    if carry:
-        yield carry.decode("utf-8", errors="replace")
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            entry = batch.slice(row, 1).to_pylist()[0]
+            done = 0
+            for lines in _lines(entry):
+                names = [pa.repeat(pa.scalar(entry[name], pa.string()), len(lines)) for name in ("archive_name", "member")]
+                numbers = pa.array(np.arange(done, done + len(lines), dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([*names, numbers, lines], names=["archive_name", "member", "line_no", "line"])
+                done += len(lines)
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buf: dict[str, list] = {"archive_name": [], "member": [], "line_no": [], "line": []}
-
-    def flush():
-        out = pa.RecordBatch.from_pydict(buf, schema=_LINE_ARROW)
-        for v in buf.values():
-            v.clear()
-        return out
-
-    for name, zf in _archives(batches):
-        with zf:
-            for info in zf.infolist():
-                if info.is_dir() or is_junk(info.filename):
-                    continue
-                with zf.open(info) as fh:
-                    for no, line in enumerate(_member_lines(fh)):
-                        buf["archive_name"].append(name)
-                        buf["member"].append(info.filename)
-                        buf["line_no"].append(no)
-                        buf["line"].append(line)
-                        if len(buf["line"]) >= BATCH_ROWS:
-                            yield flush()
-    if buf["line"]:
-        yield flush()
+def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines, blank lines, and whether any line ends with ``\\r``; nothing for folders and junk."""
+    for batch in batches:
+        profiles = []
+        for row in range(batch.num_rows):
+            entry = batch.slice(row, 1).to_pylist()[0]
+            n_lines, n_blank, crlf = 0, 0, False
+            for lines in _lines(entry) if entry["packed"] is not None else ():
+                n_lines += len(lines)
+                n_blank += pc.sum(pc.is_in(lines, pa.array(["", "\r"]))).as_py()
+                crlf = crlf or pc.any(pc.ends_with(lines, "\r")).as_py()
+            profiles.append((n_lines, n_blank, crlf) if entry["packed"] is not None else (None, None, None))
+        found = [pa.array(x, kind) for x, kind in zip(zip(*profiles), (pa.int64(), pa.int64(), pa.bool_()))]
+        if found:
+            same = ["archive_name", "member", "is_dir", "junk", "n_bytes"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in same), *found], names=[*same, "n_lines", "n_blank", "crlf"])
 
 
 def read_archive_files(spark, paths) -> DataFrame:
@@ -155,9 +160,10 @@ def read_archive_files(spark, paths) -> DataFrame:
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive: its kind and size, and for logs lines, blank lines and line endings."""
-    return archives.select("archive_name", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)
+    schema = "archive_name string, member string, is_dir boolean, junk boolean, n_bytes bigint, n_lines bigint, n_blank bigint, crlf boolean"
+    return _entries(archives).mapInArrow(_profile_rows, schema)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every line of every kept member, line 0 included, final ``\\r`` kept."""
-    return archives.select("archive_name", "content").mapInArrow(_line_rows, LINE_SCHEMA)
+    return _entries(archives).where("packed IS NOT NULL").mapInArrow(_line_rows, LINE_SCHEMA)

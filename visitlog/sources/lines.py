@@ -9,10 +9,9 @@ Two inputs are supported:
 
 * the stored ``log_lines`` table, where the line position is a column;
 * plain text files, read with Spark's text source.  A text file has no line
-  numbers, so the first line of each file is found as the first row Spark
-  reads from the split that starts at byte 0: ``monotonically_increasing_id``
-  numbers rows within each task, and a small per-file aggregate of those ids
-  marks the header without shuffling the lines themselves.
+  numbers, so every part of a file gets a task of its own, and the first line
+  of a file is the first row of the task whose part starts at byte 0.  The
+  text is read once, and no line is shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlog.functions.fields import strip_final_cr
+from visitlog.sources.storage import total_bytes
+
+#: Parts of files are not made smaller than this.
+LEAST_PART = 4 << 20
 
 
 def all_lines(log_lines: DataFrame) -> DataFrame:
@@ -53,11 +56,12 @@ def file_landings(log_lines: DataFrame) -> DataFrame:
     return log_lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
 
-def _text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def _text_lines(spark: SparkSession, paths: Sequence[str] | str, name_pattern: str = "*") -> DataFrame:
     """Lines split on ``\\n`` only, so a lone ``\\r`` inside a line stays put."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (
         spark.read.option("lineSep", "\n")
+        .option("pathGlobFilter", name_pattern)
         .text(paths)
         .select(
             F.col("_metadata.file_path").alias("_path"),
@@ -73,25 +77,32 @@ def scan_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     return _text_lines(spark, paths).select("file_name", "line")
 
 
-def scan_logs(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def _reading_parts_apart(spark: SparkSession, paths: Sequence[str] | str) -> SparkSession:
+    """A session whose scans of ``paths`` never put two files, or parts of one, into the same task.
+
+    Spark fills a task with small files up to the size of the largest part.  If
+    opening a file is said to cost as much as that, each part fills a task.
+    """
+    most = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    part = min(most, max(LEAST_PART, total_bytes(spark, paths) // spark.sparkContext.defaultParallelism))
+    session = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(setting, str(part))
+    return session
+
+
+def scan_logs(spark: SparkSession, paths: Sequence[str] | str, name_pattern: str = "*") -> DataFrame:
     """Record lines of plain text release files: ``file_name, line``.
 
     Drops exactly the first line of every file, blank or not, and blank lines;
-    keeps repeats.  A row number is unique within one scan, so the few header
-    rows are found by it alone.
+    keeps repeats.  Only files whose names match ``name_pattern`` are read.
     """
-    lines = _text_lines(spark, paths).withColumn("_row", F.monotonically_increasing_id())
-    headers = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("_path")
-        .agg(F.min("_row").alias("_row"))
-        .select("_row")
-    )
-    return (
-        lines.join(headers, "_row", "left_anti")
-        .where(F.col("line") != "")
-        .select("file_name", "line")
-    )
+    lines = _text_lines(_reading_parts_apart(spark, paths), paths, name_pattern)
+    row_of_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    marked = lines.withColumn("_header", (F.col("_block") == 0) & (row_of_task == 0))
+    records = marked.where(~F.col("_header") & (F.col("line") != "")).select("file_name", "line")
+    # The union with no rows gives the result the settings of the caller's session.
+    return spark.sql("SELECT '' AS file_name, '' AS line WHERE false").union(records)
 
 
 def union_logs(*lines: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def checked_lines(count_lines: DataFrame) -> DataFrame:
-    """Distinct stored lines with ``key``, ``n`` and ``reason`` (NULL when valid)."""
+    """Stored lines with ``key``, ``n`` and ``reason`` (NULL when valid).
+
+    Rows equal in all columns, ``written_at`` included, are one line that was stored twice.
+    """
     line = F.col("line")
     tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"), F.lit("")))
     count_text = F.substring_index(line, "\t", -1)
@@ -27,7 +30,7 @@ def checked_lines(count_lines: DataFrame) -> DataFrame:
         .when(tabs >= 2, F.lit("extra_tab"))
         .when(~count_text.rlike(INTEGER_TEXT) | parsed.isNull(), F.lit("bad_count"))
     )
-    distinct = count_lines.select("run_id", "report", "shard", "line_no", "line").distinct()
+    distinct = count_lines.select("run_id", "report", "shard", "line_no", "line", "written_at").distinct()
     return distinct.select(
         "run_id",
         "report",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def total_bytes(spark: SparkSession, paths: Sequence[str] | str) -> int:
+    """Size of all files under ``paths``, which may hold glob patterns."""
+    total = 0
+    for pattern in [paths] if isinstance(paths, str) else paths:
+        for path in glob_paths(spark, pattern):
+            fs, jpath = _hadoop(spark, path)
+            total += fs.getContentSummary(jpath).getLength()
+    return total
+
+
 def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 32) -> None:
     """Rename many files concurrently (metadata operations only)."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
