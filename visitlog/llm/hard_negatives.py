@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlog.llm.hilbert_curve import curve_places
-from visitlog.llm.vectors import usable
+from visitlog.llm.vectors import NO_ID, Leaders, usable
 from visitlog.sources.storage import materialize
 
 #: Rows of a block, at most.
@@ -39,30 +39,6 @@ ANCHORS = 2048
 CURVE_AXES, CURVE_BITS = 12, 5
 
 _STREAM = "shelf int, part int, block long, label long, ids array<long>, rows binary, low array<long>, high array<long>, scores array<long>"
-_NONE = np.iinfo(np.int64).max
-
-
-class Leaders:
-    """The best hits so far of several searches: highest score first, ties to the smaller id."""
-
-    def __init__(self, floors: np.ndarray, k: int):
-        self.scores = np.repeat(floors[:, None] - 1, k, axis=1)
-        self.ids = np.full(self.scores.shape, _NONE)
-
-    def least(self) -> np.ndarray:
-        """The score that a hit must have to be of use."""
-        return self.scores[:, -1]
-
-    def offer(self, searches: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        if not len(searches):
-            return
-        k, touched = self.scores.shape[1], np.unique(searches)
-        searches = np.concatenate([searches, np.repeat(touched, k)])
-        scores = np.concatenate([scores, self.scores[touched].ravel()])
-        ids = np.concatenate([ids, self.ids[touched].ravel()])
-        order = np.lexsort([ids, -scores, searches])
-        best = order[np.searchsorted(searches[order], touched)[:, None] + np.arange(k)]
-        self.scores[touched], self.ids[touched] = scores[best], ids[best]
 
 
 def reach(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +201,7 @@ class _Search:
         self.leaders.offer(searches[search], scores[own[search], column], ids[column])
 
     def results(self) -> Iterator[pa.RecordBatch]:
-        search, place = np.nonzero(self.leaders.ids != _NONE)
+        search, place = np.nonzero(self.leaders.ids != NO_ID)
         columns = (self.ids[self.of[search]], self.place[search].astype(np.int32), self.leaders.ids[search, place], self.leaders.scores[search, place])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["anchor_id", "positive", "vec_id", "score"])
 

@@ -9,6 +9,10 @@ few, and every vector found there is compared exactly.  How much farther is
 measured on the table itself: some queries are compared with all vectors, and
 the bound is set so that the lists visited hold nearly all their neighbours.
 
+Neighbouring lists stand on one shelf.  A query goes once to each shelf with
+lists that it visits, and brings back one answer from there, so rows follow the
+number of queries however many lists they visit.
+
 Vectors get one more component that makes all of them equally long; the nearest
 ones by distance are then those with the largest inner product.  Equal vectors
 are filed once, with as many of their smallest ids as one answer can use.
@@ -16,20 +20,23 @@ are filed once, with as many of their smallest ids as one answer can use.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlog.llm.vectors import NO_ID, Leaders, runs
 from visitlog.sources.storage import materialize
 
 #: Vectors that the centroids are fitted on, and centroids, at most; both are held by the driver and every task.
 SAMPLE_ROWS, MOST_LISTS = 50_000, 4096
-#: Vectors for each list that is aimed at, and those of a list compared in one task.
-LIST_ROWS, BLOCK_ROWS = 200, 4096
+#: Vectors for each list that is aimed at.
+LIST_ROWS = 200
+#: Shelves at least, and vectors on each beyond that; queries that are compared there at once, about.
+SHELVES, SHELF_ROWS, PART_QUERIES = 16, 1 << 20, 4096
 #: Lists that a vector is filed in, at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 4, 1.1
 #: Lists that a query visits at least. Others may be farther than the last of these by a measured ratio.
@@ -105,6 +112,47 @@ def fit_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return centroids[sizes * 8 * n >= len(sample)]
 
 
+def shelve(centroids: np.ndarray, n: int) -> np.ndarray:
+    """The shelf of each list: ``n`` runs of about as many lists, neighbours together."""
+    if n >= len(centroids):
+        return np.arange(len(centroids))
+    middles = fit_centroids(centroids, n)
+    nearest = np.argmin((middles**2).sum(axis=1) - 2 * centroids @ middles.T, axis=1)
+    shelf = np.empty(len(centroids), dtype=np.int64)
+    shelf[np.argsort(nearest, kind="stable")] = np.arange(len(centroids)) * n // len(centroids)
+    return shelf
+
+
+class Visitors:
+    """Queries at a shelf, and the best that they have found there so far."""
+
+    def __init__(self, queries: pa.Table, size: int, k: int):
+        self.keys = queries.column("key").to_numpy()
+        self.rows = queries.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        lists = queries.column("lists").combine_chunks()
+        visited, by = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        order = np.argsort(visited, kind="stable")
+        self.visited, self.by = visited[order], by[order]
+        self.leaders = Leaders(np.full(len(self.keys), -np.inf), k)
+
+    def read(self, number: int, vectors: pa.RecordBatch) -> None:
+        """Compare vectors of a list with the queries that visit it."""
+        queries = self.by[slice(*np.searchsorted(self.visited, [number, number + 1]))]
+        if not len(queries):
+            return
+        k, keys = self.leaders.scores.shape[1], vectors.column("key").to_numpy()
+        scores = self.rows[queries] @ vectors.column("embedding").flatten().to_numpy().reshape(len(keys), -1).T
+        least = self.leaders.least()[queries]
+        if len(keys) > k:
+            least = np.maximum(least, np.partition(scores, len(keys) - k, axis=1)[:, len(keys) - k])
+        query, row = np.nonzero(scores >= least[:, None])
+        self.leaders.offer(queries[query], scores[query, row], keys[row])
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        query, place = np.nonzero(self.leaders.ids != NO_ID)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (self.keys[query], self.leaders.ids[query, place], self.leaders.scores[query, place])], names=["search", "key", "score"])
+
+
 def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
@@ -132,52 +180,45 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     few = valid.select("vec_id", "embedding").distinct().withColumn("place", F.row_number().over(ids)).filter(F.col("place") <= k + 1)
     distinct = materialize(few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("key", F.col("ids")[0]), "vectors")
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    # As many rows as fit the sample are expected to pass, so no task has to choose among those of others.
+    passing = F.pmod(F.xxhash64("key"), F.lit(total)) < SAMPLE_ROWS
+    sample = distinct.filter(passing).select("key", "embedding").toPandas().sort_values("key")["embedding"]
 
     def lengthened(rows: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(longest - (rows**2).sum(axis=1), 0))
         return np.column_stack([rows, rest])
 
-    sample = lengthened(np.stack(sample.to_numpy()))
+    sample = lengthened(np.stack(sample.to_numpy())) if len(sample) else np.zeros((1, size + 1))
     n_lists = min(MOST_LISTS, max(1, total // LIST_ROWS), len(sample))
     centroids = fit_centroids(sample, n_lists)
     n_lists = len(centroids)
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
+    shelf = shelve(centroids, max(SHELVES, total // SHELF_ROWS))
+    n_shelves = int(shelf.max()) + 1
 
     def filed_in(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists nearest to each vector, and in which of them it is filed."""
         lists, distances = graph.value.nearest(lengthened(rows).astype(np.float32), min(COPIES, n_lists))
         return lists, distances <= COPY_RATIO * distances[:, :1] + 1e-6
 
-    def visited_by(rows: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """All lists from the nearest on for each query, and which of them it visits."""
-        lists, distances = graph.value.nearest(np.column_stack([rows, np.zeros(len(rows))]).astype(np.float32), n_lists)
-        return lists, distances <= ratio * distances[:, [min(LEAST_VISITS, n_lists) - 1]] + 1e-6
-
     def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 yield part, part.column("embedding").flatten().to_numpy().reshape(-1, size)
 
-    def in_lists(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, rows in vectors_of(batches):
-                lists, chosen = choose(rows)
-                row, place = np.nonzero(chosen)
-                for some in np.array_split(np.arange(len(row)), len(row) // 65536 + 1):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(lists[row[some], place[some]].astype(np.int32)), *(part.column(x).take(pa.array(row[some])) for x in ("key", "embedding"))],
-                        names=["list", "key", "embedding"],
-                    )
-
-        return assign
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in vectors_of(batches):
+            lists, chosen = filed_in(rows)
+            row, place = np.nonzero(chosen)
+            lists = lists[row, place]
+            columns = [pa.array(shelf[lists].astype(np.int32)), pa.array(lists.astype(np.int32)), *(part.column(x).take(pa.array(row)) for x in ("key", "embedding"))]
+            yield pa.RecordBatch.from_arrays(columns, names=["shelf", "list", "key", "embedding"])
 
-    schema = "list int, key long, embedding array<double>"
     asking = valid.filter(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     # Equal queries share one search.
     searches = materialize(asking.groupBy("embedding").agg(F.min("query_id").alias("key")), "queries")
-    filed = materialize(distinct.select("key", "embedding").mapInArrow(in_lists(filed_in), schema), "posting-lists")
+    filed = materialize(distinct.select("key", "embedding").mapInArrow(file, "shelf int, list int, key long, embedding array<double>"), "posting-lists")
 
     trial = searches.orderBy(F.xxhash64("key")).limit(TRIALS).select("embedding").toPandas()["embedding"]
     if not len(trial):
@@ -206,27 +247,46 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     ratios = distinct.select("embedding").mapInArrow(needed_ratios, "trial long, score double, ratio double")
     true = ratios.withColumn("place", F.row_number().over(of_trial)).filter(F.col("place") <= k + 1).select("ratio").toPandas()["ratio"]
     ratio = max(1.0, float(np.quantile(true, RECALL, method="higher")))
-    visits = searches.select("key", "embedding").mapInArrow(in_lists(lambda rows: visited_by(rows, ratio)), schema)
-
-    # A long list is dealt into blocks, and its queries go to each of them.
-    blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
-    postings = filed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    every_block = blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    asked = visits.join(every_block, "list")
-
-    def compare(queries: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(postings):
-            postings = postings.sort_values("key")
-            keys, rows = postings["key"].to_numpy(), np.stack(postings["embedding"].to_numpy())
-            for start in range(0, len(queries), 1024):
-                some = queries.iloc[start : start + 1024]
-                scores = np.stack(some["embedding"].to_numpy()) @ rows.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                found.append(pd.DataFrame({"search": np.repeat(some["key"].to_numpy(), best.shape[1]), "key": keys[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"search": [], "key": [], "score": []})
-
-    near = asked.groupBy("list", "block").cogroup(postings.groupBy("list", "block")).applyInPandas(compare, "search long, key long, score double")
+    far = np.sqrt(graph.value.distances(np.column_stack([trial, np.zeros(len(trial))]).astype(np.float32), np.arange(n_lists)))
+    last = np.sort(far, axis=1)[:, [min(LEAST_VISITS, n_lists) - 1]]
+    # Room for queries that visit more lists than those that were tried.
+    most = min(n_lists, 2 * int((far <= ratio * last + 1e-6).sum(axis=1).max()))
+    parts = math.ceil(searches.count() / (n_shelves * PART_QUERIES))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each query and shelf with lists that it visits; queries that start from the same shelf stay together."""
+        for part, rows in vectors_of(batches):
+            lists, distances = graph.value.nearest(np.column_stack([rows, np.zeros(len(rows))]).astype(np.float32), most)
+            row, place = np.nonzero(distances <= ratio * distances[:, [min(LEAST_VISITS, n_lists) - 1]] + 1e-6)
+            visited = lists[row, place]
+            order = np.lexsort([visited, shelf[visited], row])
+            row, visited = row[order], visited[order]
+            first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (shelf[visited][1:] != shelf[visited][:-1])]))
+            group = shelf[lists[:, 0]] * parts + part.column("key").to_numpy() % parts
+            columns = [pa.array(shelf[visited[first]].astype(np.int32)), pa.array(group[row[first]].astype(np.int32)), *(part.column(x).take(pa.array(row[first])) for x in ("key", "embedding"))]
+            of_shelf = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(visited.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*columns, of_shelf], names=["shelf", "part", "key", "embedding", "lists"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a task are sorted: for each shelf and part first its queries, then vectors by list."""
+        unit, held, visitors = None, [], None
+        for (*own, number), rows in runs(batches, "shelf", "part", "list"):
+            if own != unit:
+                if visitors:
+                    yield from visitors.found()
+                unit, held, visitors = own, [], None
+            if number < 0:
+                held.append(rows)
+            elif held or visitors:
+                visitors, held = visitors or Visitors(pa.Table.from_batches(held), size, k + 1), []
+                visitors.read(number, rows)
+        if visitors:
+            yield from visitors.found()
+
+    asked = materialize(searches.select("key", "embedding").mapInArrow(visit, "shelf int, part int, key long, embedding array<double>, lists array<int>"), "visits")
+    read = filed.join(asked.select("shelf", "part").distinct(), "shelf").withColumn("lists", F.lit(None).cast("array<int>"))
+    stream = asked.withColumn("list", F.lit(-1)).unionByName(read).repartition("shelf", "part").sortWithinPartitions("shelf", "part", "list")
+    near = stream.mapInArrow(compare, "search long, key long, score double")
     closest = Window.partitionBy("search").orderBy(F.desc("score"), "key")
     best = near.groupBy("search", "key").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= k + 1)
     answers = best.join(distinct.select("key", "ids"), "key").groupBy("search").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
