@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
 from visitlog.functions.fields import WIDTH_VISITEE
+from visitlog.operators.counting import count_by_key
 from visitlog.operators.graph import connected_components
 from visitlog.operators.visits import filter_min_fields
 from visitlog.plans.reports import visits_of
+from visitlog.sources.storage import delete_own, materialize, source_path
 from visitlog.sources.tables import log_lines
 
+#: Rounds after which the shares of a walk are exact to about ten digits.
+WALK_ROUNDS = 30
+
 
 def visit_edges(visits: DataFrame) -> DataFrame:
     """Distinct visitor-host links: ``src`` ('v:' + visitor key), ``dst`` ('h:' + host key)."""
@@ -24,3 +29,63 @@ def visit_edges(visits: DataFrame) -> DataFrame:
 def visitor_host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each visitor and host node with the smallest node label of its component."""
     return connected_components(visit_edges(visits_of(log_lines(spark, tables_dir))))
+
+
+def walk_shares(links: DataFrame, start: str, back: float) -> DataFrame:
+    """``host`` and ``score``: where a walk over shared visitors spends its time.
+
+    ``links`` has ``visitor``, ``host`` and ``n`` (records), all in one piece
+    with the host ``start``.  Each round returns to ``start`` with probability
+    ``back``; otherwise it goes from the host to the visitor of any of its
+    records, and to the host of any of that visitor's.
+
+    The shares solve a linear system whose eigenvalues lie between ``back`` and
+    1, so Chebyshev's iteration needs far fewer rounds than following the walk.
+    Each round is stored, as are the links of visitors with several hosts; all
+    others lead back to the host they came from.
+    """
+    spark = links.sparkSession
+    of_host = links.groupBy("host").agg(F.sum("n").alias("of_host"))
+    single = F.col("n_hosts") == 1
+    hosts_of = links.groupBy("visitor").agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("n").alias("of_visitor"))
+    steps = links.join(hosts_of, "visitor").join(of_host, "host")
+    steps = materialize(steps.select("visitor", "host", single.alias("single"), (F.col("n") / F.col("of_host")).alias("out"), (F.col("n") / F.col("of_visitor")).alias("into")), "walk-steps")
+    across = steps.where("NOT single")
+
+    first = F.when(F.col("host") == start, back).otherwise(0.0)
+    stay = F.sum(F.when(F.col("single"), F.col("out")).otherwise(0.0))
+    state = steps.groupBy("host").agg(stay.alias("stay")).select("host", "stay", F.lit(0.0).alias("score"), F.lit(0.0).alias("step"), first.alias("rest"))
+    state, middle, half = materialize(state, "walk"), (1 + back) / 2, (1 - back) / 2
+    size, blend = 1 / middle, 0.0
+    for number in range(WALK_ROUNDS):
+        if number:
+            blend = (half * size) ** 2 / (2 if number == 1 else 4)
+            size = 1 / (middle - blend / size)
+        stepped = state.withColumn("step", F.col("rest") + blend * F.col("step"))
+        met = across.join(stepped.select("host", "step"), "host").groupBy("visitor").agg(F.sum(F.col("step") * F.col("out")).alias("share"))
+        moved = across.join(met, "visitor").groupBy("host").agg(F.sum(F.col("share") * F.col("into")).alias("moved"))
+        arrived = F.coalesce("moved", F.lit(0.0)) + F.col("stay") * F.col("step")
+        rest = F.col("rest") - size * (F.col("step") - (1 - back) * arrived)
+        new = stepped.join(moved, "host", "left").select("host", "stay", (F.col("score") + size * F.col("step")).alias("score"), "step", rest.alias("rest"))
+        done, state = source_path(state), materialize(new, "walk")
+        delete_own(spark, done)
+    return state.select("host", "score")
+
+
+def hosts_close_to_potus(spark: SparkSession, tables_dir: str, start: str = "_potus", back: float = 0.15) -> DataFrame:
+    """How closely each host is tied to ``start`` through shared visitors, directly or over several steps.
+
+    ``score`` is the share of time that a walk over shared visitors spends at
+    the host, and ``lift`` how much that is above the host's share of records.
+    """
+    visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_VISITEE)
+    links = materialize(count_by_key(visits.select(K.visitor_key().alias("visitor"), K.visitee_key().alias("host")), ["visitor", "host"]), "visitor-host-counts")
+    if links.where(F.col("host") == start).isEmpty():
+        return spark.createDataFrame([], "host string, score double, lift double")
+    nodes = connected_components(links.select(F.concat(F.lit("v:"), "visitor").alias("src"), F.concat(F.lit("h:"), "host").alias("dst")))
+    own = nodes.where(F.col("node") == f"h:{start}").select("component")
+    reached = nodes.join(own, "component", "left_semi").where(F.col("node").startswith("h:")).select(F.substring("node", 3, 1 << 30).alias("host"))
+    scores = walk_shares(links.join(reached, "host", "left_semi"), start, back)
+    total = links.agg(F.sum("n").alias("total"))
+    shares = links.groupBy("host").agg(F.sum("n").alias("n")).crossJoin(F.broadcast(total))  # one row
+    return scores.join(shares, "host").select("host", "score", (F.col("score") * F.col("total") / F.col("n")).alias("lift"))
