@@ -89,7 +89,7 @@ def test_page_text(spark):
 def test_text_beside_article_elements():
     long = "This is a long sentence about the things that are in the news of the day, and it goes on for a while."
     cards = "<article><h3>Card</h3></article><article><a href=/x>Another card</a></article>"
-    assert main_text(f"{cards}<div><h2>Title</h2><p>{long}</p><p>Short.</p><p>{long}</p></div>") == f"Card\nTitle\n{long}\nShort.\n{long}"
+    assert main_text(f"{cards}<div><h2>Title</h2><p>{long}</p><p>Short.</p><p>{long}</p></div>") == f"Title\n{long}\nShort.\n{long}"
     assert main_text(f"<div>Print</div><article><h1>Title</h1><p>{long}</p></article><div>Top</div>") == f"Title\n{long}"
 
 
@@ -104,6 +104,27 @@ def test_forms_and_class_names_around_a_whole_page():
     assert main_text(f"{article}{comments}<div class=related><article>Card</article></div><form>Name</form>") == f"Title\n{long}"
 
 
+def test_broken_markup_and_names_that_are_subjects():
+    long = "This is a long sentence about the things that are in the news of the day, and it goes on for a while."
+    pages = {  # made-up pages
+        f"<article><h1>T</h1><a name=top><p>{long}</p><p>{long}</p></article>": f"T\n{long}\n{long}",
+        f"<article><p>{long}</p><p><a href=/x>left open</p><p>{long}</p></article>": f"{long}\nleft open\n{long}",
+        f"<p hidden>x<p>{long}<p>{long}": f"{long}\n{long}",
+        f"<article><p>{long}</p><p><a href=/x>The whole report</a></p><p>{long}</p><ul><li><a href=/y>One</a><li><a href=/z>Two</a></ul></article>": f"{long}\nThe whole report\n{long}",
+        f"<article><div class=search-and-rescue>{long}</div><div id=social-history>{long}</div><div class=search-box>Find</div></article>": f"{long}\n{long}",
+        f"<article><h1>T</h1><p>{long}</p></article><article><h3>Next</h3><p>Soon.</p></article>": f"T\n{long}",
+        "one <b": "one", "<!-- open <p>x</p>": "", "x<!": "x",
+    }
+    assert {page: main_text(page) for page in pages} == pages
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \">\"", "<!", "<form>", "<div></b>", "<i x><p>", "<script></script ", "<li x>"])
+def test_time_follows_the_length_of_a_page(part):
+    start = time.process_time()
+    main_text(part * (400_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
 def test_nearest_vectors_against_all(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 8)) * 3

@@ -15,12 +15,17 @@ passes sort the blocks:
 
 Forms and class names can also wrap a whole page.  They make nothing
 boilerplate if the longest article or main element is inside, or most of the
-page's text with some running text.
+page's text with some running text.  Article elements without running text are
+teasers of other pages if there is running text elsewhere.
+
+Broken markup ends where HTML says: a paragraph with the next one, a link with
+the element around it.  The time taken follows the length of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -60,17 +65,26 @@ _INLINE = frozenset(
 _ROLES = re.compile(r"\brole\s*=\s*[\"']?(navigation|banner|contentinfo|complementary|search|dialog|alert|form|menu)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Parts of class names and ids. The first mark boilerplate wherever they stand; the next only beside words for page layout, since texts have subjects too.
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscribe|signup|popup|modal|"
-    r"nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget\w*|related|recommended|share|sharing|social|comments?|replies|disqus|footer|masthead|"
-    r"pagination|pager|toolbar|login|search)(?:$|[\s_-])",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|newsletter|subscribe|signup|popup|modal|nav\w*|menu\w*|breadcrumbs?|sidebar|"
+    r"comments?|disqus|footer|masthead|pagination|pager|toolbar",
+    re.I,
+)
+_LAYOUT_NAMES = re.compile(
+    r"banner|notices?|side|widget\w*|related|recommended|share|sharing|social|replies|login|search|"
+    r"\d*|bars?|box|boxes|buttons?|links?|icons?|lists?|items?|forms?|inputs?|fields?|wrap|wrapper|container|content|inner|outer|area|section|block|panel|"
+    r"left|right|top|bottom|header|main|media|posts?|articles?|stories|site|page|global|mobile|desktop|text|js",
     re.I,
 )
+_SUBJECTS = re.compile(r"banner|notices?|side|widget\w*|related|recommended|share|sharing|social|replies|login|search", re.I)
 #: Names of what stands beside a text and can be longer.
 _BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+#: A comment, a declaration, or a tag. A tag that isn't closed ends where the next one starts, so no text is looked at again and again.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<))", re.S
 )
+_TAG_START = re.compile(r"<[/!?a-zA-Z]")
 _SPACE = re.compile(r"\s+")
 _WORD = re.compile(r"\w+")
 
@@ -81,6 +95,7 @@ class Block(NamedTuple):
     boilerplate: bool  # by the elements around it
     article: bool
     running: bool  # long, and very long or with many stop words
+    inside: int | None  # number of the innermost named element
 
 
 class Element(NamedTuple):
@@ -89,7 +104,15 @@ class Element(NamedTuple):
     tag: str
     named: bool  # a form, or one whose class or id is that of boilerplate
     beside: bool
-    around: tuple[int, ...]  # numbers of such elements around it, and its own
+    parent: int | None
+
+
+#: Inline elements between a start tag and an open paragraph that it ends, at most.
+DEEPEST = 32
+#: Elements that a start tag ends if it finds them open.
+_ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+_ENDED_BY = {"p": _ENDS_PARAGRAPH, "li": {"li"}, "option": {"option"}, "tr": {"tr"}}
+_ENDED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -99,29 +122,61 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(attributes and tag not in ("html", "body", "article", "main") and (_ROLES.search(attributes) or _HIDDEN.search(attributes)))
 
 
-def _element(tag: str, attributes: str, around: tuple[int, ...], number: int) -> Element | None:
+def _names_boilerplate(name: str) -> bool:
+    """Whether a class or id is one of boilerplate: ``search-box`` is, ``search-and-rescue`` isn't."""
+    for word in name.split():
+        parts = re.split("[_-]+", word)
+        if any(map(_BOILERPLATE_NAMES.fullmatch, parts)) or (any(map(_SUBJECTS.fullmatch, parts)) and all(map(_LAYOUT_NAMES.fullmatch, parts))):
+            return True
+    return False
+
+
+def _element(tag: str, attributes: str, parent: int | None) -> Element | None:
     names = [next(filter(None, m.groups()), "") for m in _NAMED.finditer(attributes)] if tag not in ("html", "body", "main") else []
-    named = tag == "form" or any(map(_BOILERPLATE_NAMES.search, names))
+    named = tag == "form" or any(map(_names_boilerplate, names))
     if not named and tag not in ("article", "main"):
         return None
-    return Element(tag, named, any(map(_BESIDE_NAMES.search, names)), (*around, number))
+    return Element(tag, named, any(map(_BESIDE_NAMES.search, names)), parent)
 
 
-def _boilerplate_elements(elements: list[Element], blocks: list[Block], around: list[tuple[int, ...]]) -> set[int]:
-    """Numbers of the named elements that hold neither the main article nor most of the page's text."""
+def _boilerplate_elements(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Which elements are boilerplate, or inside one that is.
+
+    That are named ones that hold neither the main article nor most of the
+    page's text, and articles without running text on a page that has some:
+    teasers of others.
+    """
     size, running = [0] * len(elements), [False] * len(elements)
     total = 0
-    for block, numbers in zip(blocks, around):
+    for block in blocks:
         own = 0 if block.boilerplate else len(block.text) - block.linked
         total += own
-        for number in numbers:
-            size[number] += own
-            running[number] |= own > 0 and block.running
+        if block.inside is not None:
+            size[block.inside] += own
+            running[block.inside] |= own > 0 and block.running
+    for number in range(len(elements) - 1, -1, -1):  # an element comes after the one around it
+        if (parent := elements[number].parent) is not None:
+            size[parent] += size[number]
+            running[parent] |= running[number]
     wrappers: set[int] = set()
     for tag in ("article", "main"):
-        longest = max((i for i, x in enumerate(elements) if x.tag == tag and not x.named and size[i]), key=size.__getitem__, default=None)
-        wrappers.update(() if longest is None else elements[longest].around)
-    return {i for i, x in enumerate(elements) if x.named and i not in wrappers and (x.beside or not running[i] or 2 * size[i] <= total)}
+        around = max((i for i, x in enumerate(elements) if x.tag == tag and not x.named and size[i]), key=size.__getitem__, default=None)
+        while around is not None and around not in wrappers:
+            wrappers.add(around)
+            around = elements[around].parent
+    beside = [x.named and number not in wrappers and (x.beside or not running[number] or 2 * size[number] <= total) for number, x in enumerate(elements)]
+    out = _with_inner(elements, beside)
+    if any(block.running and not block.boilerplate and (block.inside is None or not out[block.inside]) for block in blocks):
+        out = _with_inner(elements, [out[number] or (x.tag == "article" and not running[number]) for number, x in enumerate(elements)])
+    return out
+
+
+def _with_inner(elements: list[Element], marked: list[bool]) -> list[bool]:
+    """The marks, passed on to the elements inside marked ones."""
+    out: list[bool] = []
+    for x, mark in zip(elements, marked):
+        out.append(mark or (x.parent is not None and out[x.parent]))
+    return out
 
 
 def _is_running(text: str) -> bool:
@@ -137,19 +192,18 @@ def page_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = 0
     elements: list[Element] = []
-    block_around: list[tuple[int, ...]] = []
-    # Tag, whether text inside is skipped, boilerplate, in an article, and the elements around it.
-    open_tags: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []
+    # Tag, whether text inside is skipped, boilerplate, in an article, and the number of the innermost named element.
+    open_tags: list[tuple[str, bool, bool, bool, int | None]] = []
+    n_open: Counter[str] = Counter()
     skipped = boilerplate = article = False
-    around: tuple[int, ...] = ()
-    links = 0
+    inside: int | None = None
+    in_link, opened_in_link = False, 0
 
     def end_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            blocks.append(Block(text, linked, boilerplate, article, _is_running(text)))
-            block_around.append(around)
+            blocks.append(Block(text, linked, boilerplate, article, _is_running(text), inside))
         parts.clear()
         linked = 0
 
@@ -157,57 +211,82 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         if text and not skipped:
             parts.append(text)
-            if links:
+            if in_link:
                 linked += len(text.strip())
 
-    at = 0
-    while token := _TOKEN.search(html, at):
+    def close(depth: int) -> None:
+        """End the open element at ``depth`` and all inside it."""
+        nonlocal skipped, boilerplate, article, inside
+        n_open.subtract(tag for tag, *_ in open_tags[depth:])
+        del open_tags[depth:]
+        _, skipped, boilerplate, article, inside = open_tags[-1] if open_tags else ("", False, False, False, None)
+
+    at, stop = 0, html.rfind(">") + 1
+    while token := _TOKEN.search(html, at, stop):
         add(html[at : token.start()])
         at = token.end()
         if not token[2]:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                at = stop = len(html)
             continue
         closing, tag, attributes = token[1], token[2].lower(), token[3]
         if tag not in _INLINE:
             end_block()
+            # A link left open ends with the element that it stands in.
+            opened_in_link += -1 if closing else tag not in _VOID
+            in_link = in_link and opened_in_link >= 0
         if tag == "br":
             add(" ")
         if tag == "a":
-            links = 0 if closing else 1
+            in_link, opened_in_link = not closing and "href" in attributes.lower(), 0
         elif closing:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
-                    _, skipped, boilerplate, article, around = open_tags[-1] if open_tags else ("", False, False, False, ())
-                    break
+            if n_open[tag]:
+                close(next(depth for depth in range(len(open_tags) - 1, -1, -1) if open_tags[depth][0] == tag))
         elif tag not in _VOID and not attributes.endswith("/"):
+            for depth in range(len(open_tags) - 1, max(-1, len(open_tags) - DEEPEST), -1):
+                if tag in _ENDED_BY.get(open_tags[depth][0], ()):
+                    close(depth)
+                    break
+                if open_tags[depth][0] not in _INLINE:
+                    break
             if tag in _RAW:
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at, stop)
                 at = end.end() if end else len(html)
             elif tag not in _INLINE and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or attributes:
                 boilerplate = boilerplate or _is_boilerplate(tag, attributes, article)
                 skipped, article = skipped or tag in _SKIPPED, article or tag in ("article", "main")
-                if element := _element(tag, attributes, around, len(elements)):
+                if element := _element(tag, attributes, inside):
                     elements.append(element)
-                    around = element.around
-                open_tags.append((tag, skipped, boilerplate, article, around))
-    add(html[at:])
+                    inside = len(elements) - 1
+                open_tags.append((tag, skipped, boilerplate, article, inside))
+                n_open[tag] += 1
+    rest = html[at:]
+    unfinished = _TAG_START.search(rest)
+    add(rest[: unfinished.start()] if unfinished else rest)
     end_block()
-    named = _boilerplate_elements(elements, blocks, block_around)
-    return [block._replace(boilerplate=block.boilerplate or not named.isdisjoint(numbers)) for block, numbers in zip(blocks, block_around)]
+    named = _boilerplate_elements(elements, blocks)
+    return [block._replace(boilerplate=block.boilerplate or (block.inside is not None and named[block.inside])) for block in blocks]
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Whether a block is content; None if that is open."""
-    if block.boilerplate or block.linked > MOST_LINKED * len(block.text):
-        return False
-    return True if block.running or block.article else None
+def _first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is content; None if that is open.
+
+    Blocks made up of links are a menu, but one such paragraph alone in an
+    article belongs to it.
+    """
+    in_links = [block.linked > MOST_LINKED * len(block.text) for block in blocks]
+    labels: list[bool | None] = []
+    for at, block in enumerate(blocks):
+        menu = in_links[at] and not (block.article and not any(in_links[max(0, at - 1) : at] + in_links[at + 1 : at + 2]))
+        labels.append(False if block.boilerplate or menu else True if block.running or block.article else None)
+    return labels
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line; empty for null, empty and text-free pages."""
     blocks = page_blocks(html or "")
     has_article = any(block.article and not block.boilerplate for block in blocks)
-    labels = [_first_pass(block) for block in blocks]
+    labels = _first_pass(blocks)
     decided = [at for at, label in enumerate(labels) if label is not None and not blocks[at].boilerplate and not blocks[at].article]
     kept, after = [], 0
     for at, (block, label) in enumerate(zip(blocks, labels)):
