@@ -1,10 +1,11 @@
 """Quality rules for documents whose cutoffs are safe for good documents.
 
 Fixed base rules remove texts that are too short or repeat themselves.  Four
-more rules compare a measure of the text with a cutoff that is learnt per
-language: the strictest one that, with high confidence, rejects only a small
-share of good documents.  The confidence comes from exact binomial bounds on
-labelled documents and holds for all languages and rules at once.
+more rules compare a measure of the text with a cutoff.  Their cutoffs become
+stricter together, step by step, and each language goes as far as its labelled
+good documents allow: to the last step that, with high confidence, rejects only
+a small share of them.  The confidence comes from exact binomial bounds and
+holds for all languages at once.
 
 Everything is a DataFrame expression; texts are never shuffled.
 """
@@ -23,9 +24,13 @@ from visitlog.sources.storage import materialize
 
 #: Words that make up a window when repetition inside a text is measured.
 WINDOW_WORDS = 5
-#: Each rule rejects values above its cutoff; this many cutoffs, from strict to lax, are tried for each.
-CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0, 1.5, 2.0, 3.0, 5.0, 10.0, 15.0, 20.0, 30.0]
-RULES = ["symbols_per_word", "repeated_lines", "repeated_words", "chars_per_word"]
+#: Each rule rejects values above its cutoff. The cutoffs of all rules, from the laxest step to the strictest.
+STEPS = {
+    "symbols_per_word": [10.0, 5.0, 3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05],
+    "repeated_lines": [0.95, 0.93, 0.9, 0.87, 0.84, 0.8, 0.76, 0.72, 0.67, 0.6, 0.5, 0.4],
+    "repeated_words": [0.5, 0.4, 0.3, 0.25, 0.2, 0.18, 0.16, 0.14, 0.12, 0.1, 0.08, 0.05],
+    "chars_per_word": [60.0, 40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 13.0, 12.0, 11.0, 10.0, 9.0],
+}
 
 
 def _covered(starts: Column) -> Column:
@@ -116,47 +121,41 @@ def chance_of_at_most(k: Column, n: Column, p: float) -> Column:
     return F.least(F.lit(1.0), F.exp(ln_term) * total)
 
 
-def _rule_values(measured: DataFrame) -> DataFrame:
-    """``measured`` with ``values``, one per rule in the order of RULES."""
+def _with_step(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``step``, the first one at which a rule rejects the text (their number, if none does)."""
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
-    repeated_lines = F.col("n_dup_lines") / (F.col("n_dup_lines") + 3.0)  # one repeated line alone says little
-    values = [F.col("n_symbols") / words, repeated_lines, F.col("n_repeat_words") / words, F.col("word_chars") / words]
-    return measured.withColumn("values", F.array(*values))
-
-
-def learn_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float, confidence: float) -> DataFrame:
-    """The strictest safe cutoff of each rule for each language: ``stratum``, ``rule``, ``cutoff``.
-
-    Over all labelled good documents of a language, a cutoff is safe if a rule
-    that wrongly rejected the share ``false_rejection`` / number of rules would
-    reject as few of them as it does with a probability of at most
-    (1 - ``confidence``) / number of languages and rules.  Together the rules
-    then reject at most ``false_rejection`` of the good documents of every
-    language.  The cutoffs of a rule need no further correction: a stricter one
-    rejects all that a laxer one does, so they are in effect tested one after
-    the other up to the first that fails.  A language with too few labels gets
-    no cutoffs.
+    values = {
+        "symbols_per_word": F.col("n_symbols") / words,
+        "repeated_lines": F.col("n_dup_lines") / (F.col("n_dup_lines") + 3.0),  # one repeated line alone says little
+        "repeated_words": F.col("n_repeat_words") / words,
+        "chars_per_word": F.col("word_chars") / words,
+    }
+    passed = [F.size(F.filter(F.array(*map(F.lit, STEPS[rule])), lambda cutoff: value <= cutoff)) for rule, value in values.items()]
+    return measured.withColumn("step", F.least(*passed))
+
+
+def learn_steps(stepped: DataFrame, labels: DataFrame, false_rejection: float, confidence: float) -> DataFrame:
+    """The strictest safe step of each language: ``stratum``, ``strictest``.
+
+    A step is safe if rules that wrongly rejected the share
+    ``false_rejection`` of the good documents would reject as few of the
+    labelled ones as it does with a probability of at most (1 -
+    ``confidence``) / number of languages.  Steps need no further correction: a
+    stricter one rejects all that a laxer one does, so they are in effect
+    tested one after the other up to the first that fails.  With four languages
+    and 1%, a language needs 436 labelled good documents; one with fewer has no
+    safe step.
     """
-    share = false_rejection / len(RULES)
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    known = _rule_values(measured).join(good, "doc_id", "left_semi")
-    tried = F.array(*[F.lit(cutoff) for cutoff in CUTOFFS])
-    # Values fall between two cutoffs, so one small row per language, rule and interval leaves each task.
-    placed = known.select("lang", F.posexplode("values").alias("rule", "value")).select(
-        "lang", "rule", F.size(F.filter(tried, lambda cutoff: F.col("value") > cutoff)).alias("exceeded")
-    )
-    counted = placed.groupBy("lang", "rule", "exceeded").agg(F.count("*").alias("n"))
-    per_rule = counted.groupBy("lang", "rule").agg(F.sum("n").alias("n"), F.collect_list(F.struct("exceeded", "n")).alias("intervals"))
-    tests = F.lit(len(RULES)) * F.size(F.collect_set(F.coalesce("lang", F.lit(""))).over(Window.partitionBy()))
-    cutoffs = per_rule.withColumn("risk", F.lit(1 - confidence) / tests).select(
-        "lang", "rule", "n", "risk", "intervals", F.posexplode(tried).alias("place", "cutoff")
-    )
-    above = F.aggregate(
-        F.filter("intervals", lambda x: x["exceeded"] > F.col("place")), F.lit(0).cast("long"), lambda done, x: done + x["n"]
-    )
-    rejected = cutoffs.withColumn("rejected", above).filter(F.col("rejected") <= F.col("n") * share)
-    safe = rejected.filter(chance_of_at_most(F.col("rejected"), F.col("n"), share) <= F.col("risk"))
-    return safe.groupBy(F.col("lang").alias("stratum"), "rule").agg(F.min("cutoff").alias("cutoff"))
+    # One small row per language and step leaves each task.
+    counted = stepped.join(good, "doc_id", "left_semi").groupBy("lang", "step").agg(F.count("*").alias("n"))
+    languages = counted.groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list(F.struct("step", "n")).alias("first_rejected"))
+    risk = F.lit(1 - confidence) / F.count("*").over(Window.partitionBy())
+    tried = languages.withColumn("risk", risk).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(len(STEPS["repeated_lines"]) - 1))))
+    so_far = F.filter("first_rejected", lambda x: x["step"] <= F.col("step"))
+    rejected = tried.withColumn("rejected", F.aggregate(so_far, F.lit(0).cast("long"), lambda done, x: done + x["n"]))
+    safe = rejected.filter(F.col("rejected") <= F.col("n") * false_rejection).filter(chance_of_at_most(F.col("rejected"), F.col("n"), false_rejection) <= F.col("risk"))
+    return safe.groupBy(F.col("lang").alias("stratum")).agg(F.max("step").alias("strictest"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, false_rejection: float = 0.01, confidence: float = 0.95) -> DataFrame:
@@ -165,18 +164,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, false_rejection: float = 0
     ``labels`` has ``doc_id`` and ``quality``, 1 for good documents; it may be
     empty.  Returns the columns of :func:`text_measures` without ``lang``, then
     ``base_failed`` (fewer than 10 words, or over a fifth of the words
-    repeated) and ``kept`` (false if ``base_failed`` or if any rule with a safe
-    cutoff for the language rejects the text), one row per input row.  Null
+    repeated) and ``kept`` (false if ``base_failed`` or if a rule rejects the
+    text at the language's strictest safe step), one row per input row.  Null
     texts have no words; a null language is a language of its own; other
     columns are ignored.
     """
     measured = materialize(text_measures(docs), "text-measures")  # a few numbers per text, read twice
-    cutoffs = learn_cutoffs(measured, labels, false_rejection, confidence)
+    stepped = _with_step(measured)
     # One row per language.
-    per_language = cutoffs.groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff")).alias("cutoffs"))
-    judged = _rule_values(measured).join(per_language, F.col("lang").eqNullSafe(F.col("stratum")), "left")
+    safe = learn_steps(stepped, labels, false_rejection, confidence)
+    judged = stepped.join(safe, F.col("lang").eqNullSafe(F.col("stratum")), "left")
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rejects = F.coalesce(F.exists("cutoffs", lambda x: F.get("values", x["rule"]) > x["cutoff"]), F.lit(False))
+    rejects = F.coalesce(F.col("step") <= F.col("strictest"), F.lit(False))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), (~base_failed & ~rejects).alias("kept")
     )
