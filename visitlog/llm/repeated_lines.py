@@ -1,9 +1,14 @@
 """Removal of runs of lines that an earlier document, or the same one earlier on, already has.
 
-Every two consecutive lines are a run, and the first place of each run in the
-corpus keeps it.  Longer runs need no search of their own: all their pairs of
-lines repeat as well.  A long line is a passage by itself, and a run even if its
-neighbours differ.
+A run is repeated if it has ``RUN_WORDS`` words or more, in one line or many.
+
+1. Every line starts a short piece of whole lines.  Of the pieces inside each
+   possible run, the one with the smallest hash is its fingerprint
+   (winnowing).  Copies of a run choose the same one, wherever they stand.
+2. Fingerprints are joined over the corpus.  Those that occur once end here, and
+   with them nearly all text.
+3. Around the others, matches are extended both ways to whole runs.  The first
+   place of each run keeps its lines, and all later ones lose them.
 
 Everything is a DataFrame expression.  A run that very many documents hold is
 joined with one row, its first place, not with all its other places.
@@ -11,45 +16,42 @@ joined with one row, its first place, not with all its other places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlog.llm.columns import let, unused
 from visitlog.sources.storage import materialize
 
-#: Consecutive lines hashed together, and the shortest run that is removed.
-RUN_LINES = 2
-#: Words from which on a line is long.
-LONG_LINE_WORDS = 50
-
-
-def line_hashes(text: Column) -> Column:
-    """A hash for each line that is not blank, without white space around it; those of long lines are odd, others even."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
-
-    def hashed(line: Column) -> Column:
-        # Counting words is left out for lines too short to hold that many.
-        is_long = (F.length(line) >= 2 * LONG_LINE_WORDS - 1) & (F.size(F.split(line, r"\s+")) >= LONG_LINE_WORDS)
-        return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR(is_long.cast("bigint"))
+#: Words from which on a repeated run of lines is removed, and those of the pieces that fingerprints are taken of.
+RUN_WORDS, PIECE_WORDS = 50, 25
 
-    return F.transform(F.filter(lines, lambda line: line != ""), hashed)
 
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``at`` (from 0), ``hash`` and ``words`` of every line with a word, without white space around it."""
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", "")), lambda line: line != "")
+    counted = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, r"\s+")).alias("words")))
+    # A text too short for a run needs no lines.
+    long_enough = docs.filter(F.length("text") >= 2 * RUN_WORDS - 1)
+    return long_enough.select("doc_id", F.posexplode(counted).alias("at", "line")).select("doc_id", "at", "line.hash", "line.words")
 
-def long_line(line_hash: Column) -> Column:
-    """Whether a hash from :func:`line_hashes` is that of a long line; false beyond the ends of a text."""
-    return F.coalesce(line_hash.bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
+def shortest_runs(lines: DataFrame) -> DataFrame:
+    """For every line the shortest run from there: ``doc_id``, ``at``, ``n_lines``, ``run`` (its hash) and ``fingerprint``.
 
-def line_runs(hashes: Column) -> Column:
-    """Structs (``run``, ``at``, ``n_lines``): a hash for all ``RUN_LINES`` consecutive lines, and for every long line."""
-
-    def run(of: Column, at: Column, n_lines: int) -> Column:
-        return F.struct(of.alias("run"), at.cast("int").alias("at"), F.lit(n_lines).alias("n_lines"))
-
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - RUN_LINES + 1, F.lit(0)))
-    runs = F.transform(starts, lambda _, at: run(F.xxhash64(*[F.get(hashes, at + k) for k in range(RUN_LINES)]), at, RUN_LINES))
-    long_lines = F.filter(F.transform(hashes, lambda line, at: run(line, at, 1)), lambda line: long_line(line["run"]))
-    return F.concat(runs, long_lines)
+    Where a line starts is counted in words.  A run of 50 words has all lines
+    that start less than 50 words on, and so holds every piece of 25 words
+    that starts at most 25 words on.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    start = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    by_words = Window.partitionBy("doc_id").orderBy("start")
+    run, piece = by_words.rangeBetween(0, RUN_WORDS - 1), by_words.rangeBetween(0, PIECE_WORDS - 1)
+    pieces = lines.withColumn("start", start).select(
+        "doc_id", "at", "start", F.sum("words").over(run).alias("run_words"), F.collect_list("hash").over(run).alias("lines"), F.xxhash64(F.collect_list("hash").over(piece)).alias("piece")
+    )
+    fingerprint = F.min("piece").over(by_words.rangeBetween(0, RUN_WORDS - PIECE_WORDS))
+    runs = pieces.withColumn("fingerprint", fingerprint).filter(F.col("run_words") >= RUN_WORDS)
+    return runs.select("doc_id", "at", F.size("lines").alias("n_lines"), F.xxhash64("lines").alias("run"), "fingerprint")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -59,21 +61,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines not counted) of a document's repeated lines; documents without any
     have no row.  Copies are later if their ``doc_id`` is larger, or if they
     stand further down in the same text.  Lines compare without white space
-    around them.  Null and empty texts have no runs, and one-line texts only a
-    long line.  Rows that repeat a ``doc_id`` count as one document.  Other
-    columns are ignored.
+    around them.  Null and empty texts, and those of fewer than ``RUN_WORDS``
+    words, have no runs.  Rows that repeat a ``doc_id`` count as one document.
+    Other columns are ignored.
 
-    All runs of ``RUN_LINES`` lines or more and all lines of ``LONG_LINE_WORDS``
-    words or more are found.
+    All runs of ``RUN_WORDS`` words or more are found, and no shorter ones:
+    closing brackets, headings or refrains may repeat.
     """
-    hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), line_hashes(F.col("text")).alias("hashes"))
-    has_run = (F.size("hashes") >= RUN_LINES) | F.exists("hashes", long_line)
-    lined = materialize(hashed.filter(has_run).dropDuplicates(["doc_id"]), "line-hashes")
-    runs = lined.select("doc_id", F.inline(line_runs(F.col("hashes"))))
-    firsts = runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = runs.join(firsts.drop("n"), "run").filter(F.struct("doc_id", "at") != F.col("first"))
-    lines = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n_lines") - 1)).alias("line"))
-    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    lines = text_lines(known).dropDuplicates(["doc_id", "at"])
+    runs = materialize(shortest_runs(lines), "line-runs")
+    # Runs next to each other mostly share their fingerprint; those of one document are first made one row.
+    places = runs.groupBy("fingerprint", "doc_id").agg(F.count_distinct("run").alias("n_runs"), F.count("*").alias("n"))
+    shared = places.groupBy("fingerprint").agg(F.count("*").alias("n_docs"), F.max(F.col("n") > F.col("n_runs")).alias("within")).filter("n_docs > 1 OR within")
+    candidates = runs.join(shared.select("fingerprint"), "fingerprint", "left_semi")
+    firsts = candidates.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = candidates.join(firsts.drop("n"), "run").filter(F.struct("doc_id", "at") != F.col("first"))
+    found = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n_lines") - 1)).alias("line"))
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
