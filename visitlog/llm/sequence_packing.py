@@ -4,10 +4,15 @@ Online best-fit with bounded space: a fixed number of sequences is open at a
 time, found through a bitset with one bit per amount of free space.  A piece
 goes where it leaves the least space; if it fits nowhere and no further
 sequence may be opened, the fullest one is closed.
+
+Every task packs the texts it reads.  Pieces in sequences that are still open at
+its end are packed once more with those of other tasks, so that many small
+tasks fill their sequences as well as a few large ones.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -19,9 +24,14 @@ from pyspark.sql import functions as F
 
 from visitlog.llm.text_hashing import slices
 from visitlog.llm.word_encoder import id_encoder
+from visitlog.sources.storage import materialize
 
 #: Sequences open at a time in each task.
 OPEN_SEQUENCES = 512
+#: Left-over pieces that a task packs again, about, and sequences open there at a time.
+REPACKED_ROWS = 50_000
+#: Sequence numbers of the second packing start here.
+SECOND = 1 << 61
 
 
 class OpenSequences:
@@ -41,6 +51,9 @@ class OpenSequences:
         self.n_open -= 1
         return sequence
 
+    def open(self) -> list[int]:
+        return [sequence for sequences in self.by_space for sequence in sequences]
+
     def place(self, length: int) -> tuple[int, int]:
         """The sequence and offset for a piece of ``length`` tokens."""
         fitting = self.spaces >> length
@@ -71,11 +84,12 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     Null and empty texts give a piece with just ``end_id``; repeated rows are
     packed each; other columns are ignored.
 
-    Every task packs the rows it reads, without a shuffle.  Within a batch the
-    long pieces go first.
+    Texts are not shuffled; only left-over pieces are, as numbers without their
+    ids.  Within a batch the long pieces go first.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of a task's texts, and at last a row without a length for each sequence that is still open."""
         kind = np.dtype("<u4")
         encode = id_encoder(tokenizer_file, kind)
         end = np.array([end_id], dtype=kind).tobytes()
@@ -93,10 +107,25 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 places = [sequences.place(row[3]) for row in rows]
                 columns = [*zip(*rows), *zip(*places)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, schema.types)], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"sequence_id": sequence} for sequence in sequences.open()], schema=schema)
+
+    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The longest pieces come first, so sequences stay open for the short ones that fill them.
+        sequences = OpenSequences(capacity, REPACKED_ROWS, SECOND + (TaskContext.get().partitionId() << 36))
+        for batch in batches:
+            places = [pa.array(x, pa.int64()) for x in zip(*map(sequences.place, batch.column("length").to_pylist()))]
+            if places:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *places], schema=schema)
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
         + [("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    packed = materialize(texts.mapInArrow(pack, columns), "packed-pieces")
+    pieces, still_open = packed.filter("length IS NOT NULL"), packed.filter("length IS NULL").select("sequence_id")
+    left = materialize(pieces.join(still_open, "sequence_id", "left_semi").select(*packed.columns), "left-over-pieces")
+    tasks = math.ceil(max(1, left.count()) / REPACKED_ROWS)
+    again = left.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32")).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+    return pieces.join(still_open, "sequence_id", "left_anti").select(*packed.columns).union(again.mapInArrow(pack_again, columns))
