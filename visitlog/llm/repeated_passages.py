@@ -8,6 +8,9 @@
    compared.
 3. Each match is extended to the right and to the left.  Matches of
    ``min_words`` or more are reported, those that overlap as one passage.
+4. Where words occur so often that copies of a passage may not be neighbours,
+   and no match covers the surroundings yet, every possible passage around the
+   position is compared by its hash.
 
 Text compares by 32-bit hashes of its words, 50 of them in a row, so that a
 passage without an equal elsewhere is practically never reported.
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlog.llm.text_hashing import hash_ngrams, hash_words, slices
+from visitlog.llm.text_hashing import hash_ngrams, hash_words, mix, slices
 from visitlog.sources.storage import materialize
 
 #: Words hashed together at a position. With windows of min_words - GRAM_WORDS + 1 positions, each passage of min_words has a selected one.
@@ -45,7 +48,8 @@ def select_positions(grams: np.ndarray, whole: np.ndarray, ends: np.ndarray, win
     """Positions whose hash is the smallest of some ``window`` consecutive positions of one text.
 
     ``ends`` has for each position where its text ends.  In text that repeats itself over and
-    over, equal minima follow each other closely; of these about four in a window are kept.
+    over, equal minima follow each other closely.  Those at the beginning, which show that it
+    repeats, are kept, and then about four in a window.
     """
     n_windows = len(grams) - window + 1
     if n_windows < 1:
@@ -60,7 +64,7 @@ def select_positions(grams: np.ndarray, whole: np.ndarray, ends: np.ndarray, win
     fresh = np.ones(len(chosen), dtype=bool)
     fresh[1:] = (grams[chosen[1:]] != grams[chosen[:-1]]) | (np.diff(chosen) >= window) | (ends[chosen[1:]] != ends[chosen[:-1]])
     part = (chosen - np.maximum.accumulate(np.where(fresh, chosen, 0))) // max(1, window // 4)
-    fresh[1:] |= part[1:] != part[:-1]
+    fresh[1:] |= (part[1:] != part[:-1]) | (part[1:] == 0)
     return chosen[fresh]
 
 
@@ -86,21 +90,46 @@ def _matches(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], names=["doc_id", "start_word", "end_word", "also_in"])
 
 
+def _windows(before: np.ndarray, after: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of ``min_words`` around positions that hold the words hashed there: row, words before the position, hash."""
+    around = np.concatenate([before[:, ::-1], after], axis=1).astype(np.uint64)
+    base = 0x9E3779B97F4A7C15
+    inverse, last = np.uint64(pow(base, -1, 1 << 64)), np.uint64(pow(base, min_words - 1, 1 << 64))
+    value = np.zeros(len(around), dtype=np.uint64)
+    for word in around[:, min_words - 1 :: -1].T if min_words else ():
+        value = value * np.uint64(base) + word
+    rows, lefts, hashes = [], [], []
+    for start in range(min_words + 1):
+        left = min_words - start
+        if left <= min_words - GRAM_WORDS:
+            inside = np.flatnonzero((around[:, start : start + min_words] > 0).all(axis=1))
+            rows.append(inside)
+            lefts.append(np.full(len(inside), left))
+            hashes.append(mix(value[inside]))
+        if left:
+            value = (value - around[:, start]) * inverse + around[:, start + min_words] * last
+    return tuple(map(np.concatenate, (rows, lefts, hashes)))
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """Matches that overlap or touch as one passage."""
+    in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.when(F.col("start_word") <= reach, 0).otherwise(1)
+    numbered = matches.distinct().withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("doc_id", "passage").agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("also_in").alias("also_in"))
+    return merged.drop("passage")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) of ``min_words`` or more words that occur elsewhere too.
 
     Returns one row per passage: ``doc_id``, ``start_word`` and ``end_word``
-    (from 0, end exclusive) and ``also_in``, the smallest id of a document that
-    was found to share a part of at least ``min_words`` words (the document
-    itself, if it repeats itself).  All occurrences are listed, the first one
-    too.  Null texts, texts of fewer words and empty tables give no rows.  A
-    repeated row repeats its whole text.  Other columns are ignored.
-
-    Sorted neighbours share the longest text after a position.  A passage is
-    sure to be listed if it has ``min_words`` words from its first selected
-    position on, that is from 2 * ``min_words`` words.  A shorter one is missed
-    only if at each of its positions other texts that agree longer afterwards,
-    but not before, stand between its copies.
+    (from 0, end exclusive) and ``also_in``, a document that was found to share
+    a part of at least ``min_words`` words, the smallest of those found (the
+    document itself, if it repeats itself).  All occurrences are listed, the
+    first one too.  Null texts, texts of fewer words and empty tables give no
+    rows.  A repeated row repeats its whole text.  Other columns are ignored.
     """
     window = min_words - GRAM_WORDS + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -126,14 +155,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 short = np.maximum(words.hashes >> np.uint64(32), np.uint64(1)).astype(">u4")
                 places = part.column("places")
                 row = np.repeat(np.arange(part.num_rows), np.diff(places.offsets.to_numpy()))
-                at = places.flatten().to_numpy()
+                at, often = places.flatten().flatten()
+                at = at.to_numpy()
                 start, stop = words.bounds[row], words.bounds[row + 1]
-                columns = [part.column("doc_id").take(pa.array(row)), pa.array(at)]
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(at), often]
                 for place in ((start + at)[:, None] + around, (start + at)[:, None] - 1 - around):
                     inside = (place >= start[:, None]) & (place < stop[:, None])
                     hashes = np.where(inside, short[np.where(inside, place, 0)], 0).astype(">u4")
                     columns.append(pa.array([x.tobytes() for x in hashes], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "at", "after", "before"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "at", "often", "after", "before"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Matches of a sorted run, and its first and last rows, which have neighbours in other runs."""
@@ -164,14 +194,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([x.cast(pa.int64()) for x in found.columns], names=found.schema.names)
 
     chosen = materialize(texts.mapInArrow(positions, "doc_id long, at int, gram long"), "positions")
-    repeated = chosen.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # Of a few equal rows, all are neighbours in any order.
+    repeated = chosen.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram", (F.col("n") > NEIGHBOURS + 1).alias("often"))
     # A text has a bounded number of positions, so this list never outgrows its document.
-    places = chosen.join(repeated, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    places = chosen.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("at", "often")).alias("places"))
     sorted_by = ["after", "doc_id", "at"]
     suffix = materialize(
-        texts.join(places, "doc_id").mapInArrow(suffixes, "doc_id long, at int, after binary, before binary"), "suffixes"
+        texts.join(places, "doc_id").mapInArrow(suffixes, "doc_id long, at int, often boolean, after binary, before binary"), "suffixes"
     )
-    runs = suffix.repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
+    runs = suffix.drop("often").repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
     schema = "doc_id long, start_word long, end_word long, also_in long"
     compared = materialize(runs.mapInArrow(neighbours, f"{schema}, at int, after binary, before binary"), "neighbours")
     # A few rows per task of the step before: few enough to compare in one.
@@ -179,12 +210,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joints = edges.repartition(1).sortWithinPartitions(*sorted_by).mapInArrow(between, schema)
     matches = compared.filter("after IS NULL").select("doc_id", "start_word", "end_word", "also_in").unionByName(joints)
 
-    in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.when(F.col("start_word") <= reach, 0).otherwise(1)
-    numbered = matches.distinct().withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        numbered.groupBy("doc_id", "passage")
-        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("also_in").alias("also_in"))
-        .drop("passage")
-    )
+    def all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2048):
+                part = batch.slice(start, 2048)
+                sides = [np.frombuffer(b"".join(part.column(side).to_pylist()), dtype=">u4").reshape(-1, min_words) for side in ("before", "after")]
+                row, left, hashes = _windows(*sides, min_words)
+                at = part.column("at").to_numpy()[row] - left
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(at.astype(np.int64)), pa.array(hashes.view(np.int64))], names=["doc_id", "start_word", "window"])
+
+    passages = materialize(_merged(matches), "neighbour-passages")
+    covered = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("passages"))
+    surrounded = F.exists("passages", lambda x: (x["start_word"] <= F.greatest(F.col("at") - min_words + GRAM_WORDS, F.lit(0))) & (x["end_word"] >= F.col("at") + min_words))
+    open_ = suffix.filter("often").join(covered, "doc_id", "left").filter(~F.coalesce(surrounded, F.lit(False)))
+    windows = materialize(open_.select("doc_id", "at", "after", "before").mapInArrow(all_windows, "doc_id long, start_word long, window long"), "passage-windows")
+    # The same place can be listed for several positions, so places are compared, not counted.
+    place = F.struct("doc_id", "start_word")
+    twice = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    other = F.when(place == F.col("first"), F.col("last.doc_id")).otherwise(F.col("first.doc_id"))
+    more = windows.join(twice, "window").select("doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"), other.alias("also_in"))
+    return _merged(passages.unionByName(more))
