@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from made_up_text import documents, prose
+from pyspark.sql import functions as F
 
 from visitlog.llm import near_duplicates as near
 from visitlog.llm.repeated_lines import repeated_lines, without_repeated_lines
@@ -60,28 +63,60 @@ def test_copies_of_a_whole_text_and_an_empty_table(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_later_runs_of_lines_go(spark):
-    run = [f"line {i} of the run" for i in range(6)]
-    texts = ["\n".join(["first", *run, "end"]), "\n".join(["other", "", *run[:3], " ", *run[3:], "rest"]), "\n".join([run[0], "alone", run[5]]),
-             "\n".join(["a", "b", "c", "x", "a", "b", "c"]), None, "", "\n\n", "\n".join(run)]
-    docs = documents(spark, texts)
-    got = {r.doc_id: r.lines for r in repeated_lines(docs).collect()}
-    assert got == {1: [1, 2, 3, 4, 5, 6], 3: [4, 5, 6], 7: [0, 1, 2, 3, 4, 5]}
-    left = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
-    assert left == {**dict(enumerate(texts)), 1: "other\n\n \nrest", 3: "a\nb\nc\nx", 7: ""}
-    assert without_repeated_lines(docs.limit(0)).columns == docs.columns
+def covered_by_repeats(texts, min_words=50):
+    """Words in windows of ``min_words`` that occur at two places."""
+    places = {}
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        for at in range(len(words) - min_words + 1):
+            places.setdefault(tuple(words[at : at + min_words]), []).append((i, at))
+    return {(i, at + k) for found in places.values() if len(found) > 1 for i, at in found for k in range(min_words)}
+
+
+def test_all_repeated_windows_are_found(spark):
+    phrases = [prose(500, 30), prose(501, 40)]
+    passages = [[*prose(600 + i, 30 - 10 * (i % 2)), *phrases[i % 2]] for i in range(30)]  # 60 words that end in a frequent phrase
+    texts = [" ".join([*prose(700 + i, 30), *passages[i % 30], *prose(800 + i, 25)]) for i in range(60)]
+    texts += [" ".join([*prose(1000 + i, 20), *phrases[i % 2], *prose(1500 + i, 20)]) for i in range(300)]
+    texts += ["once more " * 60, "a b c " * 20, "again " * 52, " ".join(passages[0][:49]), None, ""]
+    found = repeated_passages(documents(spark, texts).withColumn("window", F.lit("clash")).withColumn("at", F.lit("clash"))).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)} == covered_by_repeats(texts)
+
+
+def later_lines(texts, min_words=50):
+    """Lines in the shortest runs of ``min_words`` words that stood earlier."""
+    seen, found = set(), {}
+    for i, text in enumerate(texts):
+        lines = [" ".join(line.split(" ")) for line in map(str.strip, (text or "").split("\n")) if line]
+        for at in range(len(lines)):
+            stop, n = at, 0
+            while stop < len(lines) and n < min_words:
+                n, stop = n + len(lines[stop].split()), stop + 1
+            if n >= min_words:
+                if tuple(lines[at:stop]) in seen:
+                    found.setdefault(i, set()).update(range(at, stop))
+                seen.add(tuple(lines[at:stop]))
+    return {i: sorted(lines) for i, lines in found.items()}
 
 
-def test_later_copies_of_a_long_line_go(spark):
-    passage = " ".join(prose(40, 50))
-    short = " ".join(prose(41, 49))
-    texts = ["\n".join(["start", passage, short, "end"]), "\n".join(["other", short, "", passage, "rest"]), f" {passage} ", short, passage + " more"]
+def test_later_runs_of_lines_go(spark):
+    rng = random.Random(4)
+    runs = [[" ".join(prose(100 * i + k, rng.choice([1, 3, 12, 26, 60]))) for k in range(rng.randint(1, 7))] for i in range(40)]
+    texts = ["\n".join(["}", "}", *rng.choice(runs), f"only {i}", "", *(f"  {line} " for line in rng.choice(runs)), "}", "}"]) for i in range(150)]
+    texts += [None, "", "\n\n", "\n".join(runs[0] * 3), "word " * 60, "word " * 60]
     docs = documents(spark, texts)
-    assert {r.doc_id: r.lines for r in repeated_lines(docs).collect()} == {1: [2], 2: [0]}
-    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {**dict(enumerate(texts)), 1: f"other\n{short}\n\nrest", 2: ""}
-
-
-def test_every_later_run_of_two_lines_goes(spark):
-    runs = ["\n".join([" ".join(prose(200 + i, 30)), " ".join(prose(300 + i, 30))]) for i in range(40)]
-    texts = ["\n".join([f"before {i}", runs[i % 40], f"after {i}"]) for i in range(80)]
-    assert {r.doc_id: r.lines for r in repeated_lines(documents(spark, texts)).collect()} == {i: [1, 2] for i in range(40, 80)}
+    want = later_lines(texts)
+    assert {r.doc_id: r.lines for r in repeated_lines(docs.union(docs.limit(9))).collect()} == want and len(want) > 50
+    left = {r.doc_id: r.text for r in without_repeated_lines(docs.withColumn("drop", F.lit(1)).withColumn("lines", F.lit(2))).collect()}
+    for i, text in enumerate(texts):
+        if i in want:
+            filled = [at for at, line in enumerate(text.split("\n")) if line.strip()]
+            gone = {filled[at] for at in want[i]}
+            text = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+        assert left[i] == text
+    assert without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_short_runs_stay(spark):
+    texts = ["a\nb\nc\n}\n}\nx", "a\nb\nc\n}\n}\ny", " ".join(prose(3, 49)), " ".join(prose(3, 49)) + "\nmore"]  # 49 words, then 50
+    assert repeated_lines(documents(spark, texts)).collect() == []

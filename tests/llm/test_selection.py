@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,25 @@ def test_learnt_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert unlabelled.filter("kept").count() == len(texts)
 
 
+def test_few_labels_are_enough_and_good_texts_are_safe(spark):
+    # Of each language's good texts, 1.5% hold symbols; junk holds many more.
+    texts = [" ".join(w + "#" * (i % 66 == 0) for w in prose(i, 12)) for i in range(1000)] + [" ".join(w + "####" for w in prose(2000 + i, 12)) for i in range(40)]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en")).withColumn("step", F.lit("clash"))
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    kept = {r.doc_id for r in quality.judge_quality(docs, labels.union(labels.limit(50))).collect() if r.kept}
+    assert kept == set(range(1000))  # 500 labels a language reject the junk, and no step that costs good texts is safe
+    few = quality.judge_quality(docs, labels.filter("doc_id < 600"))  # 300 a language can't show that 1% is kept
+    assert few.filter("kept").count() == len(texts) and quality.judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_steps_keep_their_promise():
+    rng = np.random.default_rng(5)
+    n, risk = 500, 0.05 / 4
+    # A step that truly rejects 1.2% of the good documents is taken for safe less often than the risk.
+    most = max(k for k in range(5) if sum(math.comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(k + 1)) <= risk)
+    assert (rng.binomial(n, 0.012, 20_000) <= most).mean() <= risk
+
+
 def test_sources_reach_their_targets(spark):
     sources = ["a"] * 3000 + ["b"] * 100 + ["c"] * 1500 + [None] * 400
     docs = documents(spark, ["w " * (1 + i % 9) for i in range(5000)], sources=sources)

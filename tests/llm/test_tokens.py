@@ -82,6 +82,14 @@ def test_packing_places_every_token_once(spark):
         assert sum(n for _, n in places) <= 64
 
 
+def test_many_small_tasks_fill_their_sequences(spark):
+    texts = [" ".join(["word"] * (1 + 37 * i % 200)) for i in range(600)]
+    docs = documents(spark, texts).withColumn("sequence_id", F.lit("clash")).repartition(150)
+    rows = pack_sequences(docs, os.path.join(FOLDER, "word_bpe_49k.json"), 256, end_id=0).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.01 * sum(r.length for r in rows) / 256 + 1
+    assert pack_sequences(docs.limit(0), os.path.join(FOLDER, "word_bpe_49k.json"), 256, end_id=0).count() == 0
+
+
 def test_fullest_sequence_closes_first():
     open_ = OpenSequences(capacity=10, most_open=2, first_id=0)
     assert [open_.place(n) for n in (6, 7)] == [(0, 0), (1, 0)]
