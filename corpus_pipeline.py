@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that its predecessor kept; all but the last
-return the columns of ``documents``.
+return the columns of ``documents``, whatever further ones there are.  Null
+and empty texts fail the quality rules, repeated rows are near duplicates of
+each other, and empty tables give empty ones.
 """
 
 from __future__ import annotations
@@ -9,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlog.llm.columns import unused
 from visitlog.llm.near_duplicates import keep_one_of_each, near_duplicates
 from visitlog.llm.quality_rules import judge_quality, keep_good
 from visitlog.llm.queries import MIX_SEED, SEQUENCE_TOKENS, tokenizer_path
 from visitlog.llm.repeated_lines import without_repeated_lines
 from visitlog.llm.sequence_packing import pack_sequences
-from visitlog.llm.source_mix import mix_sources, repeat_documents
+from visitlog.llm.source_mix import WORD, mix_sources, repeat_documents
 from visitlog.sources.storage import materialize
 from visitlog.sources.tables import read_table
 
@@ -25,8 +28,16 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without runs of lines that stand earlier in the corpus."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without runs of lines that stand earlier in the corpus; those with nothing else go.
+
+    Documents that had no text before stay, as this stage has nothing against them.
+    """
+    emptied = unused(docs, "emptied")
+    had_text = docs.withColumn(emptied, F.coalesce(F.length("text") > 0, F.lit(False)))
+    shorter = without_repeated_lines(had_text).filter(~F.col(emptied) | F.col("text").rlike(WORD)).drop(emptied)
+    if "n_chars" not in docs.columns:
+        return shorter
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
