@@ -177,3 +177,11 @@ def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
     scores[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
     true = {(60 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
     assert len(found & true) >= 0.95 * len(true)
+
+
+def test_centroids_of_a_sample_with_one_large_group():
+    rng = np.random.default_rng(3)
+    sample = np.concatenate([np.ones((4000, 6)) + rng.normal(size=(4000, 6)) * 1e-4, rng.normal(size=(1000, 6))])
+    centroids = vector_search.fit_centroids(sample, 60)
+    assert len(centroids) > 10 and np.isfinite(centroids).all()
+    assert sorted(set(vector_search.shelve(centroids, 4).tolist())) == [0, 1, 2, 3]

@@ -101,11 +101,12 @@ def fit_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
         own = np.concatenate([np.argmin(norms - 2 * part @ centroids.T, axis=1) for part in np.array_split(sample, len(sample) // 4096 + 1)])
         sizes = np.bincount(own, minlength=n)
         order = np.argsort(own, kind="stable")
-        filled = np.flatnonzero(sizes)
+        filled, source = np.flatnonzero(sizes), np.arange(n)
         centroids[filled] = np.add.reduceat(sample[order], (np.cumsum(sizes) - sizes)[filled], axis=0) / sizes[filled, None]
         for empty in np.flatnonzero(sizes == 0):
             largest = int(np.argmax(sizes))
-            centroids[empty] = sample[random.choice(np.flatnonzero(own == largest))]
+            source[empty] = source[largest]  # which may have been empty itself
+            centroids[empty] = sample[random.choice(np.flatnonzero(own == source[largest]))]
             sizes[largest] //= 2
             sizes[empty] = sizes[largest]
     # Lists far below the average are given up, and their vectors go to the neighbours.
@@ -251,7 +252,7 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
     last = np.sort(far, axis=1)[:, [min(LEAST_VISITS, n_lists) - 1]]
     # Room for queries that visit more lists than those that were tried.
     most = min(n_lists, 2 * int((far <= ratio * last + 1e-6).sum(axis=1).max()))
-    parts = math.ceil(searches.count() / (n_shelves * PART_QUERIES))
+    parts = math.ceil(searches.count() / PART_QUERIES)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each query and shelf with lists that it visits; queries that start from the same shelf stay together."""
@@ -262,7 +263,7 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int) -> DataFrame:
             order = np.lexsort([visited, shelf[visited], row])
             row, visited = row[order], visited[order]
             first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (shelf[visited][1:] != shelf[visited][:-1])]))
-            group = shelf[lists[:, 0]] * parts + part.column("key").to_numpy() % parts
+            group = (shelf[lists[:, 0]] * parts + part.column("key").to_numpy() % parts) // n_shelves
             columns = [pa.array(shelf[visited[first]].astype(np.int32)), pa.array(group[row[first]].astype(np.int32)), *(part.column(x).take(pa.array(row[first])) for x in ("key", "embedding"))]
             of_shelf = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(visited.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*columns, of_shelf], names=["shelf", "part", "key", "embedding", "lists"])
