@@ -62,6 +62,13 @@ def test_documents_without_an_id_come_first(spark, workdir):
     assert [(r.doc_id, r.ids_crc32) for r in got] == [(i, crc([*ids("word_bpe_49k.json", TEXTS[3 + at]), 2])) for i, at in ((None, 1), (0, 0), (2, 2))]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_folders_are_found_with_and_without_a_scheme(spark, workdir, scheme):
+    write_token_files(documents(spark, TEXTS[:3]), os.path.join(FOLDER, "word_bpe_49k.json"), f"{scheme}{workdir}/a folder", end_id=2)
+    assert read_token_files(spark, f"{workdir}/a folder").count() == 3
+    assert any(name.endswith(".ids") for name in os.listdir(f"{workdir}/a folder"))
+
+
 def test_files_of_an_empty_table(spark, workdir):
     write_token_files(documents(spark, TEXTS).limit(0), os.path.join(FOLDER, "word_bpe_49k.json"), f"{workdir}/none", end_id=2)
     assert read_token_files(spark, f"{workdir}/none").count() == 0

@@ -39,9 +39,18 @@ from visitlog.llm.word_encoder import id_encoder, id_type
 NO_ID = -(2**63)
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's address; a plain path is a local or mounted one."""
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+def _full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the file system that Spark's own writers would use for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(system.makeQualified(path).toString())
+
+
+def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full address, and the path in it."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(address)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> None:
@@ -59,6 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     kind = id_type(tokenizer_file)
+    folder = _full_address(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)
@@ -107,6 +117,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers.  Files are mapped into memory where
     the file system allows it.
     """
+    folder = _full_address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
