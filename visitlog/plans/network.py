@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
 from visitlog.functions.fields import WIDTH_VISITEE
+from visitlog.operators.communities import two_sided_groups
 from visitlog.operators.counting import count_by_key
 from visitlog.operators.graph import connected_components
 from visitlog.operators.visits import filter_min_fields
@@ -89,3 +90,24 @@ def hosts_close_to_potus(spark: SparkSession, tables_dir: str, start: str = "_po
     total = links.agg(F.sum("n").alias("total"))
     shares = links.groupBy("host").agg(F.sum("n").alias("n")).crossJoin(F.broadcast(total))  # one row
     return scores.join(shares, "host").select("host", "score", (F.col("score") * F.col("total") / F.col("n")).alias("lift"))
+
+
+def host_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of hosts who mostly share visitors among themselves.
+
+    ``community`` is the group's smallest host, ``n_hosts`` its size, and
+    ``inside`` the share of the host's shared visitors who belong to the group.
+    A visitor counts once for each host, however often they came.  Visitors
+    without a name or with one host tie nobody together; a host with only such
+    visitors is a group of its own, and its ``inside`` is null.
+    """
+    visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_VISITEE)
+    links = visits.select(K.visitor_key().alias("visitor"), K.visitee_key().alias("host")).distinct()
+    links = materialize(links, "host-visitors")
+    several = links.where(F.translate("visitor", "_ ", "") != "").groupBy("visitor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = two_sided_groups(links.join(several, "visitor", "left_semi"), "visitor", "host")
+    named = groups.groupBy("label").agg(F.min("host").alias("community"), F.count(F.lit(1)).alias("n_hosts"))
+    found = groups.join(named, "label").select("host", "community", "n_hosts", "inside")
+    return links.select("host").distinct().join(found, "host", "left").select(
+        "host", F.coalesce("community", "host").alias("community"), F.coalesce("n_hosts", F.lit(1)).alias("n_hosts"), "inside"
+    )
