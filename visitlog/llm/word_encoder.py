@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Sequence
 from functools import cache
 
@@ -58,7 +59,7 @@ class WordEncoder:
         pieces = [self._pieces(text or "") for text in texts]
         if len(self.known) > MOST_PIECES:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
+        new = list(set().union(*pieces).difference(self.known))
         for piece, encoding in zip(new, self._encode(new)):
             self.known[piece] = self.value(encoding.ids)
         return [list(map(self.known.__getitem__, own)) for own in pieces]
@@ -83,5 +84,5 @@ def count_encoder(tokenizer_file: str) -> Callable[[Sequence[str | None]], list[
 @cache
 def id_encoder(tokenizer_file: str, kind: np.dtype) -> Callable[[Sequence[str | None]], list[bytes]]:
     """A function giving the ids of each text, packed as ``kind``; a Python worker keeps it for its later tasks."""
-    encoder = WordEncoder(tokenizer_file, lambda ids: np.array(ids, dtype=kind).tobytes())
+    encoder = WordEncoder(tokenizer_file, lambda ids: struct.pack(f"<{len(ids)}{kind.char}", *ids))
     return lambda texts: [b"".join(parts) for parts in encoder.encode(texts)]
