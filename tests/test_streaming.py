@@ -166,6 +166,27 @@ def test_files_of_an_applied_day_are_counted_once(spark, workdir):
         assert [tuple(r) for r in current_store(spark, store)[0].collect()] == [("fox_lou_c", len(known))]
 
 
+def test_a_small_day_does_not_rewrite_all_totals(spark, workdir):
+    import datetime
+
+    rows, want = [], {"old_0_x": 21}
+    for day in range(21):  # made-up visitors: many on the first day, a returning and a new one on each later day
+        landed, name = datetime.datetime(2014, 3, 1 + day), f"{day:02}.csv"
+        people = range(3000) if day == 0 else [0, 3000 + day]
+        want |= {f"old_{i}_x": 1 for i in people if i}
+        rows += [(name, no, line, landed) for no, line in enumerate(["H", *(f"old,{i},x" for i in people)])]
+    log, store = spark.createDataFrame(rows, SCHEMA), os.path.join(workdir, "store")
+    assert len(apply_daily_batches(spark, log, store, limit=11)) == 11
+    assert len(apply_daily_batches(spark, log, store)) == 10
+    totals, applied = current_store(spark, store)
+    assert sorted((r.key, r.n) for r in totals.collect()) == sorted(want.items())
+    assert applied.count() == 21
+    versions = [path for _, path in versioned.committed(spark, store, versioned.MARKER)]
+    assert len(versions) == 21
+    stored = spark.read.option("recursiveFileLookup", "true").schema("key string, n bigint").parquet(*versions)
+    assert stored.where("key IS NOT NULL").count() < 4 * 3040
+
+
 def test_result_versions_are_pruned_within_a_run(spark, workdir):
     from visitlog.sources import versioned
 

@@ -1,18 +1,27 @@
 """Daily upsert of visitor counts into a stored totals table.
 
 Files are applied in batches by the UTC date they landed, oldest first; files
-without a landing time form one last batch.  Each applied batch produces a
-new version of the store holding two tables written together:
+without a landing time form one last batch.  Each applied batch adds a version
+to the store, holding tables written together:
 
-``totals``
-    ``key, n``: previous totals plus the batch's visitor counts (keys already
-    present grow, new keys are inserted);
+``added``
+    ``key, n``: the batch's visitor counts;
 ``applied``
-    ``batch, file_name``: every file applied so far, by batch.
+    ``batch, file_name``: the batch's files;
+``totals``
+    ``key, n``: the counts of all versions up to this one, merged (keys already
+    present grow, new keys are inserted).
+
+Only some versions have ``totals``: it is written once the counts added since
+the last one are as large as that one.  The stored totals are the last
+``totals`` and the counts added since, merged by key.  So a batch costs as much
+as its own counts, not as all totals: over any number of batches, merging
+reads at most twice what they added, and a reader at most twice the totals and
+one batch.
 
 A version counts only once its ``_COMMITTED`` marker exists, written after
-both tables.  Pending work is every file that the ledger of the current version
-lacks, so re-applying changes nothing, a stopped run continues with the first
+its tables.  Pending work is every file that no version's ledger has,
+so re-applying changes nothing, a stopped run continues with the first
 unapplied batch, and a file that arrives after its day was applied is counted
 by the next run, as another batch of that day.
 """
@@ -48,11 +57,31 @@ def batch_order(batches: DataFrame) -> list[str]:
     return sorted(n for n in names if n != NO_DATE) + ([NO_DATE] if NO_DATE in names else [])
 
 
+def committed_tables(spark: SparkSession, store_dir: str, name: str) -> dict[str, str]:
+    """The folder of table ``name`` in each committed version that has it, oldest first."""
+    found = {path.rsplit("/", 1)[0]: path for path in storage.glob_paths(spark, f"{store_dir}/{versioned.PREFIX}*/{name}")}
+    return {version: found[version] for _, version in versioned.committed(spark, store_dir, versioned.MARKER) if version in found}
+
+
+def totals_parts(spark: SparkSession, store_dir: str) -> tuple[list[str], list[str]]:
+    """The folder of the last ``totals`` (none before the first batch) and those of the counts added since."""
+    merged = list(committed_tables(spark, store_dir, "totals").items())[-1:]
+    added = committed_tables(spark, store_dir, "added")
+    return [path for _, path in merged], [path for version, path in added.items() if not merged or version > merged[0][0]]
+
+
+def merged_counts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """``key, n``: the counts stored in all ``parts``, one row per key."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*parts).groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def current_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    path = versioned.current_path(spark, store_dir, versioned.MARKER)
-    if path is None:
+    """The totals of all applied batches, and the files applied so far."""
+    merged, added = totals_parts(spark, store_dir)
+    if not merged + added:
         return spark.createDataFrame([], TOTALS_SCHEMA), spark.createDataFrame([], APPLIED_SCHEMA)
-    return spark.read.parquet(f"{path}/totals"), spark.read.parquet(f"{path}/applied")
+    ledgers = committed_tables(spark, store_dir, "applied").values()
+    return merged_counts(spark, merged + added), spark.read.schema(APPLIED_SCHEMA).parquet(*ledgers).distinct()
 
 
 def batch_counts(log: DataFrame, batches: DataFrame, pending: list[str]) -> DataFrame:
@@ -69,18 +98,6 @@ def batch_counts(log: DataFrame, batches: DataFrame, pending: list[str]) -> Data
     return kept.groupBy("batch", K.visitor_key().alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def apply_batch(spark: SparkSession, counts: DataFrame, batches: DataFrame, batch: str, store_dir: str) -> None:
-    """Add the counts and files of one pending batch to the store."""
-    totals, applied = current_store(spark, store_dir)
-    fresh = counts.where(F.col("batch") == batch).select("key", "n")
-    merged = totals.unionByName(fresh).groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))
-    ledger = applied.unionByName(batches.where(F.col("batch") == batch).select("batch", "file_name"))
-    path = versioned.new_version_path(store_dir, versioned.next_number(spark, store_dir))
-    merged.write.parquet(f"{path}/totals")
-    ledger.write.parquet(f"{path}/applied")
-    storage.write_marker(spark, f"{path}/{versioned.MARKER}", batch)
-
-
 def apply_daily_batches(spark: SparkSession, log: DataFrame, store_dir: str, limit: int | None = None) -> list[str]:
     """Apply every file not yet applied, by landing day (at most ``limit`` days); returns the days.
 
@@ -93,10 +110,21 @@ def apply_daily_batches(spark: SparkSession, log: DataFrame, store_dir: str, lim
     if not pending:
         return []
     stage = storage.fresh_dir(spark, "batch-counts")
-    batch_counts(log, batches, pending).write.partitionBy("batch").parquet(stage)
+    batch_counts(log, batches, pending).hint("rebalance", "batch").write.partitionBy("batch").parquet(stage)
     counts = spark.read.schema("key string, n bigint, batch string").parquet(stage)
-    for batch in pending:
-        apply_batch(spark, counts, batches, batch, store_dir)
+    merged, added = totals_parts(spark, store_dir)
+    merged_bytes, added_bytes = storage.total_bytes(spark, merged), storage.total_bytes(spark, added)
+    for number, batch in enumerate(pending, versioned.next_number(spark, store_dir)):
+        path = versioned.new_version_path(store_dir, number)
+        counts.where(F.col("batch") == batch).select("key", "n").write.parquet(f"{path}/added")
+        batches.where(F.col("batch") == batch).select("batch", "file_name").write.parquet(f"{path}/applied")
+        added.append(f"{path}/added")
+        added_bytes += storage.total_bytes(spark, added[-1])
+        if added_bytes >= merged_bytes:
+            merged_counts(spark, merged + added).write.parquet(f"{path}/totals")
+            merged, added = [f"{path}/totals"], []
+            merged_bytes, added_bytes = storage.total_bytes(spark, merged), 0
+        storage.write_marker(spark, f"{path}/{versioned.MARKER}", batch)
     storage.delete_own(spark, stage)
     return pending
 
