@@ -233,6 +233,33 @@ def test_closeness_equals_a_dense_solution(spark, log):
         assert found[host] == pytest.approx((share[i], lift[i]), rel=1e-6, abs=1e-12)
 
 
+def test_closeness_moves_no_links_between_rounds(spark, monkeypatch):
+    """With tables too large to send around, links are grouped by visitor once and not again in each round."""
+    plans, store = [], network.materialize
+
+    def watched(df, name="stage"):
+        if name == "walk":
+            kept = None  # indentation of the stored links, whose own plan ran once
+            for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+                depth = len(line) - len(line.lstrip(" :+-"))
+                if kept is None or depth <= kept:
+                    kept = depth if "InMemoryRelation" in line else None
+                    plans.append(line)
+        return store(df, name)
+
+    monkeypatch.setattr(network, "materialize", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = spark.createDataFrame([(f"v{v}", f"h{h}", 1 + (v + h) % 3) for v in range(30) for h in range(v % 5 + 1)], "visitor string, host string, n long")
+        found = {r.host: r.score for r in network.walk_shares(links, "h0", 0.15).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert set(found) == {f"h{h}" for h in range(5)} and sum(found.values()) == pytest.approx(1)
+    assert any("hashpartitioning(host" in line for line in plans)
+    assert not [line for line in plans if "hashpartitioning(visitor" in line]
+
+
 def clean_records(where):
     """Records and left-over lines of all releases, file by file."""
     files, landed = defaultdict(dict), {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlog.functions import keys as K
@@ -17,6 +17,8 @@ from visitlog.sources.tables import log_lines
 
 #: Rounds after which the shares of a walk are exact to about ten digits.
 WALK_ROUNDS = 30
+#: Hosts whose shares are sent to every executor (some 50 bytes each).
+MOST_SENT = 1_000_000
 
 
 def visit_edges(visits: DataFrame) -> DataFrame:
@@ -32,6 +34,13 @@ def visitor_host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connected_components(visit_edges(visits_of(log_lines(spark, tables_dir))))
 
 
+def meet_again(across: DataFrame, steps: DataFrame) -> DataFrame:
+    """``host`` and ``moved``: where the ``step`` of each host in ``steps`` goes through visitors with several hosts."""
+    share = F.sum(F.col("step") * F.col("out")).over(Window.partitionBy("visitor"))
+    met = across.join(steps, "host").select("host", (share * F.col("into")).alias("moved"))
+    return met.groupBy("host").agg(F.sum("moved").alias("moved"))
+
+
 def walk_shares(links: DataFrame, start: str, back: float) -> DataFrame:
     """``host`` and ``score``: where a walk over shared visitors spends its time.
 
@@ -42,34 +51,36 @@ def walk_shares(links: DataFrame, start: str, back: float) -> DataFrame:
 
     The shares solve a linear system whose eigenvalues lie between ``back`` and
     1, so Chebyshev's iteration needs far fewer rounds than following the walk.
-    Each round is stored, as are the links of visitors with several hosts; all
-    others lead back to the host they came from.
+    Each round is stored.  The links are kept grouped by visitor, and the shares
+    of the hosts, far fewer than the links, are sent to them: a round moves no
+    link.  Only with more than ``MOST_SENT`` hosts are links moved to the shares.
+    Visitors with one host lead back to it, so their links take no part.
     """
     spark = links.sparkSession
-    of_host = links.groupBy("host").agg(F.sum("n").alias("of_host"))
-    single = F.col("n_hosts") == 1
-    hosts_of = links.groupBy("visitor").agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("n").alias("of_visitor"))
-    steps = links.join(hosts_of, "visitor").join(of_host, "host")
-    steps = materialize(steps.select("visitor", "host", single.alias("single"), (F.col("n") / F.col("of_host")).alias("out"), (F.col("n") / F.col("of_visitor")).alias("into")), "walk-steps")
-    across = steps.where("NOT single")
-
-    first = F.when(F.col("host") == start, back).otherwise(0.0)
+    visitor = Window.partitionBy("visitor")
+    of_host = materialize(links.groupBy("host").agg(F.sum("n").alias("of_host")), "host-records")
+    sent = F.broadcast if of_host.count() <= MOST_SENT else lambda hosts: hosts
+    single, into = F.count(F.lit(1)).over(visitor) == 1, F.col("n") / F.sum("n").over(visitor)
+    steps = links.join(sent(of_host), "host").select("visitor", "host", single.alias("single"), (F.col("n") / F.col("of_host")).alias("out"), into.alias("into")).persist()
     stay = F.sum(F.when(F.col("single"), F.col("out")).otherwise(0.0))
+    first = F.when(F.col("host") == start, back).otherwise(0.0)
     state = steps.groupBy("host").agg(stay.alias("stay")).select("host", "stay", F.lit(0.0).alias("score"), F.lit(0.0).alias("step"), first.alias("rest"))
     state, middle, half = materialize(state, "walk"), (1 + back) / 2, (1 - back) / 2
+    across = steps.where("NOT single")
     size, blend = 1 / middle, 0.0
     for number in range(WALK_ROUNDS):
         if number:
             blend = (half * size) ** 2 / (2 if number == 1 else 4)
             size = 1 / (middle - blend / size)
         stepped = state.withColumn("step", F.col("rest") + blend * F.col("step"))
-        met = across.join(stepped.select("host", "step"), "host").groupBy("visitor").agg(F.sum(F.col("step") * F.col("out")).alias("share"))
-        moved = across.join(met, "visitor").groupBy("host").agg(F.sum(F.col("share") * F.col("into")).alias("moved"))
+        moved = meet_again(across, sent(stepped.select("host", "step")))
         arrived = F.coalesce("moved", F.lit(0.0)) + F.col("stay") * F.col("step")
         rest = F.col("rest") - size * (F.col("step") - (1 - back) * arrived)
         new = stepped.join(moved, "host", "left").select("host", "stay", (F.col("score") + size * F.col("step")).alias("score"), "step", rest.alias("rest"))
         done, state = source_path(state), materialize(new, "walk")
         delete_own(spark, done)
+    steps.unpersist()
+    delete_own(spark, source_path(of_host))
     return state.select("host", "score")
 
 
@@ -83,9 +94,10 @@ def hosts_close_to_potus(spark: SparkSession, tables_dir: str, start: str = "_po
     links = materialize(count_by_key(visits.select(K.visitor_key().alias("visitor"), K.visitee_key().alias("host")), ["visitor", "host"]), "visitor-host-counts")
     if links.where(F.col("host") == start).isEmpty():
         return spark.createDataFrame([], "host string, score double, lift double")
-    nodes = connected_components(links.select(F.concat(F.lit("v:"), "visitor").alias("src"), F.concat(F.lit("h:"), "host").alias("dst")))
-    own = nodes.where(F.col("node") == f"h:{start}").select("component")
-    reached = nodes.join(own, "component", "left_semi").where(F.col("node").startswith("h:")).select(F.substring("node", 3, 1 << 30).alias("host"))
+    least = F.min("host").over(Window.partitionBy("visitor"))  # ties all hosts of a visitor together
+    nodes = connected_components(links.select(F.col("host").alias("src"), least.alias("dst")).distinct())
+    own = nodes.where(F.col("node") == start).select("component")
+    reached = nodes.join(own, "component", "left_semi").select(F.col("node").alias("host"))
     scores = walk_shares(links.join(reached, "host", "left_semi"), start, back)
     total = links.agg(F.sum("n").alias("total"))
     shares = links.groupBy("host").agg(F.sum("n").alias("n")).crossJoin(F.broadcast(total))  # one row
