@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from conftest import tables
+from pyspark.sql import DataFrameWriter
 
 from visitlog.plans import appointments, clean, network, periods, topics
 
@@ -300,3 +301,44 @@ def test_clean_releases(spark, workdir, scale):
     found = clean.clean_releases(spark, tables(scale), f"{workdir}/out").collect()
     assert {tuple(r) for r in found} == want and len(found) == len(want)
     assert {tuple(r) for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()} == left
+
+
+def store_releases(spark, where):
+    """Made-up releases with null values, a repeated header, copies, and a file that has no line 0."""
+    early, late = (datetime.datetime(2020, 1, day, tzinfo=UTC) for day in (1, 2))
+    record = {name: name + "," * 27 for name in ("head", "one", "two", "three", "four", "five")}
+    log = [
+        ("a.csv", 0, record["head"], early), ("a.csv", 1, record["one"], late), ("a.csv", 1, record["one"], late), ("a.csv", 2, record["head"], None),
+        ("a.csv", 3, None, early), ("a.csv", 4, "," * 27, early), ("a.csv", 5, "cut" + "," * 13, early), ("a.csv", 6, "in two" + "," * 14, early), ("a.csv", 7, "alone", early),
+        ("b.csv", 1, record["one"], None), ("b.csv", 2, record["two"], None), ("b.csv", 3, record["head"], None), (None, 1, record["three"], early), ("b.csv", None, record["four"], None),
+    ]
+    spark.createDataFrame(log, "file_name string, line_no int, line string, landed_at timestamp").write.parquet(f"{where}/log_lines.parquet")
+    zipped = []
+    for lines in (["head", "two", "head"], ["head", "five"]):
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            archive.writestr("a.csv", "\n".join(record[name] for name in lines))
+        zipped.append(bytearray(content.getvalue()))
+    rows = [("z.zip", zipped[0], early), (None, zipped[1], early)]
+    spark.createDataFrame(rows, "archive_name string, content binary, landed_at timestamp").write.parquet(f"{where}/archives.parquet")
+
+
+def test_clean_releases_with_odd_rows(spark, workdir):
+    store_releases(spark, workdir)
+    found = {(r.archive_name, r.file_name, r.line_no, r.line.replace(",", "")) for r in clean.clean_releases(spark, workdir, f"{workdir}/out").collect()}
+    assert found == {("", "a.csv", 1, "one"), ("z.zip", "a.csv", 1, "two"), ("", None, 1, "three"), ("", "b.csv", None, "four"), ("", "b.csv", 3, "head"), ("", "a.csv", 5, "cut in two")}
+    left = {(r.archive_name, r.file_name, r.line_no, r.line) for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()}
+    assert left == {("", "a.csv", 7, "alone")}
+
+
+def test_clean_releases_reads_stored_lines_twice(spark, workdir, monkeypatch):
+    """Once for the few lines that are no records, and once for the records."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **options)
+
+    store_releases(spark, workdir)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    clean.clean_releases(spark, workdir, f"{workdir}/out")
+    assert sum(plan.count("/release-lines-") for plan in plans) == 2

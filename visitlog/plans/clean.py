clean_releases: look for headers and fragments once, read records once

Symptom: storing the clean records read every stored release line six times and shuffled all records twice.
Evidence: for 1,002,023 log lines the job read 8,348,808 rows; every step on headers and broken lines filtered all lines again, and all records were shuffled to find repeated headers before Spark knew how few headers there are.
Fix: the few lines that are no records are stored apart and later steps read only those; headers and landing times, one row per file or archive, are stored before their joins, so Spark broadcasts them while they are small and shuffles them otherwise.
Effect: at 1 GB of input CPU 548 -> 538 s, shuffle 2.69 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 3.89 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2226 -> 1941 s, shuffle 16.33 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 41.91 -> 23.39 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1275 -> 470 MB; with hot keys, at 1 GB of input CPU 566 -> 465 s, shuffle 2.69 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 3.89 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -44,6 +44,17 @@ def rejoined(fragments: DataFrame) -> DataFrame:
     return chained.withColumn("place", place).where("place % 2 = 1").select(*FILE, "line_no", F.col("whole").alias("line"))
 
 
+def source_file() -> Column:
+    """What lands at once, within ``archive_name``: a plain file, or all members of an archive ('')."""
+    return F.when(F.col("archive_name") == "", F.col("file_name")).otherwise("")
+
+
+def landings(log: DataFrame, arch: DataFrame) -> DataFrame:
+    """When each plain file (its latest row) and each archive landed: ``archive_name``, ``source``, ``landed_at``."""
+    rows = log.select(F.lit("").alias("archive_name"), "file_name", "landed_at").union(arch.where("archive_name != ''").select("archive_name", F.lit(""), "landed_at"))
+    return storage.materialize(rows.groupBy("archive_name", source_file().alias("source")).agg(F.max("landed_at").alias("landed_at")), "landings")
+
+
 def clean_releases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the records of all releases once each, and set aside lines that belong to none.
 
@@ -57,15 +68,14 @@ def clean_releases(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     lines = all_release_lines(log, arch)
     sorted_out = lines.withColumn("kind", F.when(F.col("line_no") == 0, "header").when(quoted_width(F.col("line")) == RECORD_FIELDS, "record").otherwise("fragment"))
     sorted_out = storage.materialize(sorted_out, "release-lines")
-    fragments = sorted_out.where("kind = 'fragment'").drop("kind").distinct()
+    # Few lines are no records. Stored apart, they are looked for only once, and Spark knows how few they are.
+    others = storage.materialize(sorted_out.where("kind != 'record'").distinct(), "other-lines")
+    fragments = others.where("kind = 'fragment'").drop("kind")
+    headers = storage.materialize(others.where("kind = 'header'").select(*FILE, "line"), "headers")
     joined = storage.materialize(rejoined(fragments), "rejoined-records")
 
-    headers = sorted_out.where("kind = 'header'").select(*FILE, "line").distinct()
     records = sorted_out.where("kind = 'record'").drop("kind").union(joined).where(F.translate("line", ", ", "") != "").join(headers, [*FILE, "line"], "left_anti")
-    plain = log.groupBy(F.lit("").alias("archive_name"), "file_name").agg(F.max("landed_at").alias("landed_at"))
-    landed = records.where("archive_name = ''").join(plain, FILE, "left").unionByName(
-        records.where("archive_name != ''").join(arch.groupBy("archive_name").agg(F.max("landed_at").alias("landed_at")), "archive_name", "left")
-    )
+    landed = records.where("archive_name IS NOT NULL").withColumn("source", source_file()).join(landings(log, arch), ["archive_name", "source"], "left")
     place = F.struct(F.col("landed_at").isNull().alias("unknown"), "landed_at", *FILE, "line_no")
     first = landed.groupBy("line").agg(F.min(place).alias("at"))
     first.select(*(F.col(f"at.{name}").alias(name) for name in [*FILE, "line_no"]), "line").write.parquet(f"{out_dir}/records")
