@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 from conftest import tables
+from pyspark.sql import functions as F
 
 from visitlog.cli import main
 from visitlog.operators.visits import parse_visits
@@ -53,6 +54,28 @@ def test_likely_same_visitors_equal_all_pairs(spark, workdir):
     assert sorted(map(tuple, people.likely_same_visitors(spark, workdir).collect())) == sorted(want)
 
 
+def test_related_hosts_share_out_a_visitor_of_all_hosts(spark, workdir, monkeypatch):
+    """One blank visitor name met every host, others a few; some rows come twice, some hold nulls."""
+    met = {(f"v{v}", f"h{h:02}") for v in range(12) for h in range(40) if (v * h) % 7 == 1} | {("", f"h{h:02}") for h in range(40)}
+    lines = [("a.csv", 0, "header", None), ("a.csv", None, "x", None), ("a.csv", 1, None, None), ("a.csv", 2, "", None)]
+    lines += [("a.csv", at + 3, f"{visitor}{',' * 19}{host},x", None) for at, (visitor, host) in enumerate([*sorted(met), *sorted(met)[:9]])]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string, landed_at timestamp").write.parquet(f"{workdir}/log_lines.parquet")
+    visitors = {}
+    for visitor, host in met:
+        visitors.setdefault(f"{host}_x", set()).add(visitor)
+    want = []
+    for host, own in visitors.items():
+        others = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in visitors.items() if other != host and own & theirs]
+        want += [(host, other, n, -less) for less, other, n in sorted(others)[:10]]
+
+    for name, value in (("LINKS_PER_TASK", 20), ("PAIRS_PER_TASK", 100), ("MANY_HOSTS", 5)):
+        monkeypatch.setattr(people, name, value)
+    assert sorted(map(tuple, people.related_hosts(spark, workdir).collect())) == sorted(want)
+    links = spark.createDataFrame([("", host) for host in range(40)], "visitor string, host bigint")
+    pairs = people.hosts_that_met(links).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pairs) == 780 and max(r["count"] for r in pairs) < 780 / 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_reports_together_equal_reports_alone(spark, scale):
     where = tables(scale)

related_hosts: bound the pairs that a task counts, and count hosts by number

Symptom: counting the hosts that share visitors spilled to disk once the log had some ten million lines.
Evidence: on 10,020,230 lines, eight tasks paired hosts with 689 MB of memory each and wrote 875 MB of spill; Spark chose their number by the size of the links, which make about 18 times as many pairs.
Fix: the number of tasks follows from the number of links and pairs, a visitor of more than 1,000 hosts is shared out among tasks, and hosts are counted as numbers in name order instead of texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 608 s, shuffle 2.29 -> 1.99 GB, spill 0.11 -> 0.00 GB, read 0.93 -> 1.05 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 940 -> 403 MB; at 6 GB of input CPU 2277 -> 2091 s, shuffle 11.22 -> 9.66 GB, spill 0.48 -> 0.00 GB, read 5.53 -> 6.27 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 648 -> 700 s, shuffle 2.29 -> 1.99 GB, spill 0.11 -> 0.00 GB, read 0.93 -> 1.05 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -14,26 +14,54 @@ from visitlog.sources.storage import materialize
 from visitlog.sources.tables import log_lines
 
 NAME_PARTS = ["last", "first", "mid"]
+#: What a task that pairs the hosts of visitors gets, so that its counts fit in memory.
+LINKS_PER_TASK = 150_000
+PAIRS_PER_TASK = 2_000_000
+#: A visitor with more hosts is shared out among tasks.
+MANY_HOSTS = 1000
+
+
+def hosts_that_met(links: DataFrame) -> DataFrame:
+    """Numbers ``host`` < ``other`` of two hosts, once for each ``visitor`` of both.
+
+    Links make many times as many pairs, so the number of tasks follows from
+    the links.  A visitor with more than MANY_HOSTS hosts alone could fill a
+    task: their hosts are dealt out to several, each of which gets all others.
+    """
+    busy = materialize(count_by_key(links, "visitor").where(F.col("n") > MANY_HOSTS), "busy-visitors")
+    later = F.col("host") < F.col("other")
+
+    few = links.join(busy, "visitor", "left_anti").repartition(links.count() // LINKS_PER_TASK + 1, "visitor")
+    pairs = few.join(few.withColumnRenamed("host", "other"), "visitor").where(later)
+
+    shared_out = materialize(links.join(busy, "visitor").withColumn("parts", F.ceil(F.col("n") / MANY_HOSTS)), "busy-links")
+    n_pairs = busy.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks, place = int(n_pairs // PAIRS_PER_TASK) + 1, ["visitor", "part"]
+    dealt = shared_out.select("visitor", "host", (F.col("host") % F.col("parts")).alias("part")).repartition(tasks, *place)
+    copied = shared_out.select("visitor", F.col("host").alias("other"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    busy_pairs = dealt.join(copied.repartition(tasks, *place), place).where(later)
+    return pairs.select("host", "other").union(busy_pairs.select("host", "other"))
 
 
 def related_hosts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each host, the ``k`` others whose visitors overlap most with theirs.
 
     ``similarity`` is the Jaccard similarity of two hosts' sets of visitors.
-    Hosts meet through a join on the visitor, counted before anything is
-    shuffled again; adaptive execution splits the join for a visitor with
-    very many hosts.
+    Pairs of hosts are counted before they are shuffled.  There hosts are
+    numbers, given in the order of their names, which take little memory.
     """
     visits = filter_min_fields(visits_of(log_lines(spark, tables_dir)), WIDTH_VISITEE)
-    links = materialize(visits.select(K.visitee_key().alias("host"), K.visitor_key().alias("visitor")).distinct(), "host-visitors")
-    sizes = count_by_key(links, "host", "size")
-    others = links.select("visitor", F.col("host").alias("other"))
-    shared = count_by_key(links.join(others, "visitor").where(F.col("host") < F.col("other")), ["host", "other"], "n_shared")
-    sized = shared.join(sizes, "host").join(sizes.select(F.col("host").alias("other"), F.col("size").alias("other_size")), "other")
+    named = materialize(visits.select(K.visitee_key().alias("name"), K.visitor_key().alias("visitor")).distinct(), "host-visitors")
+    hosts = materialize(count_by_key(named, "name", "size").orderBy("name").withColumn("host", F.monotonically_increasing_id()), "numbered-hosts")
+    shared = count_by_key(hosts_that_met(named.join(hosts, "name").select("visitor", "host")), ["host", "other"], "n_shared")
+    sizes = hosts.select("host", "size")
+    sized = shared.join(sizes, "host").join(sizes.toDF("other", "other_size"), "other")
     similarity = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
     both_ways = F.array(F.struct("host", "other"), F.struct(F.col("other").alias("host"), F.col("host").alias("other")))
     pairs = sized.select(F.inline(both_ways), "n_shared", similarity.alias("similarity"))
-    return top_k_per_group(pairs, "host", k, key="other", n="similarity").select("host", "other", "n_shared", "similarity")
+    names = hosts.select("host", "name")
+    best = top_k_per_group(pairs, "host", k, key="other", n="similarity").join(names, "host").join(names.toDF("other", "other_name"), "other")
+    return best.select(F.col("name").alias("host"), F.col("other_name").alias("other"), "n_shared", "similarity")
 
 
 def visitors_who_host(spark: SparkSession, tables_dir: str) -> DataFrame:
