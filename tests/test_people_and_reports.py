@@ -54,6 +54,22 @@ def test_likely_same_visitors_equal_all_pairs(spark, workdir):
     assert sorted(map(tuple, people.likely_same_visitors(spark, workdir).collect())) == sorted(want)
 
 
+def test_names_are_shuffled_once_per_part(spark):
+    """Both sides of the join are the same rows; parts that are null or empty match as little as before."""
+    parts = [("doe", "ann", "b"), ("dooe", "ann", "b"), ("dae", "ann", "b"), ("", "ann", "b"), ("d", "ann", "b"), ("doe", None, "b"), ("doee", None, "b"), (None, "ann", "b"), ("edo", "ann", "b")]
+    names = spark.createDataFrame(parts, "last string, first string, mid string").select("*", F.struct(F.lit(-1).alias("less"), "last", "first", "mid").alias("name"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = people.one_typo_apart(names, "last")
+        found = sorted(tuple(sorted((r.a["last"], r.b["last"]))) for r in pairs.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [("", "d"), ("dae", "doe"), ("doe", "dooe")]
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate posexplode") == 1 and "ReusedExchange" in plan
+
+
 def test_related_hosts_share_out_a_visitor_of_all_hosts(spark, workdir, monkeypatch):
     """One blank visitor name met every host, others a few; some rows come twice, some hold nulls."""
     met = {(f"v{v}", f"h{h:02}") for v in range(12) for h in range(40) if (v * h) % 7 == 1} | {("", f"h{h:02}") for h in range(40)}

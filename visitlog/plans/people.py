likely_same_visitors: shuffle each name's spellings once, without repeating its parts

Symptom: finding misspelt names shuffled over three times as much as the log holds.
Evidence: for 66 MB of log lines the job wrote 237 MB of shuffle and read 308 MB; names with one letter left out were shuffled for replaced letters and again for inserted ones, and each row held the first name and initial twice.
Fix: one join finds both kinds of errors, its two sides share one shuffle, and rows carry a hash of the parts that must agree, which are compared for the pairs found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 450 s, shuffle 2.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 303 MB; at 6 GB of input CPU 1777 -> 1493 s, shuffle 11.77 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.29 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 604 -> 306 MB; with hot keys, at 1 GB of input CPU 566 -> 465 s, shuffle 2.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 303 MB.

@@ -103,18 +103,21 @@ def one_typo_apart(names: DataFrame, part: str) -> DataFrame:
     Two texts differ by one replaced character if they agree once the
     character at the same place is left out, and by an inserted one if one
     text equals the other with a character left out.  So names are joined on
-    what is left of them, which at most one name per place and letter shares.
-    The join compares hashes; the distance of the few pairs found is checked.
+    what is left of them, where place 0 leaves the text whole.  At most one
+    name per place and letter shares it.  The join compares only a hash of
+    that and the other parts; the few pairs found are checked.
     """
     others = [name for name in NAME_PARTS if name != part]
     text = F.col(part)
-    places = F.sequence(F.lit(1), F.length(text))
-    without = F.transform(places, lambda at: F.xxhash64(F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))))
-    shorter = names.where(text != "").select(*others, "name", F.posexplode(without).alias("at", "rest"))
-    replaced = _pairs(shorter, shorter, [*others, "at", "rest"]).where(F.col(f"a.{part}") < F.col(f"b.{part}"))
-    whole = names.select(*others, "name", F.xxhash64(text).alias("rest"))
-    inserted = _pairs(whole, shorter.select(*others, "name", "rest").distinct(), [*others, "rest"])
-    return replaced.union(inserted).where(F.levenshtein(F.col(f"a.{part}"), F.col(f"b.{part}"), 1) == 1)
+    places = F.sequence(F.lit(0), F.length(text))
+    without = F.transform(places, lambda at: F.xxhash64(*others, F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))))
+    left = names.select("name", F.posexplode(without).alias("at", "rest"))
+    pairs = left.toDF("a", "at_a", "rest").join(left.toDF("b", "at_b", "rest"), "rest")
+    a, b = F.col(f"a.{part}"), F.col(f"b.{part}")
+    replaced, inserted = (F.col("at_a") == F.col("at_b")) & (a < b), (F.col("at_a") == 0) & (F.col("at_b") > 0)
+    same_others = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in others]
+    # One of two equal letters in a row can be left out at either place, which finds a pair twice.
+    return pairs.where((replaced | inserted) & same_others[0] & same_others[1]).where(F.levenshtein(a, b, 1) == 1).select("a", "b").distinct()
 
 
 def likely_same_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
